@@ -1,0 +1,17 @@
+"""Helpers for ordered folds written with Spark's higher-order functions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
+
+    Lambda bodies are not de-duplicated, so a value used several times in a
+    fold step would otherwise be recomputed at every use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
