@@ -93,3 +93,136 @@ def next_day_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 latest events of the last eight partition dates."""
     return activity.recent_events(load_table(spark, tables_dir, "event_log"), RECENT_AS_OF, 7, 100)
+
+
+# --- DuckDB statements of what the jobs return (tables as views under their names) ---
+
+# Distinct real players per month of the main app since 2025-03-01.
+MONTHLY_ACTIVE_USERS_SQL = """
+SELECT substr(CAST(day AS VARCHAR), 1, 6) AS month, COUNT(DISTINCT lcm_id) AS mau
+FROM daily_user_info
+WHERE day >= 20250301 AND app_id = 71002001 AND is_water = '不是水'
+GROUP BY 1
+"""
+
+# One class per player and month (nuu > ruu > ouu > other), counted per month.
+MONTHLY_COMPOSITION_SQL = """
+WITH kept AS (
+  SELECT substr(CAST(day AS VARCHAR), 1, 6) AS month, lcm_id, user_type
+  FROM daily_user_info
+  WHERE day >= 20250301 AND app_id = 71002001 AND is_water = '不是水'),
+best AS (
+  SELECT month, lcm_id,
+         MIN(CASE user_type WHEN 'nuu' THEN 1 WHEN 'ruu' THEN 2 WHEN 'ouu' THEN 3 ELSE 4 END) AS s
+  FROM kept WHERE lcm_id IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT DISTINCT month FROM kept)
+SELECT m.month,
+       COUNT(b.lcm_id) FILTER (WHERE b.s = 1) AS nuu,
+       COUNT(b.lcm_id) FILTER (WHERE b.s = 2) AS ruu,
+       COUNT(b.lcm_id) FILTER (WHERE b.s = 3) AS ouu,
+       COUNT(b.lcm_id) AS mau
+FROM months m LEFT JOIN best b ON b.month = m.month
+GROUP BY m.month
+"""
+
+# The same composition for every app, with no start day.
+MONTHLY_COMPOSITION_BY_APP_SQL = """
+WITH kept AS (
+  SELECT app_id, substr(CAST(day AS VARCHAR), 1, 6) AS month, lcm_id, user_type
+  FROM daily_user_info WHERE is_water = '不是水'),
+best AS (
+  SELECT app_id, month, lcm_id,
+         MIN(CASE user_type WHEN 'nuu' THEN 1 WHEN 'ruu' THEN 2 WHEN 'ouu' THEN 3 ELSE 4 END) AS s
+  FROM kept WHERE lcm_id IS NOT NULL GROUP BY 1, 2, 3),
+groups AS (SELECT DISTINCT app_id, month FROM kept)
+SELECT g.app_id, g.month,
+       COUNT(b.lcm_id) FILTER (WHERE b.s = 1) AS nuu,
+       COUNT(b.lcm_id) FILTER (WHERE b.s = 2) AS ruu,
+       COUNT(b.lcm_id) FILTER (WHERE b.s = 3) AS ouu,
+       COUNT(b.lcm_id) AS mau
+FROM groups g LEFT JOIN best b ON b.app_id = g.app_id AND b.month = g.month
+GROUP BY g.app_id, g.month
+"""
+
+# Distinct real players per integer month and stored user type of the main app.
+MONTHLY_USERS_BY_TYPE_SQL = """
+SELECT CAST(day // 100 AS INTEGER) AS month, user_type, COUNT(DISTINCT lcm_id) AS users
+FROM daily_user_info
+WHERE day >= 20250301 AND app_id = 71002001 AND is_water = '不是水'
+GROUP BY 1, 2
+"""
+
+# Distinct active players per month and registration country, second half of 2025.
+ACTIVE_USERS_BY_COUNTRY_SQL = """
+SELECT substr(CAST(a.day AS VARCHAR), 1, 6) AS month, r.country_name, COUNT(DISTINCT a.lcm_id) AS active_users
+FROM user_active a LEFT JOIN user_reg r ON a.lcm_id = r.lcm_id
+WHERE a.day BETWEEN 20250701 AND 20251231
+GROUP BY 1, 2
+"""
+
+# Registrants per month and country, and the percent active on the next calendar day.
+NEXT_DAY_RETENTION_SQL = """
+WITH r AS (
+  SELECT DISTINCT lcm_id, day, country_name FROM user_reg
+  WHERE day >= 20250301 AND country_name IN ('泰国', '菲律宾', '美国')),
+a AS (SELECT DISTINCT lcm_id, day FROM user_active WHERE day >= 20250301 AND lcm_id IS NOT NULL),
+per_player AS (
+  SELECT substr(CAST(r.day AS VARCHAR), 1, 6) AS reg_month, r.country_name, r.lcm_id,
+         MAX(CASE WHEN a.lcm_id IS NULL THEN 0 ELSE 1 END) AS ret
+  FROM r LEFT JOIN a
+    ON a.lcm_id = r.lcm_id
+   AND a.day = CAST(strftime(strptime(CAST(r.day AS VARCHAR), '%Y%m%d') + INTERVAL 1 DAY, '%Y%m%d') AS INTEGER)
+  GROUP BY 1, 2, 3)
+SELECT reg_month, country_name, COUNT(*) AS nuu,
+       CAST(ROUND(CAST(SUM(ret) AS DECIMAL(38, 0)) * 100 / CAST(COUNT(*) AS DECIMAL(38, 0)), 2) AS DOUBLE) AS d1_rr
+FROM per_player GROUP BY 1, 2
+"""
+
+# The 100 latest events of partitions from 2025-12-24 on.
+RECENT_EVENTS_SQL = """
+SELECT user_id, event_name, event_time FROM event_log
+WHERE part_date >= DATE '2025-12-31' - INTERVAL 7 DAY
+ORDER BY event_time DESC, user_id ASC, event_name ASC
+LIMIT 100
+"""
+
+# Distinct real players per day and app.
+DAILY_ACTIVE_USERS_SQL = """
+SELECT day, app_id, COUNT(DISTINCT lcm_id) AS dau
+FROM daily_user_info WHERE is_water = '不是水' GROUP BY 1, 2
+"""
+
+# Each real player's best status and distinct active days per app and month.
+USER_MONTH_STATUS_SQL = """
+SELECT app_id, substr(CAST(day AS VARCHAR), 1, 6) AS month, lcm_id,
+       CASE MIN(CASE user_type WHEN 'nuu' THEN 1 WHEN 'ruu' THEN 2 WHEN 'ouu' THEN 3 ELSE 4 END)
+            WHEN 1 THEN 'nuu' WHEN 2 THEN 'ruu' WHEN 3 THEN 'ouu' ELSE 'other' END AS status,
+       CAST(COUNT(DISTINCT day) AS INTEGER) AS active_days
+FROM daily_user_info
+WHERE is_water = '不是水' AND lcm_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+# The three monthly counts of the main app side by side.
+MAU_CROSSCHECK_SQL = """
+WITH kept AS (
+  SELECT CAST(day // 100 AS INTEGER) AS month, lcm_id, user_type FROM daily_user_info
+  WHERE day >= 20250301 AND app_id = 71002001 AND is_water = '不是水'),
+mau AS (SELECT month, COUNT(DISTINCT lcm_id) AS mau FROM kept GROUP BY 1),
+comp AS (
+  SELECT month, COUNT(*) AS composition_mau FROM (
+    SELECT month, lcm_id FROM kept WHERE lcm_id IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+typed AS (
+  SELECT month, SUM(users) AS typed_users FROM (
+    SELECT month, user_type, COUNT(DISTINCT lcm_id) AS users FROM kept GROUP BY 1, 2) GROUP BY 1),
+multi AS (
+  SELECT month, COUNT(*) FILTER (WHERE n > 1) AS multi_type_players FROM (
+    SELECT month, lcm_id, COUNT(*) AS n FROM (
+      SELECT DISTINCT month, lcm_id, user_type FROM kept WHERE lcm_id IS NOT NULL) GROUP BY 1, 2) GROUP BY 1)
+SELECT m.month, m.mau,
+       COALESCE(c.composition_mau, 0) AS composition_mau,
+       CAST(COALESCE(t.typed_users, 0) AS BIGINT) AS typed_users,
+       COALESCE(x.multi_type_players, 0) AS multi_type_players,
+       m.mau = COALESCE(c.composition_mau, 0) AS agree
+FROM mau m LEFT JOIN comp c USING (month) LEFT JOIN typed t USING (month) LEFT JOIN multi x USING (month)
+"""

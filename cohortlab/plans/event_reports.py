@@ -28,3 +28,50 @@ def event_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFram
 def event_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct accounts, event rows and pay total per date of event time."""
     return ev.event_daily_active_users(load_table(spark, tables_dir, "event_log"))
+
+
+# --- DuckDB statements of what the jobs return (tables as views under their names) ---
+
+# Each account's first event date, event count and earliest registration.
+EVENT_REGISTRATIONS_SQL = """
+WITH e AS (
+  SELECT account_id, MIN(CAST(event_time AS DATE)) AS first_day, COUNT(*) AS events
+  FROM event_log WHERE account_id IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT lcm_id, day, country_name,
+         ROW_NUMBER() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) AS rn
+  FROM user_reg)
+SELECT e.account_id, e.first_day, r.country_name, r.day AS reg_day, e.events
+FROM e LEFT JOIN r ON r.lcm_id = e.account_id AND r.rn = 1
+"""
+
+# Next-day return rate by first-event month and registration country.
+EVENT_NEXT_DAY_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT account_id, CAST(event_time AS DATE) AS d FROM event_log WHERE account_id IS NOT NULL),
+f AS (SELECT account_id, MIN(d) AS first_day FROM d GROUP BY 1),
+flag AS (
+  SELECT f.account_id, f.first_day,
+         EXISTS (SELECT 1 FROM d WHERE d.account_id = f.account_id AND d.d = f.first_day + INTERVAL 1 DAY) AS ret
+  FROM f),
+r AS (
+  SELECT lcm_id, country_name,
+         ROW_NUMBER() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) AS rn
+  FROM user_reg)
+SELECT strftime(flag.first_day, '%Y%m') AS first_month, r.country_name, COUNT(*) AS nuu,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE ret) AS DECIMAL(38, 0)) * 100 / CAST(COUNT(*) AS DECIMAL(38, 0)), 2) AS DOUBLE) AS d1_rr
+FROM flag LEFT JOIN r ON r.lcm_id = flag.account_id AND r.rn = 1
+GROUP BY 1, 2
+"""
+
+# Distinct accounts and rows per month of event time.
+EVENT_MONTHLY_ACTIVE_USERS_SQL = """
+SELECT strftime(event_time, '%Y%m') AS month, COUNT(DISTINCT account_id) AS mau, COUNT(*) AS events
+FROM event_log GROUP BY 1
+"""
+
+# Distinct accounts, rows and pay total per date of event time.
+EVENT_DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, COUNT(DISTINCT account_id) AS dau, COUNT(*) AS events,
+       SUM(pay_amount) AS pay_total
+FROM event_log GROUP BY 1
+"""

@@ -172,3 +172,38 @@ def envelope_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen = env.latest_usable_envelopes(envelopes)
     env.write_envelope_tables(envelopes, chosen, new_output_dir(spark, "envelope_report_export"), run_stamp())
     return chosen
+
+
+# --- DuckDB statements of what the jobs return (tables as views under their names) ---
+
+# The country-activity query with its parameters filled in.
+SQL_QUERY_SQL = """
+SELECT substr(CAST(a.day AS VARCHAR), 1, 6) AS month, r.country_name, COUNT(DISTINCT a.lcm_id) AS dau
+FROM user_active a LEFT JOIN user_reg r ON a.lcm_id = r.lcm_id
+WHERE a.day BETWEEN 20250701 AND 20251231
+GROUP BY 1, 2
+"""
+
+# New real players per app and first month.
+SQL_SCRIPT_SQL = """
+SELECT app_id, substr(CAST(first_day AS VARCHAR), 1, 6) AS first_month, COUNT(*) AS new_players
+FROM (SELECT app_id, lcm_id, MIN(day) AS first_day FROM daily_user_info
+      WHERE is_water = '不是水' AND lcm_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1, 2
+"""
+
+# Registrations as text, as the CSV round trip must give them back.
+EXPORT_CSV_SQL = """
+SELECT lcm_id, CAST(day AS VARCHAR) AS day, country_name FROM user_reg
+"""
+
+# Hand-made curves unchanged, as the TSV round trip must give them back.
+EXPORT_TSV_SQL = """
+SELECT curve_id, num_day, actual_rr, actual_arpu, source_file FROM cohort_curves
+"""
+
+# Chat events unchanged, as the JSON round trip must give them back.
+EXPORT_JSON_SQL = """
+SELECT user_id, account_id, event_name, event_time, part_date, pay_amount, props
+FROM event_log WHERE event_name = 'chat_send'
+"""

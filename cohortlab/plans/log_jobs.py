@@ -65,3 +65,33 @@ def log_scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-empty cell of every export, labelled."""
     return search.log_cells(_exports(spark, tables_dir))
+
+
+# --- DuckDB statements of what the jobs return (tables as views under their names) ---
+
+# Identifier hits in the event log's text cells, with NOT FOUND rows.
+FIND_IDS_TABLE_SQL = r"""
+WITH ids(target_id) AS (VALUES ('qa_bot_7f3e'), ('50000000011'), ('500000001'), ('99999999999')),
+cells AS (
+  SELECT CASE WHEN regexp_matches(e.event_name, '\S') THEN e.event_name ELSE 'Unknown' END AS event_name,
+         c.column_name, c.cell
+  FROM event_log e,
+       LATERAL (VALUES ('user_id', CAST(e.user_id AS VARCHAR)), ('account_id', e.account_id),
+                       ('event_name', e.event_name), ('props', e.props)) AS c(column_name, cell)
+  WHERE c.cell IS NOT NULL AND c.cell <> ''),
+hits AS (
+  SELECT ids.target_id, cells.event_name, cells.column_name, COUNT(*) AS hits
+  FROM cells JOIN ids ON contains(cells.cell, ids.target_id)
+  GROUP BY 1, 2, 3)
+SELECT * FROM hits
+UNION ALL
+SELECT target_id, 'NOT FOUND', '-', 0 FROM ids WHERE target_id NOT IN (SELECT target_id FROM hits)
+"""
+
+# The newest CSV export, ties to the smallest path.
+LATEST_LOG_FILE_SQL = """
+SELECT file_id, path, modified_at FROM log_exports
+WHERE lower(path) LIKE '%.csv'
+ORDER BY modified_at DESC, path ASC
+LIMIT 1
+"""

@@ -178,3 +178,155 @@ def activity_mau_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month MAU forecast of the whole activity table."""
     series = cohorts.activity_monthly_series(load_table(spark, tables_dir, "user_active"), 30)
     return forecast.forecast_mau(series, [], FORECAST_MONTHS, 1.0)
+
+
+# --- DuckDB statements of what the jobs return (tables as views under their names) ---
+
+# Plain decimal text: optional sign, digits, optional fraction, surrounding white space.
+_PLAIN = r"^\s*[+-]?\d+(\.\d+)?\s*$"
+
+# Typed daily curves, junk values as 0.
+CLEAN_LTV_INPUT_SQL = rf"""
+SELECT curve_id,
+       CAST(regexp_extract(num_day, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS num_day,
+       CASE WHEN regexp_matches(actual_rr, '{_PLAIN}')
+            THEN CAST(regexp_extract(actual_rr, '^\s*(\S+)\s*$', 1) AS DOUBLE) ELSE 0 END AS actual_rr,
+       CASE WHEN regexp_matches(actual_arpu, '{_PLAIN}')
+            THEN CAST(regexp_extract(actual_arpu, '^\s*(\S+)\s*$', 1) AS DOUBLE) ELSE 0 END AS actual_arpu,
+       source_file
+FROM cohort_curves
+WHERE regexp_matches(num_day, '{_PLAIN}')
+  AND TRY_CAST(regexp_extract(num_day, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) >= 1
+"""
+
+# Typed daily curves, junk values unknown.
+CLEAN_LTV_INPUT_MISSING_SQL = rf"""
+SELECT curve_id,
+       CAST(regexp_extract(num_day, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS num_day,
+       CASE WHEN regexp_matches(actual_rr, '{_PLAIN}')
+            THEN CAST(regexp_extract(actual_rr, '^\s*(\S+)\s*$', 1) AS DOUBLE) END AS actual_rr,
+       CASE WHEN regexp_matches(actual_arpu, '{_PLAIN}')
+            THEN CAST(regexp_extract(actual_arpu, '^\s*(\S+)\s*$', 1) AS DOUBLE) END AS actual_arpu,
+       source_file
+FROM cohort_curves
+WHERE regexp_matches(num_day, '{_PLAIN}')
+  AND TRY_CAST(regexp_extract(num_day, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) >= 1
+"""
+
+
+def _num(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, '{_PLAIN}') "
+        f"THEN CAST(regexp_extract({c}, '^\\s*(\\S+)\\s*$', 1) AS DOUBLE) ELSE 0 END AS {c}"
+    )
+
+
+# Typed monthly series: real dates in the accepted spellings, junk numbers as 0.
+CLEAN_MAU_INPUT_SQL = rf"""
+WITH t AS (SELECT *, trim(data_date) AS d FROM monthly_stats),
+p AS (
+  SELECT *, CAST(CASE
+      WHEN regexp_matches(d, '^\d{{4}}-\d{{2}}-\d{{2}}$') THEN try_strptime(d, '%Y-%m-%d')
+      WHEN regexp_matches(d, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}$') THEN try_strptime(substr(d, 1, 10), '%Y-%m-%d')
+      WHEN regexp_matches(d, '^\d{{8}}$') THEN try_strptime(d, '%Y%m%d')
+      WHEN regexp_matches(d, '^\d{{4}}/\d{{1,2}}/\d{{1,2}}$') THEN try_strptime(d, '%Y/%m/%d')
+      WHEN regexp_matches(d, '^\d{{6}}$') THEN try_strptime(d || '01', '%Y%m%d')
+    END AS DATE) AS parsed
+  FROM t)
+SELECT series_id, parsed AS data_date, {_num('nuu')}, {_num('ouu')}, {_num('ruu')},
+       {_num('nuu_retention_rate')}, {_num('ouu_retention_rate')}, {_num('ruu_retention_rate')}
+FROM p WHERE parsed IS NOT NULL
+"""
+
+# Player-days labelled new, returning after more than 30 idle days, or old.
+CLASSIFY_USERS_SQL = """
+WITH p AS (SELECT DISTINCT lcm_id, day FROM user_active WHERE lcm_id IS NOT NULL),
+l AS (
+  SELECT lcm_id, day, LAG(day) OVER (PARTITION BY lcm_id ORDER BY day) AS prev FROM p),
+g AS (
+  SELECT lcm_id, day, prev,
+         CAST(date_diff('day', CAST(strptime(CAST(prev AS VARCHAR), '%Y%m%d') AS DATE),
+                               CAST(strptime(CAST(day AS VARCHAR), '%Y%m%d') AS DATE)) AS INTEGER) AS gap
+  FROM l)
+SELECT lcm_id, day,
+       CASE WHEN prev IS NULL THEN 'nuu' WHEN gap > 30 THEN 'ruu' ELSE 'ouu' END AS user_type,
+       gap AS days_since_last
+FROM g
+"""
+
+# Monthly class counts per app and each class's share active the next month.
+MONTHLY_SERIES_SQL = """
+WITH s AS (
+  SELECT app_id, lcm_id,
+         CAST(strptime(substr(CAST(day AS VARCHAR), 1, 6) || '01', '%Y%m%d') AS DATE) AS data_date,
+         MIN(CASE user_type WHEN 'nuu' THEN 1 WHEN 'ruu' THEN 2 WHEN 'ouu' THEN 3 ELSE 4 END) AS s
+  FROM daily_user_info WHERE is_water = '不是水' AND lcm_id IS NOT NULL
+  GROUP BY 1, 2, 3),
+cur AS (
+  SELECT app_id, data_date,
+         COUNT(*) FILTER (WHERE s = 1) AS nuu, COUNT(*) FILTER (WHERE s = 3) AS ouu,
+         COUNT(*) FILTER (WHERE s = 2) AS ruu
+  FROM s GROUP BY 1, 2),
+prev AS (
+  SELECT p.app_id, CAST(p.data_date + INTERVAL 1 MONTH AS DATE) AS data_date,
+         CAST(COUNT(*) FILTER (WHERE p.s = 1 AND n.lcm_id IS NOT NULL) AS DOUBLE)
+           / NULLIF(COUNT(*) FILTER (WHERE p.s = 1), 0) AS nuu_retention_rate,
+         CAST(COUNT(*) FILTER (WHERE p.s = 3 AND n.lcm_id IS NOT NULL) AS DOUBLE)
+           / NULLIF(COUNT(*) FILTER (WHERE p.s = 3), 0) AS ouu_retention_rate,
+         CAST(COUNT(*) FILTER (WHERE p.s = 2 AND n.lcm_id IS NOT NULL) AS DOUBLE)
+           / NULLIF(COUNT(*) FILTER (WHERE p.s = 2), 0) AS ruu_retention_rate
+  FROM s p LEFT JOIN s n
+    ON n.app_id = p.app_id AND n.lcm_id = p.lcm_id AND n.data_date = CAST(p.data_date + INTERVAL 1 MONTH AS DATE)
+  GROUP BY 1, 2)
+SELECT cur.app_id, cur.data_date, cur.nuu, cur.ouu, cur.ruu,
+       prev.nuu_retention_rate, prev.ouu_retention_rate, prev.ruu_retention_rate
+FROM cur LEFT JOIN prev ON prev.app_id = cur.app_id AND prev.data_date = cur.data_date
+"""
+
+_CURVE_PLAYERS = """
+reg AS (
+  SELECT lcm_id, day, country_name,
+         ROW_NUMBER() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) AS rn
+  FROM user_reg WHERE day BETWEEN 20240701 AND 20251231 AND lcm_id IS NOT NULL),
+p AS (SELECT lcm_id, CAST(strptime(CAST(day AS VARCHAR), '%Y%m%d') AS DATE) AS reg_date, country_name
+      FROM reg WHERE rn = 1),
+days AS (SELECT CAST(range AS INTEGER) AS num_day FROM range(1, 91)),
+users AS (
+  SELECT p.country_name, days.num_day, COUNT(*) AS users
+  FROM p JOIN days ON date_diff('day', p.reg_date, DATE '2025-12-31') + 1 >= days.num_day
+  GROUP BY 1, 2)
+"""
+
+# Daily retention and revenue per active player by registration country, from events.
+COHORT_CURVE_SQL = "WITH " + _CURVE_PLAYERS + """,
+d AS (SELECT DISTINCT account_id, CAST(event_time AS DATE) AS d FROM event_log WHERE account_id IS NOT NULL),
+pay AS (
+  SELECT account_id, CAST(event_time AS DATE) AS d, SUM(pay_amount) AS rev
+  FROM (SELECT DISTINCT * FROM event_log WHERE event_name = 'pay' AND account_id IS NOT NULL)
+  GROUP BY 1, 2),
+act AS (
+  SELECT p.country_name, CAST(date_diff('day', p.reg_date, d.d) + 1 AS INTEGER) AS num_day,
+         COUNT(*) AS active_users, SUM(pay.rev) AS revenue
+  FROM p JOIN d ON d.account_id = p.lcm_id
+  LEFT JOIN pay ON pay.account_id = d.account_id AND pay.d = d.d
+  WHERE d.d <= DATE '2025-12-31' AND date_diff('day', p.reg_date, d.d) BETWEEN 0 AND 89
+  GROUP BY 1, 2)
+SELECT u.country_name, u.num_day, u.users, COALESCE(a.active_users, 0) AS active_users,
+       CAST(COALESCE(a.active_users, 0) AS DOUBLE) / u.users AS actual_rr,
+       CASE WHEN COALESCE(a.active_users, 0) = 0 THEN NULL ELSE COALESCE(a.revenue, 0) / a.active_users END AS actual_arpu
+FROM users u LEFT JOIN act a ON a.country_name IS NOT DISTINCT FROM u.country_name AND a.num_day = u.num_day
+"""
+
+# Daily retention by registration country from registration and activity days.
+ACTIVITY_RETENTION_CURVE_SQL = "WITH " + _CURVE_PLAYERS + """,
+d AS (SELECT DISTINCT lcm_id, CAST(strptime(CAST(day AS VARCHAR), '%Y%m%d') AS DATE) AS d
+      FROM user_active WHERE lcm_id IS NOT NULL),
+act AS (
+  SELECT p.country_name, CAST(date_diff('day', p.reg_date, d.d) + 1 AS INTEGER) AS num_day, COUNT(*) AS active_users
+  FROM p JOIN d ON d.lcm_id = p.lcm_id
+  WHERE d.d <= DATE '2025-12-31' AND date_diff('day', p.reg_date, d.d) BETWEEN 0 AND 89
+  GROUP BY 1, 2)
+SELECT u.country_name, u.num_day, u.users, COALESCE(a.active_users, 0) AS active_users,
+       CAST(COALESCE(a.active_users, 0) AS DOUBLE) / u.users AS actual_rr
+FROM users u LEFT JOIN act a ON a.country_name IS NOT DISTINCT FROM u.country_name AND a.num_day = u.num_day
+"""

@@ -47,8 +47,19 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = True, mode:
 
 
 def read_csv_report(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None) -> DataFrame:
-    """Read a report written by :func:`write_csv`: header, cells as text unless ``schema``."""
-    reader = spark.read.options(**_CSV_OPTIONS).option("sep", sep).option("multiLine", "true")
+    """Read a report written by :func:`write_csv`: header, cells as text unless ``schema``.
+
+    An unquoted empty cell is NULL and a quoted empty cell (``""``) is empty
+    text: the reader's own NULL marker is set to a character reports never
+    hold, so the two stay apart.
+    """
+    reader = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("sep", sep)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+    )
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
