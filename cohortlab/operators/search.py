@@ -76,7 +76,8 @@ def add_not_found(hits: DataFrame, ids: DataFrame, keys: Sequence[str] = ()) ->
     return hits.unionByName(filler)
 
 
-def _ids_frame(spark, ids: Sequence[str]) -> DataFrame:
+def ids_frame(spark, ids: Sequence[str]) -> DataFrame:
+    """A one-column ``target_id`` frame of a short identifier list."""
     return spark.createDataFrame([(i,) for i in ids], "target_id string")
 
 
@@ -137,7 +138,7 @@ def _export_matches(exports: DataFrame, ids: Sequence[str] | DataFrame, keep: Se
         # A cell can only hold an identifier if its record, quotes removed, does.
         records = records.where(_any_match(F.replace(F.col("record"), F.lit('"'), F.lit("")), id_list))
     cells = export_cells(with_cells(records), keep)
-    return cell_hits_inline(cells, id_list), _ids_frame(exports.sparkSession, id_list)
+    return cell_hits_inline(cells, id_list), ids_frame(exports.sparkSession, id_list)
 
 
 def find_ids(exports: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def find_ids_in_events(events: DataFrame, ids: Sequence[str]) -> DataFrame:
         F.explode(F.array_compact(F.array(*pairs))).alias("m"),
     ).select("event_name", "m.target_id", "m.column_name")
     hits = count_hits(matches)
-    return add_not_found(hits, _ids_frame(events.sparkSession, id_list)).orderBy(
+    return add_not_found(hits, ids_frame(events.sparkSession, id_list)).orderBy(
         "target_id", F.col("hits").desc(), "event_name", "column_name"
     )
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs: daily active accounts and log identifier hits."""
