@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,16 +77,27 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
 def _sink(paths: DailyActiveStreamPaths):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stamped.write.mode("append").partitionBy("event_date").parquet(paths.partials)
-        # The touched dates of one batch are a handful of days.
-        dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
+        # Computed once: the batch feeds both the append and the list of touched dates.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            (
+                stamped.repartition("event_date")
+                .write.mode("append")
+                .partitionBy("event_date")
+                .parquet(paths.partials)
+            )
+            # The touched dates of one batch are a handful of days.
+            dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
+        finally:
+            batch.unpersist()
         if not dates:
             return
         partials = spark.read.parquet(paths.partials).where(F.col("event_date").isin(dates))
         daily = daily_from_partials(partials)
         (
-            daily.write.mode("overwrite")
+            daily.repartition("event_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
             .parquet(paths.daily)
@@ -150,7 +162,7 @@ def catch_up(
     schema: StructType | str,
     paths: DailyActiveStreamPaths,
     late_days: int = 7,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int = 128,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every file that has arrived, then return the daily table."""
