@@ -8,12 +8,13 @@ both loaded as text. Model inputs built from raw data come from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cleaning, cohorts, forecast, ltv, retention_fit
-from cohortlab.session import new_output_dir
-from cohortlab.sinks.files import export_result, normalize_formats
+from cohortlab.session import materialize, new_output_dir
+from cohortlab.sinks.files import export_result, read_csv_report
 from cohortlab.sources.tables import load_table
 
 ECPNU = 50.0
@@ -93,7 +94,8 @@ def fit_retention_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_retention_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention power-curve fit per registration country from activity days."""
-    return retention_fit.fit_retention(activity_retention_curve(spark, tables_dir), ["country_name"])
+    curve = materialize(activity_retention_curve(spark, tables_dir))
+    return retention_fit.fit_retention(curve, ["country_name"])
 
 
 def project_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,20 +116,23 @@ def ltv_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ltv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole LTV job at the documented cost per user; writes the report and milestones.
 
-    The projection and its milestone summary are written as CSV under the
-    shared folder; the projection is returned.
+    The projection is computed once; it and its milestone summary are written
+    as CSV under the shared folder, and the written projection is returned.
     """
     curves = cleaning.clean_ltv_input(load_table(spark, tables_dir, "cohort_curves"), "zero")
-    projection = ltv.project_ltv(curves, ["curve_id"], REPORT_ECPNU, NET_RATE)
-    out_dir = new_output_dir(spark, "ltv_report")
-    export_result(projection, out_dir, "ltv_report", ["csv"])
-    export_result(ltv.ltv_milestones(projection, ["curve_id"]), out_dir, "ltv_milestones", ["csv"])
-    return projection
+    projection = ltv.project_ltv(curves, ["curve_id"], REPORT_ECPNU, NET_RATE).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out_dir = new_output_dir(spark, "ltv_report")
+        written = export_result(projection, out_dir, "ltv_report", ["csv"])
+        export_result(ltv.ltv_milestones(projection, ["curve_id"]), out_dir, "ltv_milestones", ["csv"])
+    finally:
+        projection.unpersist()
+    return read_csv_report(spark, written[0].path, schema=projection.schema)
 
 
 def country_ltv_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LTV projection per registration country from raw events."""
-    curve = cohort_curve(spark, tables_dir).select("country_name", "num_day", "actual_rr", "actual_arpu")
+    curve = materialize(cohort_curve(spark, tables_dir).select("country_name", "num_day", "actual_rr", "actual_arpu"))
     return ltv.project_ltv(curve, ["country_name"], ECPNU, NET_RATE)
 
 
@@ -148,35 +153,38 @@ def forecast_mau(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mau_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole MAU job at the documented growth factor; writes the report.
 
-    History and forecast are written as CSV under the shared folder, and the
-    last 15 rows of each series as a display extract; the full result is
-    returned.
+    History and forecast are computed once and written as CSV under the
+    shared folder, with the last 15 rows of each series as a display extract;
+    the written report is returned.
     """
     series = cleaning.clean_mau_input(load_table(spark, tables_dir, "monthly_stats"))
-    result = forecast.forecast_mau(series, ["series_id"], FORECAST_MONTHS, REPORT_GROWTH)
-    out_dir = new_output_dir(spark, "mau_report")
-    export_result(result, out_dir, "mau_report", normalize_formats(["csv"]))
-    export_result(forecast_tail(result, 15), out_dir, "mau_report_tail", ["csv"])
-    return result
+    result = forecast.forecast_mau(series, ["series_id"], FORECAST_MONTHS, REPORT_GROWTH).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        out_dir = new_output_dir(spark, "mau_report")
+        written = export_result(result, out_dir, "mau_report", ["csv"])
+        export_result(forecast_tail(result, 15), out_dir, "mau_report_tail", ["csv"])
+    finally:
+        result.unpersist()
+    return read_csv_report(spark, written[0].path, schema=result.schema)
 
 
 def forecast_tail(result: DataFrame, rows: int = 15) -> DataFrame:
     """The last ``rows`` rows of each series of a forecast, by date."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("series_id").orderBy(F.col("data_date").desc(), F.col("is_predicted").desc())
     return result.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= rows).drop("_pos")
 
 
 def app_mau_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month MAU forecast per app from raw daily player rows."""
-    series = cohorts.monthly_series(load_table(spark, tables_dir, "daily_user_info"))
+    series = materialize(cohorts.monthly_series(load_table(spark, tables_dir, "daily_user_info")))
     return forecast.forecast_mau(series, ["app_id"], FORECAST_MONTHS, 1.0)
 
 
 def activity_mau_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month MAU forecast of the whole activity table."""
-    series = cohorts.activity_monthly_series(load_table(spark, tables_dir, "user_active"), 30)
+    series = materialize(cohorts.activity_monthly_series(load_table(spark, tables_dir, "user_active"), 30))
     return forecast.forecast_mau(series, [], FORECAST_MONTHS, 1.0)
 
 

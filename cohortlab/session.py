@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +36,14 @@ def run_stamp(now: datetime | None = None) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/cohortlab/{job}/{run_stamp()}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    The rows are written to the shared checkpoint folder, so later stages
+    that use them several times read them back instead of recomputing the
+    whole plan, and a lost executor does not force a recomputation either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

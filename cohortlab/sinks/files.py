@@ -129,7 +129,8 @@ def export_result(
     stamp = stamp or run_stamp()
     wanted = normalize_formats(formats)
     records: list[ExportRecord] = []
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not df.is_cached
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
     try:
         rows = None
         for fmt in wanted:
@@ -148,7 +149,8 @@ def export_result(
             except Exception as exc:  # every format is tried before failing
                 records.append(ExportRecord(fmt, "failed", None, path, str(exc)))
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
     failed = [r for r in records if r.status == "failed"]
     if failed and raise_on_failure:
         raise RuntimeError(
