@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.dates import add_days_to_day_key, month_number, month_text
 from cohortlab.functions.numbers import half_up_percent
 from cohortlab.functions.status import status_name, status_rank
+from cohortlab.operators.events import earliest_registration
 
 # The is_water value of real players ("not water").
 REAL_PLAYER = "不是水"
@@ -235,3 +236,61 @@ def recent_events(events: DataFrame, as_of: str, days: int = 7, limit: int = 100
         .orderBy(F.col("event_time").desc(), F.col("user_id").asc(), F.col("event_name").asc())
         .limit(limit)
     )
+
+
+def monthly_kpi_report(
+    daily: DataFrame, registrations: DataFrame, activity: DataFrame, events: DataFrame
+) -> DataFrame:
+    """One row per calendar month of headline KPIs.
+
+    * ``mau``: distinct real players (all apps) in ``daily``.
+    * ``new_players``: players whose earliest registration falls in the month.
+    * ``d1_rr``: percent of those new players active the calendar day after
+      registering (half up, 2 decimals).
+    * ``paying_accounts``, ``revenue``: distinct accounts with ``pay`` events and
+      the sum of their ``pay_amount`` (refunds negative), by event month.
+    * ``arppu``: revenue per paying account.
+
+    Every part is an aggregate per month of a per-player pre-aggregation; the
+    parts are joined on the month, so the result has a row for every month in
+    which any part has data.
+    """
+    mau = (
+        real_players(daily)
+        .where(F.col("lcm_id").isNotNull())
+        .select(month_text("day").alias("month"), "lcm_id")
+        .distinct()
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("mau"))
+    )
+    firsts = earliest_registration(registrations).select("lcm_id", "reg_day")
+    returns = (
+        activity.where(F.col("lcm_id").isNotNull())
+        .select("lcm_id", F.col("day").alias("return_day"))
+        .distinct()
+        .withColumn("returned", F.lit(1))
+    )
+    new = (
+        firsts.withColumn("return_day", add_days_to_day_key("reg_day", 1))
+        .join(returns, ["lcm_id", "return_day"], "left")
+        .groupBy(month_text("reg_day").alias("month"))
+        .agg(F.count(F.lit(1)).alias("new_players"), F.count("returned").alias("returned"))
+        .select("month", "new_players", half_up_percent("returned", "new_players").alias("d1_rr"))
+    )
+    pays = (
+        events.where((F.col("event_name") == "pay") & F.col("account_id").isNotNull())
+        .groupBy(F.date_format("event_time", "yyyyMM").alias("month"), "account_id")
+        .agg(F.sum("pay_amount").alias("paid"))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("paying_accounts"), F.sum("paid").alias("revenue"))
+    )
+    out = mau.join(new, "month", "full").join(pays, "month", "full")
+    return out.select(
+        "month",
+        F.coalesce("mau", F.lit(0)).alias("mau"),
+        F.coalesce("new_players", F.lit(0)).alias("new_players"),
+        "d1_rr",
+        F.coalesce("paying_accounts", F.lit(0)).alias("paying_accounts"),
+        "revenue",
+        F.try_divide(F.col("revenue"), F.col("paying_accounts")).alias("arppu"),
+    ).orderBy("month")

@@ -95,6 +95,17 @@ def recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.recent_events(load_table(spark, tables_dir, "event_log"), RECENT_AS_OF, 7, 100)
 
 
+
+def final_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly headline KPIs: active players, new players and their next-day retention, payers and revenue."""
+    return activity.monthly_kpi_report(
+        _daily(spark, tables_dir),
+        load_table(spark, tables_dir, "user_reg"),
+        load_table(spark, tables_dir, "user_active"),
+        load_table(spark, tables_dir, "event_log"),
+    )
+
+
 # --- DuckDB statements of what the jobs return (tables as views under their names) ---
 
 # Distinct real players per month of the main app since 2025-03-01.
@@ -226,3 +237,31 @@ SELECT m.month, m.mau,
        m.mau = COALESCE(c.composition_mau, 0) AS agree
 FROM mau m LEFT JOIN comp c USING (month) LEFT JOIN typed t USING (month) LEFT JOIN multi x USING (month)
 """
+
+# Monthly headline KPIs.
+FINAL_KPI_REPORT_SQL = """
+WITH mau AS (
+  SELECT substr(CAST(day AS VARCHAR), 1, 6) AS month, COUNT(DISTINCT lcm_id) AS mau
+  FROM daily_user_info WHERE is_water = '不是水' AND lcm_id IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT lcm_id, day,
+         ROW_NUMBER() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) AS rn
+  FROM user_reg WHERE lcm_id IS NOT NULL),
+a AS (SELECT DISTINCT lcm_id, day FROM user_active WHERE lcm_id IS NOT NULL),
+new AS (
+  SELECT substr(CAST(r.day AS VARCHAR), 1, 6) AS month, COUNT(*) AS new_players,
+         CAST(ROUND(CAST(COUNT(a.lcm_id) AS DECIMAL(38, 0)) * 100 / CAST(COUNT(*) AS DECIMAL(38, 0)), 2) AS DOUBLE) AS d1_rr
+  FROM r LEFT JOIN a
+    ON a.lcm_id = r.lcm_id
+   AND a.day = CAST(strftime(strptime(CAST(r.day AS VARCHAR), '%Y%m%d') + INTERVAL 1 DAY, '%Y%m%d') AS INTEGER)
+  WHERE r.rn = 1 GROUP BY 1),
+pays AS (
+  SELECT strftime(event_time, '%Y%m') AS month, COUNT(DISTINCT account_id) AS paying_accounts,
+         SUM(pay_amount) AS revenue
+  FROM event_log WHERE event_name = 'pay' AND account_id IS NOT NULL GROUP BY 1),
+months AS (SELECT month FROM mau UNION SELECT month FROM new UNION SELECT month FROM pays)
+SELECT m.month, COALESCE(mau.mau, 0) AS mau, COALESCE(new.new_players, 0) AS new_players, new.d1_rr,
+       COALESCE(pays.paying_accounts, 0) AS paying_accounts, pays.revenue,
+       pays.revenue / NULLIF(pays.paying_accounts, 0) AS arppu
+FROM months m LEFT JOIN mau USING (month) LEFT JOIN new USING (month) LEFT JOIN pays USING (month)
+"""

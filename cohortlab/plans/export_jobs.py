@@ -139,13 +139,16 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
 
     A task's SQL is its text, else the file it names under ``sql_dir``. A
     failing task (no SQL, a missing file, a query error) is reported as
-    ``failed`` for each of its formats and does not stop the others.
+    ``failed`` for each of its formats and does not stop the others. Tasks
+    are ordered by name; when two active tasks share a name and a format,
+    the first one reported wins.
     """
     register_tables(spark, tables_dir, WAREHOUSE_TABLES)
-    tasks = load_table(spark, tables_dir, "fetch_tasks").where(~F.col("paused")).collect()
+    # The task list is configuration: a handful of rows, repeated rows run once.
+    tasks = load_table(spark, tables_dir, "fetch_tasks").where(~F.col("paused")).distinct().collect()
     out_dir = new_output_dir(spark, "run_fetch_tasks")
     rows = []
-    for task in tasks:
+    for task in sorted(tasks, key=lambda t: (t["name"], t["sql"] or "", t["file"] or "")):
         formats = normalize_formats(task["formats"] or [])
         try:
             sql = resolve_task_sql(task["sql"], task["file"], sql_dir)
@@ -157,7 +160,13 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
         for r in records:
             status = {"written": TASK_STATUS_WRITTEN, "skipped": TASK_STATUS_UNSUPPORTED}.get(r.status, TASK_STATUS_FAILED)
             rows.append((task["name"], r.format, status, r.rows if status == TASK_STATUS_WRITTEN else None, r.error))
-    report = spark.createDataFrame(rows, "name string, format string, status string, rows bigint, error string")
+    seen: set[tuple[str, str]] = set()
+    unique = []
+    for row in rows:
+        if (row[0], row[1]) not in seen:
+            seen.add((row[0], row[1]))
+            unique.append(row)
+    report = spark.createDataFrame(unique, "name string, format string, status string, rows bigint, error string")
     return report.select("name", "format", "status", "rows")
 
 
