@@ -104,43 +104,34 @@ def user_month_status(daily: DataFrame) -> DataFrame:
 
 
 def mau_crosscheck(daily: DataFrame, start_day: int, app_id: int) -> DataFrame:
-    """Compare three independently computed monthly counts for one app.
-
-    ``mau`` comes from the distinct-player report, ``composition_mau`` from the
-    composition report and ``typed_users`` from the per-type report summed over
-    types (a player with two types counts twice). ``multi_type_players`` counts
-    players with more than one distinct ``user_type`` (NULL counts as a value).
-    ``agree`` flags months where the first two match.
+    """Compare the three overlapping monthly player counts of one app.
+
+    ``mau`` is the distinct-player count, ``composition_mau`` the number of
+    players given a composition class, ``typed_users`` the per-type counts
+    summed over types (a player with two types counts twice) and
+    ``multi_type_players`` the players seen under more than one ``user_type``
+    (NULL counts as a value). ``agree`` flags months where the first two
+    match. All four come from one scan, reduced first to the distinct
+    (month, player, type) triples.
     """
-    mau = monthly_active_users(daily, start_day, app_id).select(
-        F.col("month").cast("int").alias("month"), "mau"
-    )
-    comp = monthly_composition(daily, start_day, app_id).select(
-        F.col("month").cast("int").alias("month"), F.col("mau").alias("composition_mau")
-    )
-    typed = monthly_users_by_type(daily, start_day, app_id).groupBy("month").agg(
-        F.sum("users").alias("typed_users")
-    )
-    kept = app_rows(daily, app_id, start_day).where(F.col("lcm_id").isNotNull())
-    types_per_player = kept.select(month_number("day").alias("month"), "lcm_id", "user_type").distinct()
-    multi = (
-        types_per_player.groupBy("month", "lcm_id")
-        .agg(F.count(F.lit(1)).alias("n_types"))
-        .groupBy("month")
-        .agg(F.count_if(F.col("n_types") > 1).alias("multi_type_players"))
+    kept = app_rows(daily, app_id, start_day)
+    triples = kept.select(month_number("day").alias("month"), "lcm_id", "user_type").distinct()
+    per_player = triples.groupBy("month", "lcm_id").agg(
+        F.count(F.lit(1)).alias("n_types"), F.min(status_rank("user_type")).alias("s")
     )
-    out = (
-        mau.join(comp, "month", "left")
-        .join(typed, "month", "left")
-        .join(multi, "month", "left")
+    counts = per_player.groupBy("month").agg(
+        F.count("lcm_id").alias("mau"),
+        F.count_if(F.col("lcm_id").isNotNull() & F.col("s").isNotNull()).alias("composition_mau"),
+        F.sum(F.when(F.col("lcm_id").isNotNull(), F.col("n_types")).otherwise(0)).cast("long").alias("typed_users"),
+        F.count_if(F.col("lcm_id").isNotNull() & (F.col("n_types") > 1)).alias("multi_type_players"),
     )
-    return out.select(
+    return counts.select(
         "month",
         "mau",
-        F.coalesce("composition_mau", F.lit(0)).alias("composition_mau"),
-        F.coalesce("typed_users", F.lit(0)).cast("long").alias("typed_users"),
-        F.coalesce("multi_type_players", F.lit(0)).alias("multi_type_players"),
-        (F.col("mau") == F.coalesce("composition_mau", F.lit(0))).alias("agree"),
+        "composition_mau",
+        "typed_users",
+        "multi_type_players",
+        (F.col("mau") == F.col("composition_mau")).alias("agree"),
     ).orderBy("month")
 
 
