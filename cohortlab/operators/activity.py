@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.dates import add_days_to_day_key, month_number, month_text
+from cohortlab.functions.dates import add_days_to_day_key, first_of_month, month_number, month_text
 from cohortlab.functions.numbers import half_up_percent
 from cohortlab.functions.status import status_name, status_rank
 from cohortlab.operators.events import earliest_registration
@@ -285,3 +285,50 @@ def monthly_kpi_report(
         "revenue",
         F.try_divide(F.col("revenue"), F.col("paying_accounts")).alias("arppu"),
     ).orderBy("month")
+
+
+def cohort_retention_matrix(registrations: DataFrame, activity: DataFrame) -> DataFrame:
+    """Monthly cohort retention: registration month x months since registration.
+
+    Players are grouped by the month of their earliest registration
+    (``reg_month``, yyyyMM). For every later (or the same) calendar month with
+    activity, ``active_players`` counts the cohort's players active that
+    month and ``retention`` is their share of ``cohort_size``. One row per
+    (reg_month, months_since) with at least one active player.
+    """
+    firsts = earliest_registration(registrations).select("lcm_id", first_of_month("reg_day").alias("reg_month_date"))
+    sizes = firsts.groupBy("reg_month_date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = (
+        activity.where(F.col("lcm_id").isNotNull())
+        .select("lcm_id", first_of_month("day").alias("act_month_date"))
+        .distinct()
+    )
+    active = (
+        months.join(firsts, "lcm_id")
+        .withColumn("months_since", F.months_between("act_month_date", "reg_month_date").cast("int"))
+        .where(F.col("months_since") >= 0)
+        .groupBy("reg_month_date", "months_since")
+        .agg(F.count(F.lit(1)).alias("active_players"))
+    )
+    out = active.join(sizes, "reg_month_date")
+    return out.select(
+        F.date_format("reg_month_date", "yyyyMM").alias("reg_month"),
+        "months_since",
+        "cohort_size",
+        "active_players",
+        (F.col("active_players") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def app_stickiness(daily: DataFrame) -> DataFrame:
+    """Per app and month: ``mau``, mean daily active players ``avg_dau`` and ``stickiness = avg_dau / mau``.
+
+    Real players only; the mean runs over the days of the month that have
+    real-player rows.
+    """
+    kept = real_players(daily).withColumn("month", month_text("day"))
+    per_day = kept.groupBy("app_id", "month", "day").agg(F.count_distinct("lcm_id").alias("dau"))
+    days = per_day.groupBy("app_id", "month").agg(F.avg("dau").alias("avg_dau"))
+    mau = kept.groupBy("app_id", "month").agg(F.count_distinct("lcm_id").alias("mau"))
+    out = mau.join(days, ["app_id", "month"])
+    return out.select("app_id", "month", "mau", "avg_dau", F.try_divide(F.col("avg_dau"), F.col("mau")).alias("stickiness"))

@@ -106,6 +106,19 @@ def final_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohort retention matrix from registrations and activity days."""
+    return activity.cohort_retention_matrix(
+        load_table(spark, tables_dir, "user_reg"), load_table(spark, tables_dir, "user_active")
+    )
+
+
+def app_stickiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app and month: MAU, mean DAU and their ratio."""
+    return activity.app_stickiness(_daily(spark, tables_dir))
+
+
 # --- DuckDB statements of what the jobs return (tables as views under their names) ---
 
 # Distinct real players per month of the main app since 2025-03-01.
@@ -265,3 +278,35 @@ SELECT m.month, COALESCE(mau.mau, 0) AS mau, COALESCE(new.new_players, 0) AS new
        pays.revenue / NULLIF(pays.paying_accounts, 0) AS arppu
 FROM months m LEFT JOIN mau USING (month) LEFT JOIN new USING (month) LEFT JOIN pays USING (month)
 """
+
+# Monthly cohort retention: registration month x months since registration.
+COHORT_RETENTION_MATRIX_SQL = """
+WITH r AS (
+  SELECT lcm_id, day,
+         ROW_NUMBER() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) AS rn
+  FROM user_reg WHERE lcm_id IS NOT NULL),
+f AS (SELECT lcm_id, CAST(day // 100 AS INTEGER) AS ym FROM r WHERE rn = 1),
+sizes AS (SELECT ym, COUNT(*) AS cohort_size FROM f GROUP BY 1),
+m AS (SELECT DISTINCT lcm_id, CAST(day // 100 AS INTEGER) AS ym FROM user_active WHERE lcm_id IS NOT NULL),
+a AS (
+  SELECT f.ym AS reg_ym, CAST((m.ym // 100 - f.ym // 100) * 12 + (m.ym % 100 - f.ym % 100) AS INTEGER) AS months_since,
+         COUNT(*) AS active_players
+  FROM m JOIN f USING (lcm_id)
+  WHERE (m.ym // 100 - f.ym // 100) * 12 + (m.ym % 100 - f.ym % 100) >= 0
+  GROUP BY 1, 2)
+SELECT CAST(a.reg_ym AS VARCHAR) AS reg_month, a.months_since, s.cohort_size, a.active_players,
+       CAST(a.active_players AS DOUBLE) / s.cohort_size AS retention
+FROM a JOIN sizes s ON s.ym = a.reg_ym
+"""
+
+# Per app and month: MAU, mean daily active players over days with rows, and their ratio.
+APP_STICKINESS_SQL = """
+WITH k AS (
+  SELECT app_id, substr(CAST(day AS VARCHAR), 1, 6) AS month, day, lcm_id
+  FROM daily_user_info WHERE is_water = '不是水'),
+d AS (SELECT app_id, month, day, COUNT(DISTINCT lcm_id) AS dau FROM k GROUP BY 1, 2, 3),
+a AS (SELECT app_id, month, AVG(dau) AS avg_dau FROM d GROUP BY 1, 2),
+m AS (SELECT app_id, month, COUNT(DISTINCT lcm_id) AS mau FROM k GROUP BY 1, 2)
+SELECT m.app_id, m.month, m.mau, a.avg_dau, a.avg_dau / NULLIF(m.mau, 0) AS stickiness
+FROM m JOIN a USING (app_id, month)
+"""

@@ -23,6 +23,8 @@ CASES = [
     (ar.user_month_status, ar.USER_MONTH_STATUS_SQL),
     (ar.mau_crosscheck, ar.MAU_CROSSCHECK_SQL),
     (ar.final_kpi_report, ar.FINAL_KPI_REPORT_SQL),
+    (ar.cohort_retention_matrix, ar.COHORT_RETENTION_MATRIX_SQL),
+    (ar.app_stickiness, ar.APP_STICKINESS_SQL),
     (er.event_registrations, er.EVENT_REGISTRATIONS_SQL),
     (er.event_next_day_retention, er.EVENT_NEXT_DAY_RETENTION_SQL),
     (er.event_monthly_active_users, er.EVENT_MONTHLY_ACTIVE_USERS_SQL),
