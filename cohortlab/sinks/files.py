@@ -46,8 +46,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = True, mode:
     return path
 
 
-def read_csv_report(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None) -> DataFrame:
-    """Read a report written by :func:`write_csv`: header, cells as text unless ``schema``.
+def read_csv_report(
+    spark: SparkSession, path: str, sep: str = ",", schema: str | StructType | None = None, infer_types: bool = False
+) -> DataFrame:
+    """Read a headed CSV report: cells as text, typed by ``schema``, or inferred with ``infer_types``.
+
+    Prefer a known schema: inference reads the data an extra time.
 
     An unquoted empty cell is NULL and a quoted empty cell (``""``) is empty
     text: the reader's own NULL marker is set to a character reports never
@@ -62,6 +66,8 @@ def read_csv_report(spark: SparkSession, path: str, sep: str = ",", schema: str
     )
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer_types:
+        reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
     if df.columns and df.columns[0].startswith(BYTE_ORDER_MARK):
         df = df.withColumnRenamed(df.columns[0], df.columns[0][len(BYTE_ORDER_MARK):])

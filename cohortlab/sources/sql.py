@@ -20,9 +20,28 @@ class TaskSqlError(ValueError):
     """The SQL of a task could not be resolved (no text and no readable file)."""
 
 
-def run_query(spark: SparkSession, sql: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run one SQL query, with optional named parameters, and return its result."""
-    return spark.sql(sql, args=dict(args) if args else None)
+def run_query(
+    spark: SparkSession,
+    sql: str,
+    args: Mapping[str, Any] | None = None,
+    double_quoted_identifiers: bool = False,
+) -> DataFrame:
+    """Run one SQL query, with optional named parameters, and return its result.
+
+    With ``double_quoted_identifiers`` the text may quote names such as
+    ``"#user_id"`` with double quotes (the ANSI way); otherwise Spark reads a
+    double-quoted name as a string literal. The setting applies only while
+    this query is parsed and analysed.
+    """
+    if not double_quoted_identifiers:
+        return spark.sql(sql, args=dict(args) if args else None)
+    key = "spark.sql.ansi.doubleQuotedIdentifiers"
+    previous = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.sql(sql, args=dict(args) if args else None)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_script(spark: SparkSession, script: str, args: Mapping[str, Any] | None = None) -> DataFrame:

@@ -9,10 +9,12 @@ finds its day open, and a day's state is dropped once no row can reach it.
 Each micro-batch emits the account-days it changed (running totals). The
 sink appends them, stamped with the batch id, to a ``partials`` table
 partitioned by event date, then rebuilds the daily rows of just the dates it
-touched from the latest version of each account-day and overwrites those
-date partitions of the ``daily`` table. Replaying a batch after a failure
-rewrites the same values, so no row is lost or counted twice; the checkpoint
-lets the stream stop and restart where it left off.
+touched from the latest version of each account-day and appends them, again
+stamped with the batch id, to the ``daily`` table; the current daily table is
+the newest version of each date. Nothing is ever deleted. Replaying a batch
+after a failure writes the same values under the same batch id, so no row is
+lost or counted twice; the checkpoint lets the stream stop and restart where
+it left off.
 """
 
 from __future__ import annotations
@@ -94,14 +96,8 @@ def _sink(paths: DailyActiveStreamPaths):
         if not dates:
             return
         partials = spark.read.parquet(paths.partials).where(F.col("event_date").isin(dates))
-        daily = daily_from_partials(partials)
-        (
-            daily.repartition("event_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(paths.daily)
-        )
+        daily = daily_from_partials(partials).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        daily.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(paths.daily)
 
     return write_batch
 
@@ -152,8 +148,12 @@ def _start_with_partitions(spark: SparkSession, writer, state_partitions: int |
 
 
 def read_daily_table(spark: SparkSession, paths: DailyActiveStreamPaths) -> DataFrame:
-    """The current daily table: ``event_date, dau, events, pay_total``."""
-    return spark.read.parquet(paths.daily).select("event_date", "dau", "events", "pay_total")
+    """The current daily table (newest version of each date): ``event_date, dau, events, pay_total``."""
+    versions = spark.read.parquet(paths.daily)
+    latest = versions.groupBy("event_date").agg(
+        F.max_by(F.struct("dau", "events", "pay_total"), "batch_id").alias("v")
+    )
+    return latest.select("event_date", "v.dau", "v.events", "v.pay_total")
 
 
 def catch_up(

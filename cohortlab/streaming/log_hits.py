@@ -3,9 +3,10 @@
 New files are picked up once each (the file source records what it has
 read in the checkpoint). Every file is parsed and searched exactly as the
 batch search does; the stream keeps one running count per identifier, event
-label and column, and after every micro-batch the sink overwrites the hit
-table with the complete counts. Restarting from the checkpoint neither skips
-nor recounts a file.
+label and column, and after every micro-batch the sink appends the complete
+counts as a new version of the hit table (stamped with the batch id); readers
+take the newest version. Restarting from the checkpoint neither skips nor
+recounts a file.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,8 +69,10 @@ def start_log_hit_stream(
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
     )
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.hits)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(paths.hits)
 
     writer = (
         _file_hits(files, id_list)
@@ -85,9 +89,13 @@ def read_hit_table(spark: SparkSession, paths: LogHitStreamPaths, ids: Sequence[
     id_list = clean_ids(ids)
     schema = "target_id string, event_name string, column_name string, hits long"
     try:
-        hits = spark.read.parquet(paths.hits).select("target_id", "event_name", "column_name", "hits")
-    except Exception:  # no batch has completed yet
+        versions = spark.read.parquet(paths.hits)
+    except AnalysisException:  # no batch has completed yet
         hits = spark.createDataFrame([], schema)
+    else:
+        newest = versions.agg(F.max("batch_id")).first()[0]
+        # A replayed batch may have written its rows twice; they are identical.
+        hits = versions.where(F.col("batch_id") == newest).select("target_id", "event_name", "column_name", "hits").distinct()
     return add_not_found(hits, ids_frame(spark, id_list))
 
 

@@ -128,3 +128,21 @@ def test_approximate_counts_within_bound(spark, data_root, which):
     by_country = activity_reports.approx_active_users_by_country(spark, tables)
     exact_c = activity_reports.active_users_by_country(spark, tables.replace("x", "x"))
     assert by_country.count() >= exact_c.count()
+
+
+def test_double_quoted_identifiers(spark, sf001):
+    from cohortlab.sources.sql import run_query
+
+    spark.read.parquet(f"{sf001}/event_log.parquet").selectExpr(
+        "user_id AS `#user_id`", "event_name AS `#event_name`").createOrReplaceTempView("v_events")
+    ansi = run_query(spark, 'SELECT "#user_id" FROM v_events LIMIT 1', double_quoted_identifiers=True)
+    assert dict(ansi.dtypes)["#user_id"] == "bigint"
+    literal = run_query(spark, 'SELECT "#user_id" AS x FROM v_events LIMIT 1')
+    assert literal.first().x == "#user_id"
+
+
+def test_csv_type_inference(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2.5, "a")], "i int, d double, s string")
+    write_csv(df, str(tmp_path / "t"))
+    back = read_csv_report(spark, str(tmp_path / "t"), infer_types=True)
+    assert dict(back.dtypes) == {"i": "int", "d": "double", "s": "string"}
