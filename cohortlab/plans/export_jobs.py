@@ -139,7 +139,9 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
 
     A task's SQL is its text, else the file it names under ``sql_dir``. A
     failing task (no SQL, a missing file, a query error) is reported as
-    ``failed`` for each of its formats and does not stop the others. Tasks
+    ``failed`` for each of its formats and does not stop the others. ``rows``
+    is the result's row count whenever the query ran, also for formats that
+    are not supported (``xlsx``, ``parquet``). Tasks
     are ordered by name; when two active tasks share a name and a format,
     the first one reported wins.
     """
@@ -157,9 +159,11 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
         except (TaskSqlError, Exception) as exc:  # one failing task must not stop the rest
             rows += [(task["name"], f, TASK_STATUS_FAILED, None, str(exc)[:500]) for f in formats]
             continue
+        counted = [r.rows for r in records if r.rows is not None]
+        n_rows = counted[0] if counted else (result.count() if records else None)
         for r in records:
             status = {"written": TASK_STATUS_WRITTEN, "skipped": TASK_STATUS_UNSUPPORTED}.get(r.status, TASK_STATUS_FAILED)
-            rows.append((task["name"], r.format, status, r.rows if status == TASK_STATUS_WRITTEN else None, r.error))
+            rows.append((task["name"], r.format, status, n_rows if status != TASK_STATUS_FAILED else None, r.error))
     seen: set[tuple[str, str]] = set()
     unique = []
     for row in rows:

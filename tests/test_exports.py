@@ -95,7 +95,8 @@ def test_run_fetch_tasks(spark, data_root, which):
             assert all(k[0] != t.name for k in out)
     assert out[("broken_query", "csv")] == ("failed", None)
     assert out[("kpi_summary", "csv")] == ("failed", None)
-    assert out[("country_activity_h2", "xlsx")] == ("unsupported", None)
+    assert out[("country_activity_h2", "xlsx")] == ("unsupported", out[("country_activity_h2", "csv")][1])
+    assert out[("cte_ping", "parquet")] == ("unsupported", 1)
     assert out[("ping", "csv")] == ("written", 1)
     assert out[("mau_main_app", "csv")][1] == activity_reports.monthly_active_users(spark, tables).count()
 
