@@ -105,7 +105,7 @@ def catch_up(
     ids: Sequence[str],
     paths: LogHitStreamPaths,
     glob: str = CSV_GLOB,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 8,
 ) -> DataFrame:
     """Process every file that has arrived, then return the hit table."""
     query = start_log_hit_stream(spark, source, ids, paths, glob, max_files_per_trigger, available_now=True)

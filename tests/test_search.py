@@ -149,3 +149,20 @@ def test_envelope_aliases(spark):
     cells = spark_rows(envelopes.flatten_envelopes(df).where("col_no = 1"))
     assert sorted(cells) == [(1, "t", 0, 1, "n", "3"), (1, "t", 1, 1, "n", None), (2, "t", 0, 1, "n", "5")]
     assert [r.envelope_id for r in envelopes.quarantined_envelopes(df).collect()] == [4]
+
+
+def test_export_folder_reads_like_the_table(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/log_exports.parquet").collect()
+    # Files named with upper- and mixed-case extensions, in nested folders; one non-CSV file is ignored.
+    for i, r in enumerate(table):
+        folder = tmp_path / "exports" / f"d{i}"
+        folder.mkdir(parents=True)
+        (folder / f"export_{i}.{['CSV', 'Csv', 'csv'][i % 3]}").write_bytes(r.body.encode("utf-8"))
+    (tmp_path / "exports" / "notes.txt").write_text("uid,event_name\nqa_bot_7f3e,login\n")
+    from cohortlab.sources.csv_exports import read_export_folder
+
+    files = read_export_folder(spark, str(tmp_path / "exports"))
+    assert files.count() == len(table)
+    from_folder = spark_rows(search.find_ids(files, IDS))
+    from_table = spark_rows(log_jobs.find_ids(spark, sf001))
+    assert sorted(from_folder) == sorted(from_table)
