@@ -86,27 +86,41 @@ def cell_hits_inline(cells: DataFrame, ids: Sequence[str]) -> DataFrame:
     return cells.withColumn("target_id", F.explode(_inline_matches(F.col("cell"), ids)))
 
 
-def cell_hits_join(cells: DataFrame, ids: DataFrame, cell_keys: Sequence[str]) -> DataFrame:
+def cell_hits_join(cells: DataFrame, ids: DataFrame) -> DataFrame:
     """Cells x identifiers for an identifier table, by a substring equi-join.
 
-    ``g`` is the shortest identifier length (at most ``MAX_GRAM``); every
-    identifier is keyed by its last ``g`` characters, which any cell holding
-    it must contain. Candidates are confirmed with ``instr``.
+    Each identifier is keyed by its last ``g = min(length, MAX_GRAM)``
+    characters, which any cell holding it must contain; each cell is keyed by
+    all of its substrings of the few key lengths that occur. The join meets
+    only identifiers whose key occurs in the cell (an identifier shorter than
+    ``MAX_GRAM`` is its own key), and ``instr`` confirms each candidate.
     """
     ids = ids.where(F.col("target_id").isNotNull() & (F.length("target_id") > 0)).distinct()
-    shortest = ids.agg(F.min(F.length("target_id"))).first()[0]
-    if shortest is None:
-        return cells.withColumn("target_id", F.lit(None).cast("string")).limit(0)
-    g = int(min(shortest, MAX_GRAM))
+    key_len = F.least(F.length("target_id"), F.lit(MAX_GRAM))
     keyed_ids = ids.select(
-        "target_id", F.substring("target_id", F.length("target_id") - g + 1, g).alias("gram")
+        "target_id",
+        key_len.alias("gram_len"),
+        F.substring("target_id", F.length("target_id") - key_len + 1, key_len).alias("gram"),
     )
+    # At most MAX_GRAM distinct key lengths.
+    lengths = sorted(r[0] for r in keyed_ids.select("gram_len").distinct().collect())
+    if not lengths:
+        return cells.withColumn("target_id", F.lit(None).cast("string")).limit(0)
+
+    def grams_of(n: int):
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length("cell") - n + 1, F.lit(0))),
+            lambda p: F.struct(F.lit(n).alias("gram_len"), F.substring(F.col("cell"), p, n).alias("gram")),
+        )
+
     grams = F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.length("cell") - g + 1), lambda p: F.substring(F.col("cell"), p, g))
+        F.filter(F.flatten(F.array(*[grams_of(n) for n in lengths])), lambda g: F.length(g["gram"]) == g["gram_len"])
     )
-    cell_grams = cells.where(F.length("cell") >= g).withColumn("gram", F.explode(grams))
-    matched = cell_grams.join(keyed_ids, "gram").where(F.instr(F.col("cell"), F.col("target_id")) > 0)
-    return matched.drop("gram")
+    cell_grams = cells.where(F.length("cell") >= lengths[0]).withColumn("g", F.explode(grams)).select(
+        "*", F.col("g.gram_len").alias("gram_len"), F.col("g.gram").alias("gram")
+    ).drop("g")
+    matched = cell_grams.join(keyed_ids, ["gram_len", "gram"]).where(F.instr(F.col("cell"), F.col("target_id")) > 0)
+    return matched.drop("gram_len", "gram")
 
 
 def count_hits(matches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -131,7 +145,7 @@ def _export_matches(exports: DataFrame, ids: Sequence[str] | DataFrame, keep: Se
                 id_frame,
             )
         cells = export_cells(with_cells(records), keep)
-        matched = cell_hits_join(cells, id_frame, [*keep, "record_no", "column_index"])
+        matched = cell_hits_join(cells, id_frame)
         return matched, id_frame
     id_list = clean_ids(ids)
     if not any('"' in i for i in id_list):

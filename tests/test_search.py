@@ -166,3 +166,11 @@ def test_export_folder_reads_like_the_table(spark, sf001, tmp_path):
     from_folder = spark_rows(search.find_ids(files, IDS))
     from_table = spark_rows(log_jobs.find_ids(spark, sf001))
     assert sorted(from_folder) == sorted(from_table)
+
+
+def test_identifier_table_with_mixed_lengths(spark, sf001):
+    exports = spark.read.parquet(f"{sf001}/log_exports.parquet")
+    ids = ["7", "qa", "login", "50000000011"] + [f"5000000{i:04d}" for i in range(80)]
+    frame = spark.createDataFrame([(i,) for i in ids], "target_id string")
+    got = spark_rows(search.find_ids(exports, frame))
+    assert_same_rows(got, brute.find_ids(_bodies(spark, sf001), ids))
