@@ -170,7 +170,7 @@ def test_export_folder_reads_like_the_table(spark, sf001, tmp_path):
 
 def test_identifier_table_with_mixed_lengths(spark, sf001):
     exports = spark.read.parquet(f"{sf001}/log_exports.parquet")
-    ids = ["7", "qa", "login", "50000000011"] + [f"5000000{i:04d}" for i in range(80)]
+    ids = ["7", "qa", "login", "50000000011"] + [f"5000000{i:04d}" for i in range(12, 92)]
     frame = spark.createDataFrame([(i,) for i in ids], "target_id string")
     got = spark_rows(search.find_ids(exports, frame))
     assert_same_rows(got, brute.find_ids(_bodies(spark, sf001), ids))
