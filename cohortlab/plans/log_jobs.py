@@ -7,12 +7,16 @@ not occur.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import search
 from cohortlab.sources.tables import load_table
 
+log = logging.getLogger(__name__)
+
 SEARCH_IDS = ("qa_bot_7f3e", "50000000011", "500000001", "99999999999")
 # Country whose registered players are searched for: Japan.
 SEARCH_COUNTRY = "日本"
@@ -45,8 +49,16 @@ def find_ids_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_seek(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits of the search identifiers in the newest CSV export."""
-    _scan, hits = search.log_seek(_exports(spark, tables_dir), SEARCH_IDS)
+    """Hits of the search identifiers in the newest CSV export, by descending count.
+
+    The chosen file's name and the number of data records scanned are logged.
+    """
+    scan, hits = search.log_seek(_exports(spark, tables_dir), SEARCH_IDS)
+    picked = scan.first()
+    if picked is None:
+        log.info("log search: no CSV export found")
+    else:
+        log.info("log search: file %s, %d data records scanned", picked.file_name, picked.records)
     return hits
 
 

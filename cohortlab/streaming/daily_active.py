@@ -76,6 +76,9 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+_PARTIALS_SCHEMA = "account_id string, events bigint, pay_total double, batch_id bigint, event_date date"
+
+
 def _sink(paths: DailyActiveStreamPaths):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -95,7 +98,9 @@ def _sink(paths: DailyActiveStreamPaths):
             batch.unpersist()
         if not dates:
             return
-        partials = spark.read.parquet(paths.partials).where(F.col("event_date").isin(dates))
+        # Read just the touched date folders instead of listing the whole table.
+        folders = [f"{paths.partials}/event_date={d.isoformat()}" for d in dates]
+        partials = spark.read.schema(_PARTIALS_SCHEMA).option("basePath", paths.partials).parquet(*folders)
         daily = daily_from_partials(partials).withColumn("batch_id", F.lit(batch_id).cast("long"))
         daily.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(paths.daily)
 
@@ -116,8 +121,8 @@ def start_daily_active_stream(
     """Start the stream over Parquet event files under ``source``.
 
     ``state_partitions`` fixes the number of state partitions of a new
-    checkpoint (by default the session's shuffle partitions); a restarted
-    stream keeps the number its checkpoint was created with.
+    checkpoint (by default the cluster's default parallelism, one per core);
+    a restarted stream keeps the number its checkpoint was created with.
     """
     events = (
         spark.readStream.schema(schema)
@@ -132,12 +137,13 @@ def start_daily_active_stream(
         .foreachBatch(_sink(paths))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return _start_with_partitions(spark, writer, state_partitions)
+    return start_with_partitions(spark, writer, state_partitions)
 
 
-def _start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` shuffle partitions (default: one per core)."""
     if state_partitions is None:
-        return writer.start()
+        state_partitions = max(spark.sparkContext.defaultParallelism, 1)
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions))

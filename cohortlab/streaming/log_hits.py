@@ -27,6 +27,7 @@ from cohortlab.operators.search import (
     count_hits,
 )
 from cohortlab.sources.csv_exports import CSV_GLOB, export_cells, export_records, with_cells
+from cohortlab.streaming.daily_active import start_with_partitions
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,13 @@ def start_log_hit_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start counting hits of ``ids`` in files arriving under ``source``."""
+    """Start counting hits of ``ids`` in files arriving under ``source``.
+
+    ``state_partitions`` fixes the number of state partitions of a new
+    checkpoint (by default one per core).
+    """
     id_list = clean_ids(ids)
     files = (
         spark.readStream.format("text")
@@ -81,7 +87,7 @@ def start_log_hit_stream(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_hit_table(spark: SparkSession, paths: LogHitStreamPaths, ids: Sequence[str]) -> DataFrame:
