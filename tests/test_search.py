@@ -174,3 +174,28 @@ def test_identifier_table_with_mixed_lengths(spark, sf001):
     frame = spark.createDataFrame([(i,) for i in ids], "target_id string")
     got = spark_rows(search.find_ids(exports, frame))
     assert_same_rows(got, brute.find_ids(_bodies(spark, sf001), ids))
+
+
+def test_csv_parsing_matches_python_on_generated_files(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(11)
+    # Made-up cells mixing separators, quotes, line breaks, spaces and Chinese text.
+    alphabet = ['a', 'b', '1', ',', '"', '\n', ' ', '泰', '国', '\t', 'x']
+    bodies = []
+    for _ in range(40):
+        out = io.StringIO()
+        writer = csv.writer(out, lineterminator=rng.choice(["\n", "\r\n"]))
+        width = rng.randint(1, 5)
+        for _ in range(rng.randint(1, 12)):
+            row = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(width + rng.randint(0, 1))]
+            writer.writerow(row)
+        bodies.append(("﻿" if rng.random() < 0.5 else "") + out.getvalue())
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = df.select(F.transform(split_records(normalize_body("body")), split_cells).alias("r")).collect()
+    for body, row in zip(bodies, got):
+        text = body.lstrip("﻿").replace("\r\n", "\n")
+        exp = [r for r in csv.reader(io.StringIO(text)) if r]
+        assert [list(x) for x in row.r] == exp
