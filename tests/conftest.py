@@ -2,6 +2,7 @@
 
 ``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01``, ``sf0.1``
 and ``odd`` (a small copy with nulls, repeated rows and repeated keys).
+``TEST_SPARK_ANSI=false`` runs the suite with ANSI SQL mode off.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.ansi.enabled", os.environ.get("TEST_SPARK_ANSI", "true"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
