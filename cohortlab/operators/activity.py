@@ -189,11 +189,11 @@ def next_day_retention(
     Registrants too recent to return still count. The next day is part of the
     join key, so each registration meets at most one activity row.
     """
-    regs = (
-        registrations.where((F.col("day") >= start_day) & F.col("country_name").isin(list(countries)))
-        .select("lcm_id", "day", "country_name")
-        .distinct()
-    )
+    # Repeated registration rows need no separate de-duplication: the
+    # per-player aggregation below collapses them.
+    regs = registrations.where(
+        (F.col("day") >= start_day) & F.col("country_name").isin(list(countries)) & F.col("lcm_id").isNotNull()
+    ).select("lcm_id", "day", "country_name")
     returns = (
         activity.where((F.col("day") >= start_day) & F.col("lcm_id").isNotNull())
         .select("lcm_id", F.col("day").alias("return_day"))
