@@ -139,11 +139,15 @@ def _export_matches(exports: DataFrame, ids: Sequence[str] | DataFrame, keep: Se
         id_frame = id_frame.where(F.col("target_id").isNotNull() & (F.length("target_id") > 0)).distinct()
         n_ids = id_frame.count()
         if n_ids <= INLINE_ID_LIMIT:
-            id_list = clean_ids([r[0] for r in id_frame.collect()]) if n_ids else []
-            return _export_matches(exports, id_list, keep) if id_list else (
-                records.limit(0).select(*keep).withColumn("target_id", F.lit(None).cast("string")),
-                id_frame,
-            )
+            id_list = [r[0] for r in id_frame.collect()]
+            if not id_list:
+                empty = exports.sparkSession.createDataFrame(
+                    [], "target_id string, event_name string, column_name string"
+                )
+                for k in keep:
+                    empty = empty.withColumn(k, F.lit(None).cast(exports.schema[k].dataType))
+                return empty, id_frame
+            return _export_matches(exports, id_list, keep)
         cells = export_cells(with_cells(records), keep)
         matched = cell_hits_join(cells, id_frame)
         return matched, id_frame

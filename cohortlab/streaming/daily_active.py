@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -155,7 +156,10 @@ def start_with_partitions(spark: SparkSession, writer, state_partitions: int | N
 
 def read_daily_table(spark: SparkSession, paths: DailyActiveStreamPaths) -> DataFrame:
     """The current daily table (newest version of each date): ``event_date, dau, events, pay_total``."""
-    versions = spark.read.parquet(paths.daily)
+    try:
+        versions = spark.read.parquet(paths.daily)
+    except AnalysisException:  # no batch has written a day yet
+        return spark.createDataFrame([], "event_date date, dau bigint, events bigint, pay_total double")
     latest = versions.groupBy("event_date").agg(
         F.max_by(F.struct("dau", "events", "pay_total"), "batch_id").alias("v")
     )

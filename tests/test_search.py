@@ -199,3 +199,10 @@ def test_csv_parsing_matches_python_on_generated_files(spark):
         text = body.lstrip("﻿").replace("\r\n", "\n")
         exp = [r for r in csv.reader(io.StringIO(text)) if r]
         assert [list(x) for x in row.r] == exp
+
+
+def test_empty_identifier_table_gives_no_rows(spark):
+    frame = spark.createDataFrame([], "target_id string")
+    out = search.find_ids(_exports(spark, [SMALL_EXPORT]), frame)
+    assert out.columns == ["target_id", "event_name", "column_name", "hits"]
+    assert out.count() == 0
