@@ -175,8 +175,15 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
 
 
 def flatten_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every saved query response as one long table of cells."""
-    return env.flatten_envelopes(load_table(spark, tables_dir, "result_envelopes"))
+    """Every saved query response as one long table of cells.
+
+    Payloads that are not valid JSON are written aside (id, task and payload)
+    as a quarantine table under the shared folder.
+    """
+    envelopes = load_table(spark, tables_dir, "result_envelopes")
+    quarantine = f"{new_output_dir(spark, 'flatten_envelopes')}/quarantine"
+    env.quarantined_envelopes(envelopes, keep_payload=True).write.parquet(quarantine)
+    return env.flatten_envelopes(envelopes)
 
 
 def envelope_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,9 +71,12 @@ def flatten_envelopes(envelopes: DataFrame, keys: tuple[str, ...] = ("envelope_i
     )
 
 
-def quarantined_envelopes(envelopes: DataFrame, keys: tuple[str, ...] = ("envelope_id", "task_name")) -> DataFrame:
-    """Envelopes whose payload is not valid JSON, kept by id for inspection."""
-    return envelopes.where(F.try_parse_json(F.col("payload")).isNull()).select(*keys)
+def quarantined_envelopes(
+    envelopes: DataFrame, keys: tuple[str, ...] = ("envelope_id", "task_name"), keep_payload: bool = False
+) -> DataFrame:
+    """Envelopes whose payload is not valid JSON, kept by id (and payload) for inspection."""
+    cols = [*keys, "payload"] if keep_payload else list(keys)
+    return envelopes.where(F.try_parse_json(F.col("payload")).isNull()).select(*cols)
 
 
 def latest_usable_envelopes(envelopes: DataFrame) -> DataFrame:
