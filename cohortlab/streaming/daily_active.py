@@ -141,17 +141,35 @@ def start_daily_active_stream(
     return start_with_partitions(spark, writer, state_partitions)
 
 
-def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
-    """Start ``writer`` with ``state_partitions`` shuffle partitions (default: one per core)."""
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_partitions(
+    spark: SparkSession, writer, state_partitions: int | None, state_store: str | None = None
+) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` shuffle partitions (default: one per core).
+
+    ``state_store`` names the state store provider of a new checkpoint (by
+    default the session's). ``ROCKSDB_STATE_STORE`` keeps large state on local
+    disk instead of the JVM heap, at a higher fixed cost per micro-batch. A
+    restarted stream keeps the settings its checkpoint was created with.
+    """
     if state_partitions is None:
         state_partitions = max(spark.sparkContext.defaultParallelism, 1)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    if state_store:
+        settings["spark.sql.streaming.stateStore.providerClass"] = state_store
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def read_daily_table(spark: SparkSession, paths: DailyActiveStreamPaths) -> DataFrame:
