@@ -17,6 +17,7 @@ from cohortlab.session import materialize, new_output_dir
 from cohortlab.sinks.files import export_result, read_csv_report
 from cohortlab.sources.tables import load_table
 
+# Default cost per new user and share of revenue kept, for break-even LTV targets.
 ECPNU = 50.0
 NET_RATE = 0.35
 # Cost per new user of the documented LTV example.
@@ -24,6 +25,7 @@ REPORT_ECPNU = 55.0
 FORECAST_MONTHS = 12
 # Growth factor of the documented MAU example.
 REPORT_GROWTH = 1.2
+# Cohort curves from raw data: registrations from 2024-07-01 to the as-of day, days 1-90.
 CURVE_AS_OF = "2025-12-31"
 CURVE_MAX_DAY = 90
 CURVE_FIRST_REG_DAY = 20240701
