@@ -16,18 +16,19 @@ Per curve (rows ordered by ``num_day``, then ``actual_rr``, then
   when the last value is positive, else NULL.
 
 Windows count rows, not days. The ARPU recurrence reads its own output, so it
-runs as an ordered fold over each curve's rows; a curve is one short series
-(one row per day of the curve), never a whole table.
+is a sequential scan over each curve's rows in order; it streams through the
+sorted rows of a partition, so a long curve costs time, not memory.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cohortlab.functions.folds import let
 from cohortlab.operators.retention_fit import fit_retention
 
 # Milestone days of the LTV summary.
@@ -46,60 +47,53 @@ def _order_key() -> list[Column]:
     ]
 
 
-def _arpu_fold(rows: Column) -> Column:
-    """Fold over a curve's sorted rows: ARRAY<struct(r, p, ltv)>."""
-    init = F.struct(
-        F.lit(0).alias("i"),
-        F.lit(0.0).alias("P"),
-        F.lit(0.0).alias("A"),
-        F.lit(0.0).alias("L"),
-        F.array().cast("array<double>").alias("hist"),
-        F.array().cast(
-            "array<struct<r:" + "int" + ",p:double,ltv:double>>"
-        ).alias("out"),
-    )
+_ORDER_COLUMNS = ["k_day", "k_rr_null", "k_rr", "k_arpu_null", "k_arpu"]
+
+
+def _arpu_scan(by: list[str]):
+    """Streaming scan over rows sorted by curve and curve order.
+
+    Rows arrive in Arrow batches; the state (sums, the last seven ARPU values,
+    the running LTV) is carried across batches and reset when the curve
+    changes, so a curve is never held in memory as a whole.
+    """
 
-    def step(acc: Column, row: Column) -> Column:
-        v = row["actual_arpu"]
-
-        def with_mean(m: Column) -> Column:
-            e = F.when((acc["A"] > 0) & (acc["i"] > 1), acc["P"] / acc["A"] - 1).otherwise(F.lit(0.0))
-            p_value = (
-                F.when(acc["i"] == 0, F.coalesce(v, F.lit(0.0))).when(v.isNotNull(), m * (1 - e)).otherwise(m)
-            )
-
-            def advance(p: Column) -> Column:
-                ltv = acc["L"] + p * row["predicted_rr"]
-                hist = F.concat(acc["hist"], F.array(v.cast("double")))
-                hist = F.when(F.size(hist) > ARPU_HISTORY_ROWS, F.slice(hist, 2, ARPU_HISTORY_ROWS)).otherwise(hist)
-                return let(
-                    ltv,
-                    lambda ltv_v: F.struct(
-                        (acc["i"] + 1).alias("i"),
-                        (acc["P"] + p).alias("P"),
-                        (acc["A"] + F.coalesce(v, F.lit(0.0))).alias("A"),
-                        ltv_v.alias("L"),
-                        hist.alias("hist"),
-                        F.array_append(
-                            acc["out"], F.struct(row["rn"].alias("r"), p.alias("p"), ltv_v.alias("ltv"))
-                        ).alias("out"),
-                    ),
-                )
-
-            return let(p_value, advance)
-
-        known = F.aggregate(
-            acc["hist"],
-            F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
-            lambda t, h: F.struct(
-                (t["s"] + F.coalesce(h, F.lit(0.0))).alias("s"),
-                (t["n"] + F.when(h.isNotNull(), 1).otherwise(0)).alias("n"),
-            ),
-            lambda t: F.when(t["n"] > 0, t["s"] / t["n"]).otherwise(F.lit(0.0)),
-        )
-        return let(known, with_mean)
-
-    return F.aggregate(rows, init, step)["out"]
+    def scan(batches):
+        key = object()
+        i, P, A, L = 0, 0.0, 0.0, 0.0
+        hist: deque = deque(maxlen=ARPU_HISTORY_ROWS)
+        for pdf in batches:
+            if by:
+                key_frame = pdf[by].astype(object)
+                keys = list(key_frame.where(key_frame.notna(), None).itertuples(index=False, name=None))
+            else:
+                keys = [()] * len(pdf)
+            arpu = pdf["actual_arpu"].tolist()
+            rr = pdf["predicted_rr"].tolist()
+            out_p, out_l, out_i = [], [], []
+            for k, v, r in zip(keys, arpu, rr):
+                if k != key:
+                    key, i, P, A, L = k, 0, 0.0, 0.0, 0.0
+                    hist.clear()
+                known = v is not None and v == v
+                if i == 0:
+                    p = v if known else 0.0
+                else:
+                    seen = [h for h in hist if h is not None]
+                    m = sum(seen) / len(seen) if seen else 0.0
+                    e = P / A - 1 if (A > 0 and i > 1) else 0.0
+                    p = m * (1 - e) if known else m
+                P += p
+                A += v if known else 0.0
+                L += p * r
+                hist.append(v if known else None)
+                out_p.append(p)
+                out_l.append(L)
+                out_i.append(i)
+                i += 1
+            yield pdf.assign(predicted_arpu=out_p, predicted_ltv=out_l, _seq=out_i)
+
+    return scan
 
 
 def project_ltv(
@@ -114,6 +108,11 @@ def project_ltv(
     ``curves`` are typed daily rows (``num_day`` int, ``actual_rr`` and
     ``actual_arpu`` doubles, unknown as NULL) keyed by ``by``. ``fit`` is the
     retention fit per curve; it is computed when not given.
+
+    The rows are hash-partitioned by curve and sorted within partitions; the
+    ARPU recurrence then streams through each partition's Arrow batches in
+    curve order (linear time, constant memory per curve), and the last LTV of
+    each curve comes from a window over the same partitioning.
     """
     if net_rate == 0:
         raise ValueError("net_rate must not be 0")
@@ -131,26 +130,28 @@ def project_ltv(
     )
     rows = rows.withColumn("predicted_rr", predicted_rr.cast("double")).drop("a", "b", "fitted")
     value_cols = [c for c in rows.columns if c not in by]
-    keyed = F.struct(*_order_key(), *[F.col(c) for c in value_cols])
-    grouped = rows.groupBy(*by).agg(F.array_sort(F.collect_list(keyed)).alias("rows"))
-    numbered = grouped.withColumn(
-        "rows",
-        F.transform("rows", lambda r, i: r.withField("rn", i.cast("int"))),
-    )
-    folded = numbered.withColumn("out", _arpu_fold(F.col("rows")))
-    folded = folded.withColumn("last_ltv", F.element_at(F.col("out"), -1)["ltv"])
-    zipped = folded.select(
-        *by,
-        "last_ltv",
-        F.explode(F.arrays_zip(F.col("rows").alias("row"), F.col("out").alias("res"))).alias("z"),
+    keyed = rows.select(*rows.columns, *_order_key())
+    ordered = (keyed.repartition(*by) if by else keyed.repartition(1)).sortWithinPartitions(*by, *_ORDER_COLUMNS)
+    schema = StructType(
+        keyed.schema.fields
+        + [
+            StructField("predicted_arpu", DoubleType()),
+            StructField("predicted_ltv", DoubleType()),
+            StructField("_seq", LongType()),
+        ]
     )
+    scanned = ordered.mapInPandas(_arpu_scan(by), schema)
+    last_ltv = F.max_by("predicted_ltv", "_seq").over(Window.partitionBy(*by)) if by else F.max_by(
+        "predicted_ltv", "_seq"
+    ).over(Window.partitionBy(F.lit(0)))
     target = F.lit(float(ecpnu) / float(net_rate))
-    return zipped.select(
+    out = scanned.withColumn("_last", last_ltv)
+    return out.select(
         *by,
-        *[F.col("z.row")[c].alias(c) for c in value_cols],
-        F.col("z.res.p").alias("predicted_arpu"),
-        F.col("z.res.ltv").alias("predicted_ltv"),
-        F.when(F.col("last_ltv") > 0, target * F.col("z.res.ltv") / F.col("last_ltv")).alias("required_ltv"),
+        *value_cols,
+        "predicted_arpu",
+        "predicted_ltv",
+        F.when(F.col("_last") > 0, target * F.col("predicted_ltv") / F.col("_last")).alias("required_ltv"),
     )
 
 
