@@ -190,7 +190,7 @@ def catch_up(
     schema: StructType | str,
     paths: DailyActiveStreamPaths,
     late_days: int = 7,
-    max_files_per_trigger: int = 128,
+    max_files_per_trigger: int = 256,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every file that has arrived, then return the daily table."""
