@@ -138,6 +138,21 @@ def country_ltv_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.project_ltv(curve, ["country_name"], ECPNU, NET_RATE)
 
 
+def install_month_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LTV projection per registration country and install month from raw events."""
+    by = ["country_name", "reg_month"]
+    curve = cohorts.cohort_curve(
+        load_table(spark, tables_dir, "event_log"),
+        load_table(spark, tables_dir, "user_reg"),
+        CURVE_AS_OF,
+        CURVE_MAX_DAY,
+        CURVE_FIRST_REG_DAY,
+        by=by,
+    )
+    curve = materialize(curve.select(*by, "num_day", "actual_rr", "actual_arpu"))
+    return ltv.project_ltv(curve, by, ECPNU, NET_RATE)
+
+
 def country_ltv_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milestone rows of the per-country LTV projection from raw events."""
     out = ltv.ltv_milestones(country_ltv_from_events(spark, tables_dir), ["country_name"])

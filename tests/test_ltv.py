@@ -176,3 +176,43 @@ def test_activity_fit_covers_every_country(spark, data_root):
     curve = model_jobs.activity_retention_curve(spark, f"{data_root}/sf0.01")
     assert len(fits) == curve.select("country_name").distinct().count()
     assert all(math.isfinite(r.b) for r in fits if r.fitted)
+
+
+def test_install_month_projection_matches_brute_force(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables = f"{data_root}/sf0.01"
+    out = model_jobs.install_month_ltv(spark, tables)
+    got = {}
+    for r in out.collect():
+        got.setdefault((r.country_name, r.reg_month), []).append(r.asDict())
+    from cohortlab.operators import cohorts
+
+    curve = cohorts.cohort_curve(
+        spark.read.parquet(f"{tables}/event_log.parquet"), spark.read.parquet(f"{tables}/user_reg.parquet"),
+        by=["country_name", "reg_month"],
+    )
+    rows = {}
+    for r in curve.collect():
+        rows.setdefault((r.country_name, r.reg_month), []).append(
+            {"num_day": r.num_day, "actual_rr": r.actual_rr, "actual_arpu": r.actual_arpu}
+        )
+    assert set(got) == set(rows)
+    for key, rs in rows.items():
+        exp = brute.project(rs)
+        g = sorted(got[key], key=brute._sort_key)
+        for x, y in zip(g, exp):
+            for col in ("predicted_rr", "predicted_arpu", "predicted_ltv", "required_ltv"):
+                if y[col] is None:
+                    assert x[col] is None
+                else:
+                    assert x[col] == pytest.approx(y[col], rel=1e-6, abs=1e-9), (key, col)
+    # Summed over install months, the country curves give the per-country curve.
+    by_country = model_jobs.cohort_curve(spark, tables).select("country_name", "num_day", "users", "active_users")
+    summed = curve.groupBy("country_name", "num_day").agg(F.sum("users").alias("users"), F.sum("active_users").alias("active_users"))
+    def key(r):
+        return tuple((v is None, "" if v is None else v) for v in r)
+
+    a = sorted((tuple(r) for r in by_country.collect()), key=key)
+    b = sorted((tuple(r) for r in summed.collect()), key=key)
+    assert a == b
