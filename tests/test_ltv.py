@@ -216,3 +216,20 @@ def test_install_month_projection_matches_brute_force(spark, data_root):
     a = sorted((tuple(r) for r in by_country.collect()), key=key)
     b = sorted((tuple(r) for r in summed.collect()), key=key)
     assert a == b
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_activity_fit_matches_brute_force(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    fits = {r.country_name: r for r in model_jobs.activity_retention_fit(spark, tables).collect()}
+    rows = {}
+    for r in model_jobs.activity_retention_curve(spark, tables).collect():
+        rows.setdefault(r.country_name, []).append(r)
+    assert set(fits) == set(rows)
+    for country, rs in rows.items():
+        pts = [(r.num_day - 1, r.actual_rr) for r in rs if r.num_day > 1]
+        a, b, ok = brute.fit_power(pts)
+        assert fits[country].fitted == ok, country
+        if ok:
+            assert fits[country].b == pytest.approx(b, rel=1e-6, abs=1e-9), country
+            assert fits[country].a == pytest.approx(a, rel=1e-6, abs=1e-9), country
