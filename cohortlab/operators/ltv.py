@@ -102,9 +102,14 @@ def project_ltv(
     ecpnu: float = 50.0,
     net_rate: float = 0.35,
     fit: DataFrame | None = None,
+    keep_row_order: bool = False,
 ) -> DataFrame:
     """Add ``predicted_rr, predicted_arpu, predicted_ltv, required_ltv`` to every curve row.
 
+    With ``keep_row_order`` the result also carries ``row_in_curve``, the
+    zero-based position of the row in its curve's order (it tells repeated
+    identical rows apart, e.g. for :func:`ltv_milestones`).
+
     ``curves`` are typed daily rows (``num_day`` int, ``actual_rr`` and
     ``actual_arpu`` doubles, unknown as NULL) keyed by ``by``. ``fit`` is the
     retention fit per curve; it is computed when not given.
@@ -152,6 +157,7 @@ def project_ltv(
         "predicted_arpu",
         "predicted_ltv",
         F.when(F.col("_last") > 0, target * F.col("predicted_ltv") / F.col("_last")).alias("required_ltv"),
+        *([F.col("_seq").alias("row_in_curve")] if keep_row_order else []),
     )
 
 
@@ -159,7 +165,8 @@ def ltv_milestones(projection: DataFrame, by: Sequence[str] = ("curve_id",), day
     """Per curve and milestone day, the projected row nearest to it.
 
     Nearest in either direction; ties go to the smaller ``num_day``, then to
-    the first row in curve order. One row may serve several milestones.
+    the first row in curve order (``row_in_curve`` when the projection carries
+    it). One row may serve several milestones.
     """
     by = list(by)
     value_cols = [c for c in ("num_day", "predicted_rr", "predicted_arpu", "predicted_ltv", "required_ltv") if c in projection.columns]
@@ -167,6 +174,7 @@ def ltv_milestones(projection: DataFrame, by: Sequence[str] = ("curve_id",), day
     order = F.struct(
         F.abs(F.col("num_day") - F.col("target_day")).alias("dist"),
         *_order_key(),
+        *([F.col("row_in_curve")] if "row_in_curve" in projection.columns else []),
     )
     best = targets.groupBy(*by, "target_day").agg(
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("m")

@@ -112,7 +112,8 @@ def project_ltv_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ltv_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milestone rows (days 1, 3, 7, 14, 30, 60, 90) of every curve's projection."""
-    return ltv.ltv_milestones(project_ltv(spark, tables_dir), ["curve_id"])
+    projection = ltv.project_ltv(clean_ltv_input(spark, tables_dir), ["curve_id"], ECPNU, NET_RATE, keep_row_order=True)
+    return ltv.ltv_milestones(projection, ["curve_id"])
 
 
 def ltv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,13 +123,16 @@ def ltv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     as CSV under the shared folder, and the written projection is returned.
     """
     curves = cleaning.clean_ltv_input(load_table(spark, tables_dir, "cohort_curves"), "zero")
-    projection = ltv.project_ltv(curves, ["curve_id"], REPORT_ECPNU, NET_RATE).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = ltv.project_ltv(curves, ["curve_id"], REPORT_ECPNU, NET_RATE, keep_row_order=True).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    projection = ordered.drop("row_in_curve")
     try:
         out_dir = new_output_dir(spark, "ltv_report")
         written = export_result(projection, out_dir, "ltv_report", ["csv"])
-        export_result(ltv.ltv_milestones(projection, ["curve_id"]), out_dir, "ltv_milestones", ["csv"])
+        export_result(ltv.ltv_milestones(ordered, ["curve_id"]), out_dir, "ltv_milestones", ["csv"])
     finally:
-        projection.unpersist()
+        ordered.unpersist()
     return read_csv_report(spark, written[0].path, schema=projection.schema)
 
 
@@ -155,7 +159,9 @@ def install_month_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_ltv_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milestone rows of the per-country LTV projection from raw events."""
-    out = ltv.ltv_milestones(country_ltv_from_events(spark, tables_dir), ["country_name"])
+    curve = materialize(cohort_curve(spark, tables_dir).select("country_name", "num_day", "actual_rr", "actual_arpu"))
+    projection = ltv.project_ltv(curve, ["country_name"], ECPNU, NET_RATE, keep_row_order=True)
+    out = ltv.ltv_milestones(projection, ["country_name"])
     return out.select("country_name", "target_day", "num_day", "predicted_rr", "predicted_ltv", "required_ltv")
 
 

@@ -233,3 +233,15 @@ def test_activity_fit_matches_brute_force(spark, data_root, which):
         if ok:
             assert fits[country].b == pytest.approx(b, rel=1e-6, abs=1e-9), country
             assert fits[country].a == pytest.approx(a, rel=1e-6, abs=1e-9), country
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_milestones_match_brute_force(spark, data_root, which):
+    curves = model_jobs.clean_ltv_input(spark, f"{data_root}/{which}")
+    got = {(r.curve_id, r.target_day): r for r in ltv.ltv_milestones(ltv.project_ltv(curves, keep_row_order=True)).collect()}
+    for cid, rows in _by_curve([r.asDict() for r in curves.collect()]).items():
+        for m in brute.milestones(brute.project(rows)):
+            g = got[(cid, m["target_day"])]
+            assert g.num_day == m["num_day"], (cid, m["target_day"])
+            assert g.predicted_ltv == pytest.approx(m["predicted_ltv"], rel=1e-6, abs=1e-9), (cid, m["target_day"])
+    assert len(got) == 7 * len({k[0] for k in got})
