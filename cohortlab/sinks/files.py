@@ -106,6 +106,7 @@ class ExportRecord:
     rows: int | None
     path: str | None
     error: str | None = None
+    columns: int | None = None
 
 
 def normalize_formats(formats: Sequence[str]) -> list[str]:
@@ -151,7 +152,7 @@ def export_result(
                     write_json(cached, path)
                 else:
                     write_csv(cached, path, sep=DELIMITED_FORMATS[fmt])
-                records.append(ExportRecord(fmt, "written", rows, path))
+                records.append(ExportRecord(fmt, "written", rows, path, columns=len(cached.columns)))
             except Exception as exc:  # every format is tried before failing
                 records.append(ExportRecord(fmt, "failed", None, path, str(exc)))
     finally:
@@ -166,8 +167,8 @@ def export_result(
 
 
 def export_report_frame(spark: SparkSession, records: Sequence[ExportRecord]) -> DataFrame:
-    """The export outcome as a small DataFrame: ``format, status, rows, path``."""
+    """The export outcome as a small DataFrame: ``format, status, rows, columns, path``."""
     return spark.createDataFrame(
-        [(r.format, r.status, r.rows, r.path) for r in records],
-        "format string, status string, rows bigint, path string",
+        [(r.format, r.status, r.rows, r.columns, r.path) for r in records],
+        "format string, status string, rows bigint, columns int, path string",
     )

@@ -56,6 +56,7 @@ def test_export_result_statuses(spark, tmp_path):
         ("csv", "written", 5), ("tsv", "written", 5), ("json", "written", 5), ("xlsx", "skipped", None), ("txt", "written", 5)
     ]
     assert recs[0].path.endswith("demo_20250101_000000.csv")
+    assert recs[0].columns == 1 and recs[3].columns is None
 
 
 def test_export_multi_and_query(spark, sf001):
