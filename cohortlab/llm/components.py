@@ -1,9 +1,8 @@
-"""Connected components of a graph given as links, and links within candidate buckets."""
+"""Connected components of a graph given as links, and groups of candidates."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,31 +43,38 @@ def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
 
 
-def with_company(members: DataFrame) -> DataFrame:
-    """(``bucket``, ``id``, ``first``): the distinct ``members`` of buckets that hold several ids, with the bucket's smallest id."""
-    sizes = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return members.join(sizes.where("first < last").drop("last"), "bucket").select("bucket", "id", "first").distinct()
+def candidate_groups(members: DataFrame) -> DataFrame:
+    """(``id``, ``component``) of ids that share a bucket, directly or over others.
+
+    ``members`` is (``bucket``, ``id``). Ids alone in all their buckets are left out.
+    """
+    first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").drop("b")
+    return connected_components(members.join(first, "bucket").select("a", F.col("id").alias("b")))
 
 
-def links_within(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links that connect all similar ids which share a bucket, without trying all pairs.
+def in_parts(rows: DataFrame, keys: list[str], part: int) -> DataFrame:
+    """Split groups so that a task sees about two parts of ``part`` rows, and every two rows of a group meet.
 
-    ``shared`` comes from ``with_company``; ``confirm`` takes pairs (``a``, ``b``)
-    with ``a < b`` and returns the similar ones. First every id is tried with
-    the smallest id of its buckets, which joins up most groups. What a bucket
-    still has outside the component of its smallest id is then tried with all
-    ids of the bucket in other components. Pairs within a component need no
-    trial, so no pair is missed.
+    Adds ``own`` (the row's part) and ``low`` and ``high``, to be grouped by
+    beside ``keys``: a row comes once for each part of its group. Two rows of
+    one part meet where ``low = high``, two of different parts where both differ.
     """
-    tried = materialize(shared.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    links = materialize(confirm(tried))
-    found = connected_components(links)
-
-    labelled = shared.join(found, "id", "left").select("bucket", "id", "first", F.coalesce("component", "id").alias("component"))
-    heads = labelled.where("id = first").select("bucket", F.col("component").alias("head")).distinct()
-    labelled = materialize(labelled.join(heads, "bucket").select("bucket", "id", "component", "head"))
-    outside = labelled.where("component != head")
-    others = labelled.select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    crossing = outside.join(others, "bucket").where("component != other_component")
-    pairs = crossing.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    return links.union(confirm(materialize(pairs.join(tried, ["a", "b"], "left_anti"))))
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > 2 * part)
+    sizes = sizes.select(*keys, F.ceil(F.col("count") / part).cast("int").alias("parts"))
+    rows = rows.join(sizes, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return rows.withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with")).drop("with", "parts")
+
+
+def smallest_linked(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``size - 1`` linked by pairs (``i``, ``j``), the smallest node each can reach."""
+    label = np.arange(size)
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, i, label[j])
+        np.minimum.at(lower, j, label[i])
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower

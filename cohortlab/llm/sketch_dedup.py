@@ -11,26 +11,31 @@ fall into bins without replacement.
 
 Documents with the same set are copies and stand behind the smallest id among
 them. Sketches are cut into bands; documents that agree in a band are
-candidates, confirmed on their full sets. 24 bands of 4 coordinates miss a
+candidates. Candidates are grouped, and in each group all full sets are
+compared in tasks of bounded size, without listing pairs. 24 bands of 4 coordinates miss a
 pair at similarity 0.8 about three times in a million.
 
 Null and blank texts have an empty set and are linked with nothing. Rows that
-repeat an id are one document each; where their texts differ, candidates are
-confirmed on the last of them in text order. A null id has no component.
+repeat an id with one text are copies. A null id has no component.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.components import connected_components, links_within, with_company
+from cohortlab.llm.components import candidate_groups, connected_components, in_parts, smallest_linked
 from cohortlab.llm.text import map_rows, mix, shingles, staged, word_hashes, words
 
 BANDS = 24
 BAND_SIZE = 4
+# Texts compared at a time, at most twice as many.
+PART = 1024
+# Elements in no more sets than this are counted pair by pair.
+FEW = 6
 
 
 def sketch(elements: np.ndarray, bins: int) -> np.ndarray:
@@ -71,24 +76,66 @@ def sketched(docs: DataFrame, width: int, *, key: str = "doc_id", text: str = "t
     return map_rows(rows, row, "id bigint, n_shingles bigint, content binary, bands array<bigint>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets share at least ``percent`` per cent of their union.
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements of every two sets.
 
-    ``texts`` is (``id``, ``text``) with one row per id.
+    Elements in few sets add up pair by pair; those in many sets form a 0/1
+    matrix whose product with itself counts them all at once.
     """
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-
-    def compare(seen: dict, a: int, b: int, text_a: str, text_b: str) -> tuple:
-        if a not in seen:
-            seen.clear()
-            seen[a] = shingles(word_hashes(words(text_a)), width)
-        one, other = seen[a], shingles(word_hashes(words(text_b)), width)
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return a, b, 100 * common >= percent * (len(one) + len(other) - common)
-
-    compared = map_rows(both.select("a", "b", "text_a", "text_b"), compare, "a bigint, b bigint, similar boolean", lambda: ({},))
-    return compared.where("similar").select("a", "b")
+    size = len(sets)
+    owner = np.repeat(np.arange(size), [len(s) for s in sets])
+    elements = np.concatenate(sets)
+    order = np.argsort(elements, kind="stable")
+    owner = owner[order]
+    starts = np.flatnonzero(np.r_[True, np.diff(elements[order]) != 0])
+    counts = np.diff(np.r_[starts, len(owner)])
+    common = np.zeros(size * size, np.float32)
+    for count in range(2, FEW + 1):
+        rows = owner[starts[counts == count][:, None] + np.arange(count)]
+        for one in range(count):
+            for other in range(one + 1, count):
+                np.add.at(common, rows[:, one] * size + rows[:, other], 1)
+    common = common.reshape(size, size)
+    often = np.flatnonzero(counts > FEW)
+    for start in range(0, len(often), 4096):
+        chosen = often[start : start + 4096]
+        present = np.zeros((size, len(chosen)), np.float32)
+        for column, element in enumerate(chosen):
+            present[owner[starts[element] : starts[element] + counts[element]], column] = 1
+        common += present @ present.T
+    return common
+
+
+def confirm(width: int, percent: int):
+    """Function for one group of texts: for each text that is similar to another, a link that keeps its component together."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        ids, side = np.asarray(group["id"]), np.asarray(group["own"])
+        sets = [shingles(word_hashes(words(text.as_py())), width) for text in group["text"]]
+        common, sizes = overlaps(sets), np.array([len(s) for s in sets])
+        i, j = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes - common), 1))
+        if group["low"][0] != group["high"][0]:
+            apart = side[i] != side[j]
+            i, j = i[apart], j[apart]
+        label = smallest_linked(len(ids), i, j)
+        linked = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.Table.from_arrays([pa.array(ids[label[linked]]), pa.array(ids[linked])], schema=schema)
+
+    return run
+
+
+def similar_components(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(``id``, ``component``) of texts whose sets share at least ``percent`` per cent of their union with another of their group.
+
+    ``groups`` is (``id``, ``component``), ``texts`` (``id``, ``text``). Each
+    text of a group is moved once, however many buckets it shares.
+    """
+    grouped = texts.join(groups.withColumnRenamed("component", "group"), "id")
+    dealt = in_parts(staged(grouped, "candidate_texts"), ["group"], PART)
+    links = dealt.groupBy("group", "low", "high").applyInArrow(confirm(width, percent), "a long, b long")
+    return connected_components(links)
 
 
 def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,11 +147,9 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, key:
     rows = staged(sketched(docs, width, key=key, text=text), "sketches")
     copies = rows.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("id"), F.max_by("bands", "id").alias("bands"))
     heads = staged(copies, "distinct_sets")
-    shared = staged(with_company(heads.select("id", F.explode("bands").alias("bucket"))), "shared_bands")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(shared.select("id").distinct(), "id", "left_semi")
-    texts = staged(texts.groupBy("id").agg(F.max("text").alias("text")), "candidate_texts")
-    links = links_within(shared, lambda pairs: similar_pairs(pairs, texts, width, percent))
-    found = connected_components(links)
+    groups = candidate_groups(heads.select("id", F.explode("bands").alias("bucket")))
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    found = similar_components(groups, texts, width, percent)
     classes = heads.join(found, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     labelled = rows.join(classes, "content", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

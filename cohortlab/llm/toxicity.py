@@ -24,12 +24,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.text import bounded_sample, map_rows, mix, shingles, word_hashes, words
@@ -261,3 +262,17 @@ def score(docs: DataFrame, model: ToxicityModel, *, key: str = "doc_id", text: s
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     return map_rows(rows, judge, f"key {kind}, score double, passages array<int>", lambda: ({},)).withColumnRenamed("key", key)
+
+
+def text_score(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
+    """Function of a text column to its score, for use in filters."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, float | None] = {}
+        for texts in parts:
+            found = (scan(text, shared.value, known) for text in texts)
+            yield pd.Series([probability(evidence(tokens, segments, shared.value)[0], shared.value) for tokens, segments, _ in found], dtype=float)
+
+    return scored

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.components import connected_components
+from cohortlab.llm.components import connected_components, in_parts, smallest_linked
 from cohortlab.llm.text import staged
 from cohortlab.llm.vectors import matrix, usable_vectors
 
@@ -84,15 +84,7 @@ def compare(threshold: float):
             seconds.append(j)
         i, j = np.concatenate(firsts), np.concatenate(seconds)
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        label = np.arange(len(ids))
-        while len(i):
-            lower = label.copy()
-            np.minimum.at(lower, i, label[j])
-            np.minimum.at(lower, j, label[i])
-            lower = lower[lower]
-            if (lower == label).all():
-                break
-            label = lower
+        label = smallest_linked(len(ids), i, j)
         linked = np.flatnonzero(links)
         return pa.Table.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]]), pa.array(links[linked].astype(np.int64))], schema=schema)
 
@@ -109,12 +101,7 @@ def near_duplicate_vectors(rows: DataFrame, *, threshold: float = 0.9, key: str
     heads = staged(vectors.groupBy("vector", "dims").agg(F.min("id").alias("id"), F.count("*").alias("n")), "distinct_vectors")
     planes, tables = table_sizes(heads.count(), threshold)
     dealt = signed(heads, planes, tables).select("*", F.posexplode("codes").alias("table", "code"))
-    sizes = signed(heads, planes, tables).select("dims", F.posexplode("codes").alias("table", "code")).groupBy("dims", "table", "code").count()
-    large = sizes.where(F.col("count") > 2 * PART).select("dims", "table", "code", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
-    dealt = dealt.join(large, ["dims", "table", "code"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with")).drop("with", "parts")
+    dealt = in_parts(dealt, ["dims", "table", "code"], PART)
     found = dealt.groupBy("dims", "table", "code", "low", "high").applyInArrow(compare(threshold), "id long, other long, links long")
     found = staged(found, "vector_links")
 
