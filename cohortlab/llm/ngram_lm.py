@@ -21,7 +21,7 @@ id are scored like others.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,9 @@ from cohortlab.llm.text import mix, pa_type, staged, word_hashes, words
 
 END = np.uint64(0x5851F42D4C957F2C)
 DISCOUNT = 0.6
-BITS_PER_ITEM = 12
-PROBES = 6
+# Bits of the filter for each bit that is set, so that about two in five are.
+ROOM = 2
+STRIDE = np.uint64(0xD6E8FEB86659FD93)
 REGION_ITEMS = 1 << 20
 SHARD_BYTES = 256 << 20
 # Words whose counts every task holds, at most; the counts of all others are joined.
@@ -118,7 +119,7 @@ def train(docs: DataFrame, *, text: str = "text") -> NgramModel:
     single = F.col("gram") % 2 == 0
     counts = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = staged(counts.where(single | (F.col("n") > 1)), "ngram_counts")
-    level = F.size(F.filter(F.array(*map(F.lit, LEVELS[:60].tolist())), lambda x: x <= F.col("n")))
+    level = 1 + 3 * F.log2("n")
     sums = counts.agg(
         F.sum(F.when(single, F.col("n"))).alias("tokens"), F.count_if(single).alias("vocabulary"),
         F.sum(F.when(~single, F.col("n") - DISCOUNT)).alias("kept"), F.sum(level).alias("items"),
@@ -140,7 +141,7 @@ def _fill(key: tuple, group: pa.Table) -> pa.Table:
     """One region of the filter: each gram at every level up to its own."""
     gram, n = np.asarray(group["gram"]).view(np.uint64), np.asarray(group["n"])
     level = np.searchsorted(LEVELS, n, side="right")
-    size = (int(level.sum()) * BITS_PER_ITEM + 63) // 64 * 64
+    size = ROOM * (_probes(1) * len(level) + _probes(2) * int((level - 1).sum())) // 64 * 64 + 64
     bits = np.zeros(size, bool)
     for step in range(1, int(level.max()) + 1):
         for place in _places(gram[level >= step], step, np.uint64(size)):
@@ -148,11 +149,20 @@ def _fill(key: tuple, group: pa.Table) -> pa.Table:
     return pa.table({"region": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
-def _places(gram: np.ndarray, step: int, size) -> Iterator[np.ndarray]:
+def _probes(step: int) -> int:
+    """Probes at a level: a false hit matters most where it makes up an n-gram."""
+    return 6 if step == 1 else 3
+
+
+def _hashed(gram: np.ndarray, step: int) -> np.ndarray:
+    return mix(gram + np.uint64(step * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
+
+
+def _places(gram: np.ndarray, step: int, size: np.uint64) -> Iterator[np.ndarray]:
     """Bits of each gram at a level, one probe after another."""
-    hashed = mix(gram + np.uint64(step * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-    stride = mix(hashed) | np.uint64(1)
-    for _ in range(PROBES):
+    hashed = _hashed(gram, step)
+    stride = hashed * STRIDE | np.uint64(1)
+    for _ in range(_probes(step)):
         yield ((hashed >> np.uint64(32)) * size) >> np.uint64(32)
         hashed = hashed + stride
 
@@ -168,23 +178,24 @@ class Shard:
         self.size[regions] = 8 * lengths
         self.bits = np.frombuffer(b"".join(bits), np.uint8)
 
-    def look_up(self, gram: np.ndarray, level: np.ndarray) -> None:
-        """Raise ``level`` of each distinct gram that this shard holds to its level in the filter."""
+    def look_up(self, gram: np.ndarray) -> np.ndarray:
+        """Level of each gram in the filter; 0 for those that it, or this shard of it, does not hold."""
+        level = np.zeros(len(gram), np.uint8)
         region = gram.view(np.int64) % len(self.start)
         active = np.flatnonzero(self.start[region] >= 0)
-        start, size = self.start[region], self.size[region]
+        gram, start, size = gram[active], self.start[region[active]], self.size[region[active]]
         step = 0
         while len(active):
             step += 1
-            there = np.arange(len(active))
-            hashed = mix(gram[active] + np.uint64(step * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-            stride = mix(hashed) | np.uint64(1)
-            for _ in range(PROBES):
-                place = start[active[there]] + (((hashed[there] >> np.uint64(32)) * size[active[there]]) >> np.uint64(32)).astype(np.int64)
-                there = there[(self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
-                hashed += stride
-            active = active[there]
+            there, hashed, begin, length = np.arange(len(active)), _hashed(gram, step), start, size
+            stride = hashed * STRIDE | np.uint64(1)
+            for _ in range(_probes(step)):
+                place = begin + (((hashed >> np.uint64(32)) * length) >> np.uint64(32)).astype(np.int64)
+                hit = (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                there, hashed, begin, length, stride = there[hit], (hashed + stride)[hit], begin[hit], length[hit], stride[hit]
+            active, gram, start, size = active[there], gram[there], start[there], size[there]
             level[active] = step
+        return level
 
 
 def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -235,13 +246,28 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return gram[order], np.asarray(table["n"])[order]
 
 
+def _by_value(x: np.ndarray, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``function`` of ``x``, called with its distinct values."""
+    order = np.argsort(x)
+    new = np.r_[True, np.diff(x[order]) != 0]
+    out = function(x[order][new])
+    result = np.empty(len(x), out.dtype)
+    result[order] = out[np.cumsum(new) - 1]
+    return result
+
+
+def _count_of(tokens: np.ndarray, names: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Count of each distinct token among the frequent ones, 0 for others."""
+    if not len(names):
+        return np.zeros(len(tokens), np.int64)
+    place = np.minimum(np.searchsorted(names, tokens), len(names) - 1)
+    return np.where(names[place] == tokens, n[place], 0)
+
+
 def _levels_of(rows: list[tuple], shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, sizes of the texts, and the levels of all tokens (first row) and pairs (second row)."""
     tokens, pairs, sizes = grams([r[-1] for r in rows])
-    distinct, place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-    level = np.zeros(len(distinct), np.uint8)
-    shard.look_up(distinct, level)
-    found = level[place].reshape(2, -1)
+    found = np.stack([_by_value(tokens, shard.look_up), _by_value(pairs, shard.look_up)])
     if rows[0][1] is not None:
         earlier = [np.frombuffer(r[1], np.uint8).reshape(2, -1) for r in rows]
         found = np.maximum(found, np.concatenate(earlier, axis=1))
@@ -279,9 +305,9 @@ def _scored(shard, shared, keys: pa.DataType):
             chance = np.where(before > 0, np.maximum(pair - DISCOUNT, 0) / np.maximum(before, 1) + backoff * alone, alone)
             score = np.bincount(owner, np.log10(np.minimum(chance, 1.0)), len(rows))
 
-            place = np.minimum(np.searchsorted(names, tokens), max(len(names) - 1, 0))
-            known = names[place] == tokens if len(names) else np.zeros(len(tokens), bool)
-            base = np.bincount(owner[known], np.log10((n[place[known]] + 0.5) / below), len(rows))
+            count = _by_value(tokens, lambda x: _count_of(x, names, n))
+            known = count > 0
+            base = np.bincount(owner[known], np.log10((count[known] + 0.5) / below), len(rows))
             rest = tokens[~known]
             bounds = np.r_[0, np.cumsum(np.bincount(owner[~known], minlength=len(rows)))]
             rare = [np.unique(rest[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
