@@ -4,8 +4,8 @@ Lines are paragraphs; a longer one is cut after word pairs chosen by their
 hash, about every 16 words. The cuts follow the words alone, so a passage is
 cut alike wherever it stands, also in the middle of other text. Paragraphs of
 five words or more are sketched by the smallest hashes of their word runs;
-paragraphs that agree in one of four bands are candidates. Bands of two hashes
-find 98 % of the pairs at similarity 0.8, and every exact copy. Candidates are
+paragraphs that agree in one of two bands are candidates. Bands of one hash
+find 96 % of the pairs at similarity 0.8, and every exact copy. Candidates are
 confirmed on their full sets and grouped into components.
 
 The first document of a component (by id) keeps its text. In any other, the
@@ -21,24 +21,23 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import candidate_groups
-from cohortlab.llm.sketch_dedup import band_hashes, similar_components
+from cohortlab.llm.sketch_dedup import similar_components
 from cohortlab.llm.text import map_rows, mix, shingles, staged, word_hashes, words
 
 WIDTH = 5
 PERCENT = 80
-BANDS = 4
-BAND_SIZE = 2
+BANDS = 2
 CUT_EVERY = 16
 # Words on either side of a paragraph by which a match can be extended.
-CONTEXT = 48
+CONTEXT = 40
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_SEEDS = np.arange(1, BANDS * BAND_SIZE + 1, dtype=np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93)
+# Odd factors, each of which puts the word runs in another order.
+_SEEDS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -61,52 +60,48 @@ def banded(text: str | None) -> tuple[list[int], list[int]]:
         return [], []
     runs = hashes[: len(hashes) - WIDTH + 1].copy()
     for k in range(1, WIDTH):
-        runs = mix(runs) + hashes[k : len(hashes) - WIDTH + 1 + k]
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[k : len(hashes) - WIDTH + 1 + k]
+    runs = mix(runs)
     # Runs that reach into the next paragraph are left out by ending each slice early.
     edges = np.stack([bounds[numbers], bounds[numbers + 1] - WIDTH + 1], axis=1).ravel()
-    padded = np.concatenate([mix(runs + _SEEDS), np.full((len(_SEEDS), 1), np.iinfo(np.uint64).max)], axis=1)
-    smallest = np.minimum.reduceat(padded, edges, axis=1)[:, ::2]
-    return numbers.tolist(), [band for column in smallest.T for band in band_hashes(column, BAND_SIZE)]
-
-
-def paragraph_id(doc: int, number: int) -> int:
-    return xxhash.xxh3_64_intdigest(b"%d:%d" % (doc, number)) - (1 << 63)
+    bands = []
+    for seed in _SEEDS:
+        order = np.r_[runs * seed, np.uint64(0)]
+        bands.append(mix(np.minimum.reduceat(order, edges)[::2] + seed))
+    return numbers.tolist(), np.stack(bands, axis=1).ravel().view(np.int64).tolist()
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """Paragraphs that share a band with another one, with their text and its surroundings."""
-
-    def row(doc: int, text: str | None) -> tuple:
-        numbers, bands = banded(text)
-        return doc, numbers, [paragraph_id(doc, n) for n in numbers], bands
-
-    bands = staged(map_rows(docs, row, "doc bigint, numbers array<int>, ids array<bigint>, bands array<bigint>"), "paragraph_bands")
-    each = bands.select("ids", F.posexplode("bands").alias("place", "bucket"))
-    groups = candidate_groups(each.select("bucket", F.element_at("ids", F.floor(F.col("place") / BANDS).cast("int") + 1).alias("id")))
-    named = bands.select("doc", F.explode(F.arrays_zip("numbers", "ids")).alias("p")).select("doc", F.col("p.numbers").alias("number"), F.col("p.ids").alias("id"))
-    chosen = named.join(groups, "id").groupBy("doc").agg(F.collect_list("number").alias("numbers"), F.collect_list("component").alias("groups"))
-
-    def cut(doc: int, text: str, numbers: list[int], groups: list[int]) -> tuple:
-        _, bounds = paragraphs(text)
-        spans = [m.span() for m in _WORD.finditer(text)]
+    """Paragraphs that share a band with another one, with their text and the words around them."""
+    bands = staged(map_rows(docs, lambda doc, text: (doc, *banded(text)), "doc bigint, numbers array<int>, bands array<bigint>"), "paragraph_bands")
+    each = bands.select("doc", F.posexplode("bands").alias("place", "bucket"), "numbers")
+    number = F.element_at("numbers", F.floor(F.col("place") / BANDS).cast("int") + 1)
+    groups = candidate_groups(each.select("bucket", F.xxhash64("doc", number).alias("id")))
+    named = bands.select("doc", F.explode("numbers").alias("number")).withColumn("id", F.xxhash64("doc", "number"))
+    chosen = named.join(groups, "id").groupBy("doc").agg(F.collect_list(F.struct("number", "id", "component")).alias("p"))
+
+    def cut(doc: int, text: str, numbers: list[int], ids: list[int], groups: list[int]) -> tuple:
+        hashes, bounds = paragraphs(text)
+        tokens, marks = words(text), hashes.astype("<u2")
         first = [int(bounds[n]) for n in numbers]
         last = [int(bounds[n + 1]) for n in numbers]
-        piece = lambda a, b: text[spans[a][0] : spans[b - 1][1]] if b > a else ""
         return (
-            doc, [paragraph_id(doc, n) for n in numbers], groups, first, last, [piece(a, b) for a, b in zip(first, last, strict=True)],
-            [piece(max(0, a - CONTEXT), a) for a in first], [piece(b, min(len(spans), b + CONTEXT)) for b in last],
+            doc, ids, groups, first, last, [b" ".join(tokens[a:b]).decode() for a, b in zip(first, last, strict=True)],
+            [marks[max(0, a - CONTEXT) : a][::-1].tobytes() for a in first], [marks[b : b + CONTEXT].tobytes() for b in last],
         )
 
-    kinds = "doc bigint, id array<bigint>, group array<bigint>, first array<int>, last array<int>, text array<string>, before array<string>, after array<string>"
-    texts = map_rows(docs.join(chosen, "doc").select("doc", "text", "numbers", "groups"), cut, kinds)
+    kinds = "doc bigint, id array<bigint>, group array<bigint>, first array<int>, last array<int>, text array<string>, before array<binary>, after array<binary>"
+    texts = map_rows(docs.join(chosen, "doc").select("doc", "text", "p.number", "p.id", "p.component"), cut, kinds)
     columns = ["id", "group", "first", "last", "text", "before", "after"]
     cuts = texts.select("doc", F.explode(F.arrays_zip(*columns)).alias("p")).select("doc", *[F.col(f"p.{c}").alias(c) for c in columns])
     return staged(cuts.withColumn("content", F.xxhash64("text")), "paragraphs")
 
 
-def agreeing(one: list[bytes], other: list[bytes]) -> int:
-    """How many words agree from the start on."""
-    return next((k for k, (a, b) in enumerate(zip(one, other, strict=False)) if a != b), min(len(one), len(other)))
+def agreeing(one: bytes, other: bytes) -> int:
+    """How many words agree from the start on, given by 16 bits of their hashes each."""
+    length = min(len(one), len(other)) // 2
+    differ = np.flatnonzero(np.frombuffer(one, "<u2", length) != np.frombuffer(other, "<u2", length))
+    return int(differ[0]) if len(differ) else length
 
 
 def repeated_passages(docs: DataFrame, *, least: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,17 +120,17 @@ def repeated_passages(docs: DataFrame, *, least: int = 50, key: str = "doc_id",
     compared = heads.join(several, "group")
     found = similar_components(compared.select("id", F.col("group").alias("component")), compared.select("id", "text"), WIDTH, PERCENT)
     classes = heads.join(found, "id", "left").select("group", "content", F.coalesce("component", "id").alias("component"))
-    pieces = pieces.join(classes, ["group", "content"]).drop("text", "content", "group", "id")
-
-    order = F.struct("doc", "first")
-    origin = pieces.groupBy("component").agg(F.min_by(F.struct("doc", "before", "after"), order).alias("origin"))
-    later = pieces.join(origin, "component").where("doc > origin.doc")
-    later = later.select("doc", "first", "last", "before", "after", F.col("origin.doc").alias("source"), F.col("origin.before").alias("b"), F.col("origin.after").alias("a"))
+    around = pieces.select("id", "before", "after")
+    slim = pieces.select("id", "doc", "first", "last", "group", "content").join(classes, ["group", "content"]).drop("group", "content")
+    origin = slim.groupBy("component").agg(F.min(F.struct("doc", "first", "id")).alias("origin"))
+    later = slim.join(origin, "component").where("doc > origin.doc").select("id", "doc", "first", "last", F.col("origin.doc").alias("source"), F.col("origin.id").alias("from"))
+    later = staged(later, "repeated_paragraphs")
+    both = later.join(around, "id").join(around.select(F.col("id").alias("from"), F.col("before").alias("b"), F.col("after").alias("a")), "from")
 
-    def extend(doc: int, first: int, last: int, before: str, after: str, source: int, b: str, a: str) -> tuple:
-        return doc, source, first - agreeing(words(before)[::-1], words(b)[::-1]), last + agreeing(words(after), words(a))
+    def extend(doc: int, first: int, last: int, source: int, before: bytes, after: bytes, b: bytes, a: bytes) -> tuple:
+        return doc, source, first - agreeing(before, b), last + agreeing(after, a)
 
-    matches = map_rows(later, extend, "doc bigint, source bigint, first int, last int")
+    matches = map_rows(both.select("doc", "first", "last", "source", "before", "after", "b", "a"), extend, "doc bigint, source bigint, first int, last int")
     by_doc = matches.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "last", "source"))).alias("m"))
 
     def join(doc: int, firsts: list[int], lasts: list[int], sources: list[int]) -> tuple:
