@@ -68,7 +68,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     the table instead of computing it again.
     """
     path = new_output_dir(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -43,8 +43,8 @@ STEMS = range(4, 9)
 LEAST = 5
 # How many tokens may pass as toxic by chance.
 FALSE_TOKENS = 0.05
-# Weight of the Dirichlet prior, in tokens.
-PRIOR = 10_000.0
+# Weight of the Dirichlet prior, as a share of all tokens.
+PRIOR = 0.002
 
 
 @dataclass
@@ -152,8 +152,8 @@ def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", toxic
         n0 = clean_counts.get(name, 0)
         # How unlikely these counts are if the token were as frequent in clean texts.
         surprise = n1 * math.log(n1 / ((n0 + n1) * share)) + (n0 * math.log(n0 / ((n0 + n1) * (1 - share))) if n0 else 0)
-        prior = PRIOR * (n0 + n1) / total
-        odds = math.log((n1 + prior) / (size[1] + PRIOR - n1 - prior)) - math.log((n0 + prior) / (size[0] + PRIOR - n0 - prior))
+        prior = PRIOR * (n0 + n1)
+        odds = math.log((n1 + prior) / (size[1] + PRIOR * total - n1 - prior)) - math.log((n0 + prior) / (size[0] + PRIOR * total - n0 - prior))
         if odds > 1 and surprise > chance:
             weighed.append((surprise, odds, n1, n0, name))
     chosen = sorted(weighed, reverse=True)[:lexicon]
