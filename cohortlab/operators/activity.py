@@ -27,6 +27,9 @@ from cohortlab.operators.events import earliest_registration
 # The is_water value of real players ("not water").
 REAL_PLAYER = "不是水"
 
+# Registers of the distinct-count sketches, as a power of two.
+SKETCH_BITS = 14
+
 
 def real_players(daily: DataFrame, flag: str = REAL_PLAYER) -> DataFrame:
     """Rows of real players: ``is_water`` exactly ``flag``."""
@@ -135,15 +138,15 @@ def mau_crosscheck(daily: DataFrame, start_day: int, app_id: int) -> DataFrame:
     ).orderBy("month")
 
 
-def approx_monthly_active_users(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_users(daily: DataFrame) -> DataFrame:
     """HyperLogLog estimate of distinct real players per app and month.
 
-    With ``rsd=0.01`` the sketch has 2^14 registers; estimates stay well
+    The sketch has 2^14 registers and counts small groups exactly; estimates stay well
     within 5% of the exact count, repeated rows never raise them, and groups
     without players give 0. Memory per group is fixed, whatever the data size.
     """
     return real_players(daily).groupBy("app_id", month_text("day").alias("month")).agg(
-        F.approx_count_distinct("lcm_id", rsd).cast("double").alias("mau_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("lcm_id", SKETCH_BITS)).cast("double").alias("mau_estimate")
     )
 
 
@@ -171,12 +174,12 @@ def active_users_by_country(
     return out.orderBy(F.col("month"), F.col("active_users").desc())
 
 
-def approx_active_users_by_country(activity: DataFrame, registrations: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_users_by_country(activity: DataFrame, registrations: DataFrame) -> DataFrame:
     """HyperLogLog estimate of distinct active players per month and country, whole table."""
-    acts = _player_months(activity)
+    acts = activity.select("lcm_id", month_text("day").alias("month"))
     joined = acts.join(_registration_countries(registrations), "lcm_id", "left")
     return joined.groupBy("month", "country_name").agg(
-        F.approx_count_distinct("lcm_id", rsd).cast("double").alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("lcm_id", SKETCH_BITS)).cast("double").alias("users_estimate")
     )
 
 

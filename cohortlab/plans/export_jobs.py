@@ -23,33 +23,37 @@ from cohortlab.sinks.files import (
     write_json,
 )
 from cohortlab.sources import envelopes as env
-from cohortlab.sources.sql import TaskSqlError, resolve_task_sql, run_query, run_script
+from cohortlab.sources.sql import resolve_task_sql, run_query, run_script
 from cohortlab.sources.tables import WAREHOUSE_TABLES, load_table, register_tables
 
 # Monthly composition of the main app as a report task writes it.
 COMPOSITION_SQL = """
-WITH p AS (
-  SELECT substring(CAST(day AS STRING), 1, 6) AS month, lcm_id,
-         MIN(CASE WHEN user_type = 'nuu' THEN 1 WHEN user_type = 'ruu' THEN 2
-                  WHEN user_type = 'ouu' THEN 3 ELSE 4 END) AS s
-  FROM daily_user_info
-  WHERE day >= 20250301 AND app_id = 71002001 AND is_water = '不是水'
-  GROUP BY 1, 2)
 SELECT month,
-       count_if(lcm_id IS NOT NULL AND s = 1) AS nuu,
-       count_if(lcm_id IS NOT NULL AND s = 2) AS ruu,
-       count_if(lcm_id IS NOT NULL AND s = 3) AS ouu,
+       count_if(is_new) AS nuu,
+       count_if(is_back AND NOT is_new) AS ruu,
+       count_if(is_old AND NOT is_back AND NOT is_new) AS ouu,
        count(lcm_id) AS mau
-FROM p GROUP BY month ORDER BY month
+FROM (SELECT left(CAST(day AS STRING), 6) AS month, lcm_id,
+             lcm_id IS NOT NULL AND bool_or(user_type <=> 'nuu') AS is_new,
+             lcm_id IS NOT NULL AND bool_or(user_type <=> 'ruu') AS is_back,
+             lcm_id IS NOT NULL AND bool_or(user_type <=> 'ouu') AS is_old
+      FROM daily_user_info
+      WHERE app_id = 71002001 AND is_water = '不是水' AND day >= 20250301
+      GROUP BY ALL) AS player_months
+GROUP BY month
+ORDER BY month
 """
 
 # Monthly distinct active players per registration country between two days.
+# Players are reduced to one row a month before countries are looked up.
 COUNTRY_ACTIVITY_SQL = """
-SELECT substring(CAST(a.day AS STRING), 1, 6) AS month, r.country_name,
-       COUNT(DISTINCT a.lcm_id) AS dau
-FROM user_active a LEFT JOIN user_reg r ON a.lcm_id = r.lcm_id
-WHERE a.day BETWEEN :start AND :end
-GROUP BY 1, 2
+WITH player_months AS (
+  SELECT DISTINCT left(CAST(day AS STRING), 6) AS month, lcm_id
+  FROM user_active WHERE day >= :start AND day <= :end),
+countries AS (SELECT DISTINCT lcm_id, country_name FROM user_reg)
+SELECT month, country_name, count(DISTINCT lcm_id) AS dau
+FROM player_months LEFT JOIN countries USING (lcm_id)
+GROUP BY ALL
 """
 
 # New real players per app and first month, as a three-statement script.
@@ -153,14 +157,15 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
     for task in sorted(tasks, key=lambda t: (t["name"], t["sql"] or "", t["file"] or "")):
         formats = normalize_formats(task["formats"] or [])
         try:
-            sql = resolve_task_sql(task["sql"], task["file"], sql_dir)
-            result = run_query(spark, sql)
-            records = export_result(result, out_dir, task["name"], formats, raise_on_failure=False)
-        except (TaskSqlError, Exception) as exc:  # one failing task must not stop the rest
-            rows += [(task["name"], f, TASK_STATUS_FAILED, None, str(exc)[:500]) for f in formats]
+            result = run_query(spark, resolve_task_sql(task["sql"], task["file"], sql_dir)).persist()
+            try:
+                n_rows = result.count() if formats else 0
+                records = export_result(result, out_dir, task["name"], formats, raise_on_failure=False)
+            finally:
+                result.unpersist()
+        except Exception as exc:  # one failing task must not stop the rest
+            rows += [(task["name"], f, TASK_STATUS_FAILED, None, str(exc)) for f in formats]
             continue
-        counted = [r.rows for r in records if r.rows is not None]
-        n_rows = counted[0] if counted else (result.count() if records else None)
         for r in records:
             status = {"written": TASK_STATUS_WRITTEN, "skipped": TASK_STATUS_UNSUPPORTED}.get(r.status, TASK_STATUS_FAILED)
             rows.append((task["name"], r.format, status, n_rows if status != TASK_STATUS_FAILED else None, r.error))
@@ -171,6 +176,7 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
             seen.add((row[0], row[1]))
             unique.append(row)
     report = spark.createDataFrame(unique, "name string, format string, status string, rows bigint, error string")
+    report.write.json(f"{out_dir}/task_report")
     return report.select("name", "format", "status", "rows")
 
 

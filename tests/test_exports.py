@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cohortlab.functions.csvtext import csv_line
 from cohortlab.functions.numbers import half_up_percent
 from cohortlab.plans import activity_reports, export_jobs
 from cohortlab.sinks.files import export_result, read_csv_report, read_json_report, write_csv, write_json
+from cohortlab.sources.tables import WAREHOUSE_TABLES
 from compare import assert_same_rows, spark_rows
 
 
@@ -102,6 +105,19 @@ def test_run_fetch_tasks(spark, data_root, which):
     assert out[("mau_main_app", "csv")][1] == activity_reports.monthly_active_users(spark, tables).count()
 
 
+def test_a_task_that_fails_while_running_stops_no_other(spark):
+    tables = tempfile.mkdtemp(prefix="run-")
+    tasks = [("bad", "SELECT raise_error('made up') AS x", ["csv", "xlsx"]), ("good", "SELECT 1 AS x", ["csv"])]
+    rows = [(name, "e", None, sql, None, formats, None, False) for name, sql, formats in tasks]
+    schema = "name string, engine string, region string, sql string, file string, formats array<string>, mailto string, paused boolean"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tables}/fetch_tasks.parquet")
+    for name in WAREHOUSE_TABLES:
+        if name != "fetch_tasks":
+            spark.range(1).write.parquet(f"{tables}/{name}.parquet")
+    got = sorted(tuple(r) for r in export_jobs.run_fetch_tasks(spark, tables).collect())
+    assert got == [("bad", "csv", "failed", None), ("bad", "xlsx", "failed", None), ("good", "csv", "written", 1)]
+
+
 def test_envelope_report_export(spark, sf001):
     chosen = export_jobs.envelope_report_export(spark, sf001).collect()
     assert chosen and all(r.rows > 0 and r.header_columns > 0 for r in chosen)
@@ -127,9 +143,13 @@ def test_approximate_counts_within_bound(spark, data_root, which):
     assert set(approx) == set(exact)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n, k
-    by_country = activity_reports.approx_active_users_by_country(spark, tables)
-    exact_c = activity_reports.active_users_by_country(spark, tables.replace("x", "x"))
-    assert by_country.count() >= exact_c.count()
+    estimates = {(r.month, r.country_name): r.users_estimate for r in activity_reports.approx_active_users_by_country(spark, tables).collect()}
+    activity = spark.read.parquet(f"{tables}/user_active.parquet")
+    registered = spark.read.parquet(f"{tables}/user_reg.parquet").select("lcm_id", "country_name")
+    joined = activity.withColumn("month", F.substring(F.col("day").cast("string"), 1, 6)).join(registered, "lcm_id", "left")
+    counts = joined.groupBy("month", "country_name").agg(F.count_distinct("lcm_id").alias("n")).collect()
+    assert set(estimates) == {(r.month, r.country_name) for r in counts}
+    assert all(abs(estimates[(r.month, r.country_name)] - r.n) <= 0.05 * r.n for r in counts)
 
 
 def test_double_quoted_identifiers(spark, sf001):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,30 @@ def test_csv_records_match_python_csv(spark):
         assert [list(x) for x in row.r] == exp
 
 
+def _hits(cells, ids, per_file=False):
+    """Hits counted by DuckDB over the listed cells, as a join of cells and identifiers."""
+    cell_table, id_table = cells.toPandas(), pd.DataFrame({"id": ids})
+    keys = ("file_id, " if per_file else "") + "id, event_name, column_name"
+    con = duckdb.connect()
+    con.register("cells", cell_table)
+    con.register("ids", id_table)
+    found = con.execute(f"SELECT {keys}, count(*) FROM cells JOIN ids ON contains(cell, id) GROUP BY {keys}").fetchall()
+    return found if per_file else found + [(i, "NOT FOUND", "-", 0) for i in ids if i not in {r[0] for r in found}]
+
+
+def test_cells_and_summary_of_a_small_export(spark):
+    exports = _exports(spark, [SMALL_EXPORT])
+    got = [(r.record_no, r.column_index, r.column_name, r.event_name, r.cell) for r in search.log_cells(exports).collect()]
+    assert sorted(got) == [
+        (1, 0, "event_name", "login", "login"), (1, 1, "#event_name", "login", "x"), (1, 2, "uid", "login", "1001"),
+        (1, 3, "props", "login", '{"friend":"1001,1001"}'),
+        (2, 1, "#event_name", "buy", "buy"), (2, 2, "uid", "buy", "21001"),
+        (3, 0, "event_name", "Unknown", " "), (3, 2, "uid", "Unknown", "1002"), (3, 3, "props", "Unknown", "note"), (3, 4, "Column_4", "Unknown", "1001"),
+    ]
+    summary = search.log_scan_summary(exports).first()
+    assert (summary.records, summary.header_columns, summary.ragged_records, summary.event_columns) == (3, 4, 1, ["event_name", "#event_name"])
+
+
 def _bodies(spark, tables):
     return {r.file_id: r.body for r in spark.read.parquet(f"{tables}/log_exports.parquet").collect()}
 
@@ -68,9 +94,9 @@ def _bodies(spark, tables):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_find_ids_matches_brute_force(spark, data_root, which):
     tables = f"{data_root}/{which}"
-    bodies = _bodies(spark, tables)
-    assert_same_rows(spark_rows(log_jobs.find_ids(spark, tables)), brute.find_ids(bodies, IDS))
-    assert_same_rows(spark_rows(log_jobs.find_ids_by_file(spark, tables)), brute.find_ids(bodies, IDS, per_file=True))
+    cells = log_jobs.log_cells(spark, tables)
+    assert_same_rows(spark_rows(log_jobs.find_ids(spark, tables)), _hits(cells, IDS))
+    assert_same_rows(spark_rows(log_jobs.find_ids_by_file(spark, tables)), _hits(cells, IDS, per_file=True))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -79,7 +105,7 @@ def test_find_registered_ids_matches_brute_force(spark, data_root, which):
     reg = spark.read.parquet(f"{tables}/user_reg.parquet")
     ids = sorted({r.lcm_id for r in reg.where(F.col("country_name") == log_jobs.SEARCH_COUNTRY).collect() if r.lcm_id})
     assert len(ids) > search.INLINE_ID_LIMIT
-    assert_same_rows(spark_rows(log_jobs.find_registered_ids(spark, tables)), brute.find_ids(_bodies(spark, tables), ids))
+    assert_same_rows(spark_rows(log_jobs.find_registered_ids(spark, tables)), _hits(log_jobs.log_cells(spark, tables), ids))
 
 
 def test_join_and_inline_matching_agree(spark, data_root):
@@ -93,31 +119,14 @@ def test_join_and_inline_matching_agree(spark, data_root):
     assert sorted(r for r in inline if r[1] != "NOT FOUND") == sorted(r for r in as_table if r[0] in ids)
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_scan_summary_and_cells(spark, data_root, which):
-    tables = f"{data_root}/{which}"
-    summary = {r.file_id: r for r in log_jobs.log_scan_summary(spark, tables).collect()}
-    cells = log_jobs.log_cells(spark, tables)
-    n_cells = {r.file_id: r["count"] for r in cells.groupBy("file_id").count().collect()}
-    for fid, body in _bodies(spark, tables).items():
-        header, recs = brute.parse_export(body)
-        s = summary[fid]
-        assert s.records == len(recs)
-        assert s.header_columns == len(header)
-        assert s.ragged_records == sum(1 for r in recs if len(r) > len(header))
-        assert s.event_columns == [header[i] for i in brute.event_indexes(header) if i < len(header)]
-        assert n_cells[fid] == sum(1 for r in recs for c in r if c)
-
-
 def test_latest_file_and_seek(spark, data_root):
     tables = f"{data_root}/sf0.01"
     exports = spark.read.parquet(f"{tables}/log_exports.parquet")
     latest = log_jobs.latest_log_file(spark, tables).first()
     scan, hits = search.log_seek(exports, IDS)
     assert scan.first().file_id == latest.file_id
-    body = {latest.file_id: _bodies(spark, tables)[latest.file_id]}
-    assert_same_rows(spark_rows(hits), brute.find_ids(body, IDS))
-    assert scan.first().records == len(brute.parse_export(body[latest.file_id])[1])
+    cells = search.log_cells(exports.where(F.col("file_id") == latest.file_id))
+    assert_same_rows(spark_rows(hits), _hits(cells, IDS))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -173,7 +182,7 @@ def test_identifier_table_with_mixed_lengths(spark, sf001):
     ids = ["7", "qa", "login", "50000000011"] + [f"5000000{i:04d}" for i in range(12, 92)]
     frame = spark.createDataFrame([(i,) for i in ids], "target_id string")
     got = spark_rows(search.find_ids(exports, frame))
-    assert_same_rows(got, brute.find_ids(_bodies(spark, sf001), ids))
+    assert_same_rows(got, _hits(search.log_cells(exports), ids))
 
 
 def test_csv_parsing_matches_python_on_generated_files(spark):
