@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import byte_bpe, paragraph_dedup, sketch_dedup, source_mix, toxicity
 from cohortlab.llm.jobs import labelled_documents
-from cohortlab.llm.text import staged
+from cohortlab.llm.text import staged, values
 from cohortlab.sources.tables import load_table
 
 
@@ -38,10 +38,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
     found = paragraph_dedup.repeated_passages(docs, least=50)
     found = staged(found, "repeated_passages").select(F.col("doc_id").alias("__key"), "starts", "ends")
 
-    @F.pandas_udf("string")
-    def cut(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def cut(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in parts:
-            yield pd.Series([paragraph_dedup.without_passages(*row) for row in zip(*columns, strict=True)], dtype=object)
+            yield pa.array((paragraph_dedup.without_passages(*row) for row in zip(*map(values, columns), strict=True)), pa.string())
 
     joined = docs.join(found, docs["doc_id"] == F.col("__key"), "left")
     columns = [docs[c] for c in docs.columns]

@@ -28,12 +28,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.text import bounded_sample, map_rows, mix, shingles, word_hashes, words
+from cohortlab.llm.text import bounded_sample, map_rows, mix, shingles, values, word_hashes, words
 from cohortlab.session import materialize
 
 _TOKEN = re.compile(r"[^\W\d_]+")
@@ -268,11 +267,11 @@ def text_score(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Col
     """Function of a text column to its score, for use in filters."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scored(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, float | None] = {}
         for texts in parts:
-            found = (scan(text, shared.value, known) for text in texts)
-            yield pd.Series([probability(evidence(tokens, segments, shared.value)[0], shared.value) for tokens, segments, _ in found], dtype=float)
+            found = (scan(text, shared.value, known) for text in values(texts))
+            yield pa.array([probability(evidence(tokens, segments, shared.value)[0], shared.value) for tokens, segments, _ in found], pa.float64())
 
     return scored
