@@ -1,20 +1,17 @@
 """Daily active accounts kept current while the event log arrives as a stream.
 
-Events land as Parquet files (any folder layout) in roughly ``part_date``
-order; rows may be up to ``late_days`` days late against their event date.
-The stream keeps one state row per account and event day: the watermark is
-``late_days + 1`` days behind the latest event time, so a late row still
-finds its day open, and a day's state is dropped once no row can reach it.
-
-Each micro-batch emits the account-days it changed (running totals). The
-sink appends them, stamped with the batch id, to a ``partials`` table
-partitioned by event date, then rebuilds the daily rows of just the dates it
-touched from the latest version of each account-day and appends them, again
-stamped with the batch id, to the ``daily`` table; the current daily table is
-the newest version of each date. Nothing is ever deleted. Replaying a batch
-after a failure writes the same values under the same batch id, so no row is
-lost or counted twice; the checkpoint lets the stream stop and restart where
-it left off.
+Events land as Parquet files in any order and any folder layout. Every row
+counts on the date of its event time, however late it comes, and a row dated
+in the future changes nothing for the others: the stream has no watermark and
+keeps no state in memory.
+
+Each micro-batch appends its own totals per account and day, stamped with the
+batch id, to the ``partials`` table, then sums up just the dates it touched
+and appends them, stamped alike, to the ``daily`` table; the current daily
+table is the newest version of each date. Nothing is ever deleted. A batch
+that runs again after a failure writes the same values under the same id, and
+each batch counts once, so no row is lost or counted twice; the checkpoint lets
+the stream stop and restart where it left off.
 """
 
 from __future__ import annotations
@@ -43,69 +40,53 @@ class DailyActiveStreamPaths:
         return cls(f"{root}/checkpoint", f"{root}/partials", f"{root}/daily")
 
 
-def account_day_totals(events: DataFrame, late_days: int = 7) -> DataFrame:
-    """Streaming running totals per event day and account (NULL accounts kept as a key).
-
-    Event times carry no time zone; the watermark runs on the same instant read
-    as UTC, so one-day windows line up with calendar days in any session zone.
-    """
-    return (
-        events.withColumn("event_ts", F.timestamp_seconds(F.unix_timestamp("event_time")))
-        .withWatermark("event_ts", f"{late_days + 1} days")
-        .groupBy(
-            F.window("event_ts", "1 day").alias("w"),
-            F.to_date("event_time").alias("event_date"),
-            F.col("account_id"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.sum("pay_amount").alias("pay_total"),
-        )
-        .select("event_date", "account_id", "events", "pay_total")
+def account_day_totals(events: DataFrame) -> DataFrame:
+    """Events and payments per event day and account (NULL accounts kept as a key)."""
+    return events.groupBy(F.to_date("event_time").alias("event_date"), "account_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("pay_amount").alias("pay_total"),
     )
 
 
 def daily_from_partials(partials: DataFrame) -> DataFrame:
-    """Daily rows from the latest version of each account-day."""
-    latest = partials.groupBy("event_date", "account_id").agg(
-        F.max_by(F.struct("events", "pay_total"), "batch_id").alias("t")
+    """Daily rows from the totals of all batches, each batch counted once."""
+    # One shuffle by account and day serves both aggregations.
+    once = partials.repartition("event_date", "account_id").groupBy("event_date", "account_id", "batch_id").agg(
+        F.max(F.struct("events", "pay_total")).alias("t")
     )
-    return latest.groupBy("event_date").agg(
-        F.count("account_id").alias("dau"),
-        F.sum("t.events").cast("long").alias("events"),
+    accounts = once.groupBy("event_date", "account_id").agg(
+        F.sum("t.events").alias("events"),
         F.sum("t.pay_total").alias("pay_total"),
     )
+    return accounts.groupBy("event_date").agg(
+        F.count("account_id").alias("dau"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("pay_total").alias("pay_total"),
+    )
 
 
 _PARTIALS_SCHEMA = "account_id string, events bigint, pay_total double, batch_id bigint, event_date date"
 
 
-def _sink(paths: DailyActiveStreamPaths):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Computed once: the batch feeds both the append and the list of touched dates.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            (
-                stamped.repartition("event_date")
-                .write.mode("append")
-                .partitionBy("event_date")
-                .parquet(paths.partials)
-            )
-            # The touched dates of one batch are a handful of days.
-            dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
-        finally:
-            batch.unpersist()
-        if not dates:
-            return
-        # Read just the touched date folders instead of listing the whole table.
-        folders = [f"{paths.partials}/event_date={d.isoformat()}" for d in dates]
-        partials = spark.read.schema(_PARTIALS_SCHEMA).option("basePath", paths.partials).parquet(*folders)
-        daily = daily_from_partials(partials).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        daily.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(paths.daily)
-
-    return write_batch
+def write_batch(batch: DataFrame, batch_id: int, paths: DailyActiveStreamPaths) -> None:
+    """Add one batch of events to the tables; the same batch may be written again."""
+    spark = batch.sparkSession
+    stamp = F.lit(batch_id).cast("long").alias("batch_id")
+    # Computed once: the totals feed both the append and the list of touched dates.
+    totals = account_day_totals(batch).select("*", stamp).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Few files for a small date, several tasks for a large one.
+        totals.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(paths.partials)
+        dates = [r.event_date for r in totals.select("event_date").distinct().collect()]
+    finally:
+        totals.unpersist()
+    if not dates:
+        return
+    # Read just the touched date folders instead of listing the whole table.
+    folders = [f"{paths.partials}/event_date={d.isoformat() if d else '__HIVE_DEFAULT_PARTITION__'}" for d in dates]
+    partials = spark.read.schema(_PARTIALS_SCHEMA).option("basePath", paths.partials).parquet(*folders)
+    # One row per date.
+    daily_from_partials(partials).select("*", stamp).coalesce(1).write.mode("append").parquet(paths.daily)
 
 
 def start_daily_active_stream(
@@ -113,18 +94,11 @@ def start_daily_active_stream(
     source: str,
     schema: StructType | str,
     paths: DailyActiveStreamPaths,
-    late_days: int = 7,
     max_files_per_trigger: int = 64,
     available_now: bool = False,
     processing_time: str = "1 minute",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream over Parquet event files under ``source``.
-
-    ``state_partitions`` fixes the number of state partitions of a new
-    checkpoint (by default the cluster's default parallelism, one per core);
-    a restarted stream keeps the number its checkpoint was created with.
-    """
+    """Start the stream over Parquet event files under ``source``."""
     events = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -132,44 +106,12 @@ def start_daily_active_stream(
         .parquet(source)
     )
     writer = (
-        account_day_totals(events, late_days)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_sink(paths))
+        events.select("event_time", "account_id", "pay_amount")
+        .writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, paths))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return start_with_partitions(spark, writer, state_partitions)
-
-
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def start_with_partitions(
-    spark: SparkSession, writer, state_partitions: int | None, state_store: str | None = None
-) -> StreamingQuery:
-    """Start ``writer`` with ``state_partitions`` shuffle partitions (default: one per core).
-
-    ``state_store`` names the state store provider of a new checkpoint (by
-    default the session's). ``ROCKSDB_STATE_STORE`` keeps large state on local
-    disk instead of the JVM heap, at a higher fixed cost per micro-batch. A
-    restarted stream keeps the settings its checkpoint was created with.
-    """
-    if state_partitions is None:
-        state_partitions = max(spark.sparkContext.defaultParallelism, 1)
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
-    if state_store:
-        settings["spark.sql.streaming.stateStore.providerClass"] = state_store
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        return writer.start()
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    return writer.start()
 
 
 def read_daily_table(spark: SparkSession, paths: DailyActiveStreamPaths) -> DataFrame:
@@ -189,15 +131,10 @@ def catch_up(
     source: str,
     schema: StructType | str,
     paths: DailyActiveStreamPaths,
-    late_days: int = 7,
     max_files_per_trigger: int = 256,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every file that has arrived, then return the daily table."""
-    query = start_daily_active_stream(
-        spark, source, schema, paths, late_days, max_files_per_trigger, available_now=True,
-        state_partitions=state_partitions,
-    )
+    query = start_daily_active_stream(spark, source, schema, paths, max_files_per_trigger, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

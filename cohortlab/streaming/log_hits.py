@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortlab.operators.search import (
     ids_frame,
@@ -27,7 +27,6 @@ from cohortlab.operators.search import (
     count_hits,
 )
 from cohortlab.sources.csv_exports import CSV_GLOB, export_cells, export_records, with_cells
-from cohortlab.streaming.daily_active import start_with_partitions
 
 
 @dataclass(frozen=True)
@@ -48,6 +47,17 @@ def _file_hits(files: DataFrame, ids: Sequence[str]) -> DataFrame:
     return count_hits(cell_hits_inline(cells, ids))
 
 
+def _start_with_partitions(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` shuffle partitions (default: one per core)."""
+    name = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(state_partitions or max(spark.sparkContext.defaultParallelism, 1)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, previous)
+
+
 def start_log_hit_stream(
     spark: SparkSession,
     source: str,
@@ -87,7 +97,7 @@ def start_log_hit_stream(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return start_with_partitions(spark, writer, state_partitions)
+    return _start_with_partitions(spark, writer, state_partitions)
 
 
 def read_hit_table(spark: SparkSession, paths: LogHitStreamPaths, ids: Sequence[str]) -> DataFrame:
