@@ -114,27 +114,25 @@ def mau_crosscheck(daily: DataFrame, start_day: int, app_id: int) -> DataFrame:
     summed over types (a player with two types counts twice) and
     ``multi_type_players`` the players seen under more than one ``user_type``
     (NULL counts as a value). ``agree`` flags months where the first two
-    match. All four come from one scan, reduced first to the distinct
-    (month, player, type) triples.
+    match; the composition is counted on its own, by ``monthly_composition``.
     """
     kept = app_rows(daily, app_id, start_day)
     triples = kept.select(month_number("day").alias("month"), "lcm_id", "user_type").distinct()
-    per_player = triples.groupBy("month", "lcm_id").agg(
-        F.count(F.lit(1)).alias("n_types"), F.min(status_rank("user_type")).alias("s")
-    )
+    per_player = triples.groupBy("month", "lcm_id").agg(F.count(F.lit(1)).alias("n_types"))
     counts = per_player.groupBy("month").agg(
         F.count("lcm_id").alias("mau"),
-        F.count_if(F.col("lcm_id").isNotNull() & F.col("s").isNotNull()).alias("composition_mau"),
         F.sum(F.when(F.col("lcm_id").isNotNull(), F.col("n_types")).otherwise(0)).cast("long").alias("typed_users"),
         F.count_if(F.col("lcm_id").isNotNull() & (F.col("n_types") > 1)).alias("multi_type_players"),
     )
-    return counts.select(
+    classes = monthly_composition(daily, start_day, app_id)
+    classes = classes.select(F.col("month").cast("int").alias("month"), F.col("mau").alias("composition_mau"))
+    return counts.join(classes, "month", "left").select(
         "month",
         "mau",
         "composition_mau",
         "typed_users",
         "multi_type_players",
-        (F.col("mau") == F.col("composition_mau")).alias("agree"),
+        F.col("mau").eqNullSafe(F.col("composition_mau")).alias("agree"),
     ).orderBy("month")
 
 
