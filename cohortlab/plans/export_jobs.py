@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import activity
-from cohortlab.session import new_output_dir, run_stamp
+from cohortlab.session import materialize, new_output_dir, run_stamp
 from cohortlab.sinks.files import (
     export_report_frame,
     export_result,
@@ -195,7 +195,7 @@ def flatten_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelope_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each task's latest usable saved response, written as a CSV table file."""
     envelopes = load_table(spark, tables_dir, "result_envelopes")
-    chosen = env.latest_usable_envelopes(envelopes)
+    chosen = materialize(env.latest_usable_envelopes(envelopes))  # one row per task
     env.write_envelope_tables(envelopes, chosen, new_output_dir(spark, "envelope_report_export"), run_stamp())
     return chosen
 

@@ -7,13 +7,19 @@ spellings occur; the first non-empty one wins:
 * header: ``header``, ``columns``, ``headers``
 * rows: ``rows``, ``result``, ``results``, ``list``
 
-Cells are kept as text: strings unchanged, numbers as JSON text, JSON null as
-NULL. Payloads that are not valid JSON are quarantined with their id.
+Cells are kept as text: strings unchanged, numbers as written in the payload,
+JSON null as NULL. Payloads that are not valid JSON, also those with text after
+the object, are quarantined with their id. Of a repeated key the last value
+counts. Payloads are read by Python's JSON reader, since Spark's own rewrites
+numbers and refuses repeated keys and very large values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.csvtext import BYTE_ORDER_MARK, csv_line
@@ -22,14 +28,49 @@ from cohortlab.functions.csvtext import BYTE_ORDER_MARK, csv_line
 HEADER_KEYS = ("header", "columns", "headers")
 ROW_KEYS = ("rows", "result", "results", "list")
 
-_ENVELOPE_SCHEMA = "struct<" + ", ".join(
-    [f"`{k}`: array<string>" for k in HEADER_KEYS] + [f"`{k}`: array<array<string>>" for k in ROW_KEYS]
-) + ">"
-_OUTER_SCHEMA = "struct<`data`: string>"
+_PARSED = "struct<valid_json: boolean, header: array<string>, rows: array<array<string>>>"
+_ARROW_PARSED = pa.struct([("valid_json", pa.bool_()), ("header", pa.list_(pa.string())), ("rows", pa.list_(pa.list_(pa.string())))])
+
+
+class _Number(str):
+    """A number as written."""
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
 
+def _cell_text(value, inside: bool = False) -> str | None:
+    """Text of a cell; lists and objects as JSON, with the numbers ``inside`` them as written."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, str) and not inside:
+        return value.encode("utf-8", "replace").decode()
+    if value is None and not inside:
+        return None
+    if isinstance(value, list):
+        return "[" + ", ".join(_cell_text(v, True) for v in value) + "]"
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{json.dumps(k)}: {_cell_text(v, True)}" for k, v in value.items()) + "}"
+    return json.dumps(value)
 
-def _first_non_empty(env: Column, keys: tuple[str, ...]) -> Column:
-    return F.coalesce(*[F.when(F.size(env[k]) > 0, env[k]) for k in keys])
+
+def read_envelope(payload: str | None) -> dict:
+    """Whether a payload is valid JSON, and its header and rows where it has them."""
+    try:
+        found = json.loads(payload or "", parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    except ValueError:
+        return {"valid_json": False}
+    if not isinstance(found, dict):
+        return {"valid_json": True}
+    if isinstance(found.get("data"), dict):
+        found = found["data"]
+    header, rows = (next((found[k] for k in keys if isinstance(found.get(k), list) and found[k]), None) for keys in (HEADER_KEYS, ROW_KEYS))
+    return {
+        "valid_json": True,
+        "header": header and [_cell_text(name) for name in header],
+        "rows": rows and [[_cell_text(cell) for cell in row] if isinstance(row, list) else [] for row in rows],
+    }
 
 
 def parse_envelopes(envelopes: DataFrame, payload: str = "payload") -> DataFrame:
@@ -37,17 +78,14 @@ def parse_envelopes(envelopes: DataFrame, payload: str = "payload") -> DataFrame
 
     ``header`` or ``rows`` is NULL when the envelope lacks a non-empty one.
     """
-    text = F.col(payload)
-    valid = F.try_parse_json(text).isNotNull()
-    data = F.from_json(text, _OUTER_SCHEMA)["data"]
-    env_text = F.when(data.rlike(r"^\s*\{"), data).otherwise(text)
-    env = F.from_json(env_text, _ENVELOPE_SCHEMA)
-    return envelopes.withColumn("valid_json", valid).withColumns(
-        {
-            "header": F.when(valid, _first_non_empty(env, HEADER_KEYS)),
-            "rows": F.when(valid, _first_non_empty(env, ROW_KEYS)),
-        }
-    )
+
+    @F.arrow_udf(_PARSED)
+    def parse(payloads: pa.Array) -> pa.Array:
+        return pa.array((read_envelope(p.as_py()) for p in payloads), _ARROW_PARSED)
+
+    # Declared nondeterministic so that filters on the result don't parse a second time.
+    parsed = envelopes.withColumn("__parsed", parse.asNondeterministic()(payload))
+    return parsed.select(*envelopes.columns, "__parsed.*")
 
 
 def flatten_envelopes(envelopes: DataFrame, keys: tuple[str, ...] = ("envelope_id", "task_name")) -> DataFrame:
@@ -76,7 +114,7 @@ def quarantined_envelopes(
 ) -> DataFrame:
     """Envelopes whose payload is not valid JSON, kept by id (and payload) for inspection."""
     cols = [*keys, "payload"] if keep_payload else list(keys)
-    return envelopes.where(F.try_parse_json(F.col("payload")).isNull()).select(*cols)
+    return parse_envelopes(envelopes).where(~F.col("valid_json")).select(*cols)
 
 
 def latest_usable_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -108,20 +146,12 @@ def write_envelope_tables(envelopes: DataFrame, chosen: DataFrame, out_dir: str,
     """
     picked = parse_envelopes(envelopes.join(chosen.select("envelope_id"), "envelope_id", "left_semi"))
     table = F.concat(F.col("task_name"), F.lit("_" + stamp))
-    header_lines = picked.select(
-        table.alias("table"),
-        F.lit(-1).cast("long").alias("seq"),
-        F.concat(F.lit(BYTE_ORDER_MARK), csv_line(F.col("header"))).alias("line"),
-    )
-    data = picked.select(
-        table.alias("table"), F.size("header").alias("width"), F.posexplode("rows").alias("seq", "row")
-    )
-    data_lines = data.select(
-        "table",
-        F.col("seq").cast("long").alias("seq"),
-        csv_line(F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.get(F.col("row"), i))).alias("line"),
+    records = picked.select(
+        table.alias("table"), F.size("header").alias("width"), F.posexplode(F.concat(F.array("header"), F.col("rows"))).alias("seq", "row")
     )
-    lines = header_lines.unionByName(data_lines)
+    line = csv_line(F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.get(F.col("row"), i)))
+    mark = F.when(F.col("seq") == 0, BYTE_ORDER_MARK).otherwise("")
+    lines = records.select("table", "seq", F.concat(mark, line).alias("line"))
     (
         lines.repartition("table")
         .sortWithinPartitions("table", "seq")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import duckdb
 import pandas as pd
 import pytest
@@ -135,8 +137,6 @@ def test_flatten_envelopes_matches_brute_force(spark, data_root, which):
     exp = [c for r in table.collect() for c in brute.flatten_envelope(r.envelope_id, r.task_name, r.payload)]
     assert_same_rows(spark_rows(envelopes.flatten_envelopes(table)), exp)
     bad = {r.envelope_id for r in envelopes.quarantined_envelopes(table).collect()}
-    import json
-
     def invalid(p):
         try:
             json.loads(p)
@@ -160,6 +160,43 @@ def test_envelope_aliases(spark):
     assert [r.envelope_id for r in envelopes.quarantined_envelopes(df).collect()] == [4]
 
 
+def test_envelopes_are_read_exactly(spark):
+    # Made-up responses.
+    rows = [
+        (1, "t", '{"header": ["old"], "header": ["a", "b"], "rows": [[12.50, 1e5], [-0, 12345678901234567890.10]]}'),
+        (2, "t", '{"header": ["a"], "rows": [["x"]]} trailing'),
+        (3, "t", '{"data": "{\\"header\\": [\\"no\\"], \\"rows\\": [[1]]}", "header": ["a"], "rows": [[true], [[1.0, "é"]], ["\\ud800"]]}'),
+        (4, "t", '{"header": ["a"], "rows": [[NaN]]}'),
+        (5, "t", "[1]"),
+        (6, "t", None),
+        (7, "t", ""),
+    ]
+    df = spark.createDataFrame(rows, "envelope_id long, task_name string, payload string")
+    cells = {(r.envelope_id, r.row_no, r.column_name): r.value for r in envelopes.flatten_envelopes(df).collect()}
+    assert cells == {
+        (1, 0, "a"): "12.50", (1, 0, "b"): "1e5", (1, 1, "a"): "-0", (1, 1, "b"): "12345678901234567890.10",
+        (3, 0, "a"): "true", (3, 1, "a"): '[1.0, "\\u00e9"]', (3, 2, "a"): "?",
+    }
+    assert sorted(r.envelope_id for r in envelopes.quarantined_envelopes(df).collect()) == [2, 4, 6, 7]
+
+
+def test_latest_envelope_of_each_task_is_written(spark, tmp_path):
+    def response(*cells):
+        return json.dumps({"header": ["a", "b"], "rows": [list(c) for c in cells]})
+
+    rows = [
+        (1, "t", 2, response(["old", 1])), (2, "t", 3, response(["tie", 1])), (3, "t", 3, response(["x,y", None], ["short"])),
+        (4, "t", 4, '{"header": ["a"], "rows": []}'), (5, "u", 1, "broken"),
+    ]
+    df = spark.createDataFrame(rows, "envelope_id long, task_name string, fetched_at int, payload string")
+    chosen = envelopes.latest_usable_envelopes(df)
+    assert [tuple(r) for r in chosen.collect()] == [("t", 3, 2, 2)]
+    envelopes.write_envelope_tables(df, chosen, str(tmp_path / "out"), "now")
+    files = list((tmp_path / "out").glob("table=*/*.txt"))
+    assert [f.parent.name for f in files] == ["table=t_now"]
+    assert files[0].read_text("utf-8-sig") == 'a,b\n"x,y",\nshort,\n'
+
+
 def test_export_folder_reads_like_the_table(spark, sf001, tmp_path):
     table = spark.read.parquet(f"{sf001}/log_exports.parquet").collect()
     # Files named with upper- and mixed-case extensions, in nested folders; one non-CSV file is ignored.
