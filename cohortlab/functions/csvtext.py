@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 # A quoted section: runs of non-quotes or doubled quotes between quotes.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-# One cell inside a record (line breaks only appear inside quotes).
-_CELL_IN_RECORD = _QUOTED + r"[^,\n]*+|[^,\n]*+"
+# Text outside quotes: up to a comma or line end. A carriage return ends a line only before a line feed.
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+# One cell inside a record (line ends only appear inside quotes).
+_CELL_IN_RECORD = _QUOTED + _PLAIN + "|" + _PLAIN
 # One record: cells joined by commas. Blank lines give empty matches.
 RECORD_PATTERN = "(?:" + _CELL_IN_RECORD + ")(?:,(?:" + _CELL_IN_RECORD + "))*+"
 # One cell of a record with the comma before it; records get a leading comma
@@ -34,14 +36,13 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_body(body: str | Column) -> Column:
-    """Drop a leading byte-order mark and turn ``\\r\\n`` (or a lone ``\\r``) into ``\\n``."""
-    b = F.regexp_replace(_c(body), "^" + BYTE_ORDER_MARK, "")
-    return F.regexp_replace(b, "\r\n?", "\n")
+def without_mark(body: str | Column) -> Column:
+    """``body`` without a leading byte-order mark."""
+    return F.regexp_replace(_c(body), "^" + BYTE_ORDER_MARK, "")
 
 
 def split_records(body: str | Column) -> Column:
-    """ARRAY of the non-blank records of a normalized body, in file order."""
+    """ARRAY of the non-blank records of a file, in file order."""
     recs = F.regexp_extract_all(_c(body), F.lit(RECORD_PATTERN), 0)
     return F.filter(recs, lambda r: r != "")
 

@@ -6,22 +6,22 @@ in it. Hits are counted by identifier, record event label and column name
 (columns with the same name share a count); an identifier without hits is
 reported as one ``('NOT FOUND', '-', 0)`` row.
 
-Matching stays in the JVM. A short identifier list becomes one ``instr``
-test per identifier inside the scan stage, after a cheap per-record
-pre-filter. A long identifier table is matched by an equi-join on fixed
-length substrings (each identifier is keyed by its last ``g`` characters,
-each cell by all of its ``g``-grams), then confirmed with ``instr``; nothing
-is broadcast whose size is not bounded.
+Matching stays in the JVM and reads its input once. A list of identifiers
+becomes one ``instr`` test per identifier inside the scan stage, after a cheap
+per-record pre-filter; it suits lists as people type them. Identifiers in a
+DataFrame, of any number, are joined with the cells' substrings of the same
+lengths, which carry labels but no cell text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.csvtext import split_cells
+from cohortlab.session import materialize
 from cohortlab.sources.csv_exports import (
     export_cells,
     export_files,
@@ -32,10 +32,6 @@ from cohortlab.sources.csv_exports import (
 
 NOT_FOUND_EVENT = "NOT FOUND"
 NOT_FOUND_COLUMN = "-"
-# Identifier lists up to this size are matched with inline expressions.
-INLINE_ID_LIMIT = 64
-# Longest substring used as a join key for identifier tables.
-MAX_GRAM = 8
 _NOT_BLANK = r"(?U)\S"
 
 
@@ -63,17 +59,16 @@ def _any_match(text: Column, ids: Sequence[str]) -> Column:
     return cond
 
 
-def add_not_found(hits: DataFrame, ids: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Append a NOT FOUND row for each identifier without hits."""
-    missing = ids.join(hits.select("target_id").distinct(), "target_id", "left_anti")
-    filler = missing.select(
-        *[F.lit(None).alias(k) for k in keys],
+def add_not_found(hits: DataFrame, ids: DataFrame) -> DataFrame:
+    """Append a NOT FOUND row for each identifier without hits; ``hits`` is computed once."""
+    empty = ids.select(
         "target_id",
         F.lit(NOT_FOUND_EVENT).alias("event_name"),
         F.lit(NOT_FOUND_COLUMN).alias("column_name"),
         F.lit(0).cast("long").alias("hits"),
     )
-    return hits.unionByName(filler)
+    total = F.sum("hits").over(Window.partitionBy("target_id"))
+    return hits.unionByName(empty).withColumn("_total", total).where("hits > 0 or _total = 0").drop("_total")
 
 
 def ids_frame(spark, ids: Sequence[str]) -> DataFrame:
@@ -87,40 +82,19 @@ def cell_hits_inline(cells: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 
 def cell_hits_join(cells: DataFrame, ids: DataFrame) -> DataFrame:
-    """Cells x identifiers for an identifier table, by a substring equi-join.
+    """Cells x identifiers for an identifier table: one row per (cell, contained identifier), without the cell's text.
 
-    Each identifier is keyed by its last ``g = min(length, MAX_GRAM)``
-    characters, which any cell holding it must contain; each cell is keyed by
-    all of its substrings of the few key lengths that occur. The join meets
-    only identifiers whose key occurs in the cell (an identifier shorter than
-    ``MAX_GRAM`` is its own key), and ``instr`` confirms each candidate.
+    Each cell is taken apart into its distinct substrings of the lengths that
+    identifiers have; those equal to an identifier are hits.
     """
-    ids = ids.where(F.col("target_id").isNotNull() & (F.length("target_id") > 0)).distinct()
-    key_len = F.least(F.length("target_id"), F.lit(MAX_GRAM))
-    keyed_ids = ids.select(
-        "target_id",
-        key_len.alias("gram_len"),
-        F.substring("target_id", F.length("target_id") - key_len + 1, key_len).alias("gram"),
-    )
-    # At most MAX_GRAM distinct key lengths.
-    lengths = sorted(r[0] for r in keyed_ids.select("gram_len").distinct().collect())
-    if not lengths:
-        return cells.withColumn("target_id", F.lit(None).cast("string")).limit(0)
-
-    def grams_of(n: int):
-        return F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("cell") - n + 1, F.lit(0))),
-            lambda p: F.struct(F.lit(n).alias("gram_len"), F.substring(F.col("cell"), p, n).alias("gram")),
-        )
-
-    grams = F.array_distinct(
-        F.filter(F.flatten(F.array(*[grams_of(n) for n in lengths])), lambda g: F.length(g["gram"]) == g["gram_len"])
-    )
-    cell_grams = cells.where(F.length("cell") >= lengths[0]).withColumn("g", F.explode(grams)).select(
-        "*", F.col("g.gram_len").alias("gram_len"), F.col("g.gram").alias("gram")
-    ).drop("g")
-    matched = cell_grams.join(keyed_ids, ["gram_len", "gram"]).where(F.instr(F.col("cell"), F.col("target_id")) > 0)
-    return matched.drop("gram_len", "gram")
+    lengths = sorted(r[0] for r in ids.select(F.length("target_id")).distinct().collect())
+
+    def substrings(n: int) -> Column:
+        starts = F.when(F.length("cell") >= n, F.sequence(F.lit(1), F.length("cell") - n + 1))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda p: F.substring(F.col("cell"), p, n))
+
+    parts = F.array_distinct(F.concat(F.array().cast("array<string>"), *[substrings(n) for n in lengths]))
+    return cells.withColumn("target_id", F.explode(parts)).drop("cell").join(ids, "target_id")
 
 
 def count_hits(matches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -135,22 +109,8 @@ def _export_matches(exports: DataFrame, ids: Sequence[str] | DataFrame, keep: Se
     keep = tuple(keep)
     records = export_records(exports, keep)
     if isinstance(ids, DataFrame):
-        id_frame = ids.select(F.col(ids.columns[0]).cast("string").alias("target_id"))
-        id_frame = id_frame.where(F.col("target_id").isNotNull() & (F.length("target_id") > 0)).distinct()
-        n_ids = id_frame.count()
-        if n_ids <= INLINE_ID_LIMIT:
-            id_list = [r[0] for r in id_frame.collect()]
-            if not id_list:
-                empty = exports.sparkSession.createDataFrame(
-                    [], "target_id string, event_name string, column_name string"
-                )
-                for k in keep:
-                    empty = empty.withColumn(k, F.lit(None).cast(exports.schema[k].dataType))
-                return empty, id_frame
-            return _export_matches(exports, id_list, keep)
-        cells = export_cells(with_cells(records), keep)
-        matched = cell_hits_join(cells, id_frame)
-        return matched, id_frame
+        id_frame = ids.select(F.col(ids.columns[0]).cast("string").alias("target_id")).where("target_id != ''").distinct()
+        return cell_hits_join(export_cells(with_cells(records), keep), id_frame), id_frame
     id_list = clean_ids(ids)
     if not any('"' in i for i in id_list):
         # A cell can only hold an identifier if its record, quotes removed, does.
@@ -222,8 +182,10 @@ def log_seek(exports: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, DataFra
     ``path``, file name and data records scanned; ``hits`` lists hits per
     identifier by descending count, with NOT FOUND rows.
     """
-    latest = latest_csv_file(exports)
-    chosen = exports.join(latest.select("file_id"), "file_id", "left_semi")
+    latest = latest_csv_file(exports).first()
+    # Only the chosen file's text is read, and once.
+    chosen = exports.where(F.col("path") == (latest.path if latest else None)).where(F.col("modified_at") == (latest.modified_at if latest else None))
+    chosen = materialize(chosen.limit(1))
     files = export_files(chosen, ("file_id", "path"))
     scan = files.select(
         "file_id",

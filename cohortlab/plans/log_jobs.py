@@ -7,16 +7,14 @@ not occur.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import search
+from cohortlab.session import new_output_dir
+from cohortlab.sinks.files import export_result
 from cohortlab.sources.tables import load_table
 
-log = logging.getLogger(__name__)
-
 SEARCH_IDS = ("qa_bot_7f3e", "50000000011", "500000001", "99999999999")
 # Country whose registered players are searched for: Japan.
 SEARCH_COUNTRY = "日本"
@@ -51,14 +49,11 @@ def find_ids_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_seek(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits of the search identifiers in the newest CSV export, by descending count.
 
-    The chosen file's name and the number of data records scanned are logged.
+    The chosen file's name and the number of data records scanned are written
+    as a one-row CSV report, ``log_seek_scan``, under the shared folder.
     """
     scan, hits = search.log_seek(_exports(spark, tables_dir), SEARCH_IDS)
-    picked = scan.first()
-    if picked is None:
-        log.info("log search: no CSV export found")
-    else:
-        log.info("log search: file %s, %d data records scanned", picked.file_name, picked.records)
+    export_result(scan, new_output_dir(spark, "log_seek"), "log_seek_scan", ["csv"])
     return hits
 
 
@@ -69,9 +64,7 @@ def latest_log_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, header width, ragged records and event columns per export."""
-    return search.log_scan_summary(_exports(spark, tables_dir)).drop("path").join(
-        _exports(spark, tables_dir).select("file_id", "path"), "file_id"
-    ).select("file_id", "path", "records", "header_columns", "ragged_records", "event_columns")
+    return search.log_scan_summary(_exports(spark, tables_dir))
 
 
 def log_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

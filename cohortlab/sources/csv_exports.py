@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.csvtext import normalize_body, split_cells, split_records
+from cohortlab.functions.csvtext import split_cells, split_records, without_mark
 
 # Header names of event columns, compared ignoring case.
 EVENT_COLUMN_NAMES = ("#event_name", "$part_event", "event_name", "a_typ")
@@ -69,7 +69,7 @@ def export_files(exports: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> Da
 
     ``records`` holds the raw text of the data records, header excluded.
     """
-    recs = split_records(normalize_body("body"))
+    recs = split_records(without_mark("body"))
     files = exports.select(*keep, recs.alias("_recs"))
     header = split_cells(F.get(F.col("_recs"), 0))
     return files.select(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from cohortlab.functions.csvtext import normalize_body, split_cells, split_records
+from cohortlab.functions.csvtext import without_mark, split_cells, split_records
 from cohortlab.operators import search
 from cohortlab.plans import log_jobs
 from cohortlab.sources import envelopes
@@ -59,12 +59,27 @@ def test_csv_records_match_python_csv(spark):
         "",
     ]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    got = df.select(F.transform(split_records(normalize_body("body")), split_cells).alias("r")).collect()
+    got = df.select(F.transform(split_records(without_mark("body")), split_cells).alias("r")).collect()
     for body, row in zip(bodies, got):
-        exp = [r for r in __import__("csv").reader(__import__("io").StringIO(body.lstrip("﻿"))) if r]
+        exp = [r for r in __import__("csv").reader(__import__("io").StringIO(body.lstrip("﻿"), newline="")) if r]
         assert [list(x) for x in row.r] == exp
 
 
+def test_line_breaks_in_cells_are_kept(spark):
+    # A made-up export: quoted breaks of both kinds, and a carriage return that ends no line.
+    body = 'id,event_name,note\r\n1,x,"a\r\nb"\r\n2,x,c\rd\r\n\r\n3,x,"e\nf"\r\n'
+    cells = search.log_cells(_exports(spark, [body])).where("column_name = 'note'").collect()
+    assert sorted((r.record_no, r.cell) for r in cells) == [(1, "a\r\nb"), (2, "c\rd"), (3, "e\nf")]
+
+
+def test_search_reads_its_input_once(spark, data_root):
+    ids = spark.createDataFrame([("1001",)], "target_id string")
+    exports = spark.read.parquet(f"{data_root}/sf0.01/log_exports.parquet")
+    events = spark.read.parquet(f"{data_root}/sf0.01/event_log.parquet")
+    for found in (search.find_ids(exports, IDS), search.find_ids(exports, ids), search.find_ids_in_events(events, IDS)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def _hits(cells, ids, per_file=False):
     """Hits counted by DuckDB over the listed cells, as a join of cells and identifiers."""
     cell_table, id_table = cells.toPandas(), pd.DataFrame({"id": ids})
@@ -106,19 +121,14 @@ def test_find_registered_ids_matches_brute_force(spark, data_root, which):
     tables = f"{data_root}/{which}"
     reg = spark.read.parquet(f"{tables}/user_reg.parquet")
     ids = sorted({r.lcm_id for r in reg.where(F.col("country_name") == log_jobs.SEARCH_COUNTRY).collect() if r.lcm_id})
-    assert len(ids) > search.INLINE_ID_LIMIT
     assert_same_rows(spark_rows(log_jobs.find_registered_ids(spark, tables)), _hits(log_jobs.log_cells(spark, tables), ids))
 
 
 def test_join_and_inline_matching_agree(spark, data_root):
     exports = spark.read.parquet(f"{data_root}/sf0.01/log_exports.parquet")
-    ids = ["50000000011", "50000001", "qa_bot", "0000001", "friend"]
-    inline = spark_rows(search.find_ids(exports, ids))
-    frame = spark.createDataFrame([(i,) for i in ids * 20], "target_id string")
-    joined = search._export_matches(exports, frame.union(spark.range(100).selectExpr("CAST(id + 90000000000 AS STRING)")), ("file_id",))
-    assert joined is not None
-    as_table = spark_rows(search.count_hits(joined[0]))
-    assert sorted(r for r in inline if r[1] != "NOT FOUND") == sorted(r for r in as_table if r[0] in ids)
+    ids = ["50000000011", "50000001", "qa_bot", "0000001", "friend", "nowhere"]
+    frame = spark.createDataFrame([(i,) for i in [*ids, *ids, "", None]], "target_id string")
+    assert sorted(spark_rows(search.find_ids(exports, ids))) == sorted(spark_rows(search.find_ids(exports, frame)))
 
 
 def test_latest_file_and_seek(spark, data_root):
@@ -229,7 +239,7 @@ def test_csv_parsing_matches_python_on_generated_files(spark):
 
     rng = random.Random(11)
     # Made-up cells mixing separators, quotes, line breaks, spaces and Chinese text.
-    alphabet = ['a', 'b', '1', ',', '"', '\n', ' ', '泰', '国', '\t', 'x']
+    alphabet = ['a', 'b', '1', ',', '"', '\n', '\r\n', ' ', '泰', '国', '\t', 'x']
     bodies = []
     for _ in range(40):
         out = io.StringIO()
@@ -240,10 +250,9 @@ def test_csv_parsing_matches_python_on_generated_files(spark):
             writer.writerow(row)
         bodies.append(("﻿" if rng.random() < 0.5 else "") + out.getvalue())
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    got = df.select(F.transform(split_records(normalize_body("body")), split_cells).alias("r")).collect()
+    got = df.select(F.transform(split_records(without_mark("body")), split_cells).alias("r")).collect()
     for body, row in zip(bodies, got):
-        text = body.lstrip("﻿").replace("\r\n", "\n")
-        exp = [r for r in csv.reader(io.StringIO(text)) if r]
+        exp = [r for r in csv.reader(io.StringIO(body.lstrip("﻿"), newline="")) if r]
         assert [list(x) for x in row.r] == exp
 
 
