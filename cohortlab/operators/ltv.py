@@ -23,9 +23,10 @@ sorted rows of a partition, so a long curve costs time, not memory.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -47,61 +48,86 @@ def _order_key() -> list[Column]:
     ]
 
 
-_ORDER_COLUMNS = ["k_day", "k_rr_null", "k_rr", "k_arpu_null", "k_arpu"]
+def _keys(batch: pa.RecordBatch, by: list[str]) -> list[tuple]:
+    """Curve key of each row of a batch."""
+    return list(zip(*(batch.column(c).to_pylist() for c in by), strict=True)) if by else [()] * batch.num_rows
 
 
-def _arpu_scan(by: list[str]):
-    """Streaming scan over rows sorted by curve and curve order.
+def _with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
 
-    Rows arrive in Arrow batches; the state (sums, the last seven ARPU values,
-    the running LTV) is carried across batches and reset when the curve
-    changes, so a curve is never held in memory as a whole.
+
+def _project(by: list[str]):
+    """Scan over rows in curve order, each curve's fit before its rows.
+
+    Only the state of the current curve (its fit, sums, the last seven ARPU
+    values, the running LTV) is carried on, so a curve is never held as a whole.
     """
 
-    def scan(batches):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = object()
+        a = b = None
         i, P, A, L = 0, 0.0, 0.0, 0.0
         hist: deque = deque(maxlen=ARPU_HISTORY_ROWS)
-        for pdf in batches:
-            if by:
-                key_frame = pdf[by].astype(object)
-                keys = list(key_frame.where(key_frame.notna(), None).itertuples(index=False, name=None))
-            else:
-                keys = [()] * len(pdf)
-            arpu = pdf["actual_arpu"].tolist()
-            rr = pdf["predicted_rr"].tolist()
-            out_p, out_l, out_i = [], [], []
-            for k, v, r in zip(keys, arpu, rr):
+        for batch in batches:
+            out: list[tuple] = []
+            values = [batch.column(c).to_pylist() for c in ("_a", "_b", "num_day", "actual_rr", "actual_arpu")]
+            for k, fit_a, fit_b, day, rr, v in zip(_keys(batch, by), *values, strict=True):
                 if k != key:
-                    key, i, P, A, L = k, 0, 0.0, 0.0, 0.0
+                    key, a, b, i, P, A, L = k, None, None, 0, 0.0, 0.0, 0.0
                     hist.clear()
-                known = v is not None and v == v
+                if fit_b is not None:
+                    a, b = fit_a, fit_b
+                    continue
+                if b is None:
+                    rr = rr or 0.0
+                else:
+                    rr = a * float(day - 1) ** b if day > 1 else 1.0
                 if i == 0:
-                    p = v if known else 0.0
+                    p = v or 0.0
                 else:
                     seen = [h for h in hist if h is not None]
                     m = sum(seen) / len(seen) if seen else 0.0
                     e = P / A - 1 if (A > 0 and i > 1) else 0.0
-                    p = m * (1 - e) if known else m
+                    p = m if v is None else m * (1 - e)
                 P += p
-                A += v if known else 0.0
-                L += p * r
-                hist.append(v if known else None)
-                out_p.append(p)
-                out_l.append(L)
-                out_i.append(i)
+                A += v or 0.0
+                L += p * rr
+                hist.append(v)
+                out.append((rr, p, L, i))
                 i += 1
-            yield pdf.assign(predicted_arpu=out_p, predicted_ltv=out_l, _seq=out_i)
+            rows = batch.filter(batch.column("_b").is_null()).drop_columns(["_a", "_b"])
+            columns = zip(*out, strict=True) if out else [()] * 4
+            types = [pa.float64()] * 3 + [pa.int64()]
+            yield _with_columns(rows, {n: pa.array(c, t) for n, c, t in zip(_SCANNED, columns, types, strict=True)})
 
     return scan
 
 
+def _require(by: list[str], target: float):
+    """Scan over rows from the last to the first of each curve: the last LTV comes first."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, last = object(), 0.0
+        for batch in batches:
+            required = []
+            for k, value in zip(_keys(batch, by), batch.column("predicted_ltv").to_pylist(), strict=True):
+                if k != key:
+                    key, last = k, value
+                required.append(target * value / last if last > 0 else None)
+            yield _with_columns(batch, {"required_ltv": pa.array(required, pa.float64())})
+
+    return scan
+
+
+_SCANNED = ("predicted_rr", "predicted_arpu", "predicted_ltv", "row_in_curve")
+
+
 def project_ltv(
     curves: DataFrame,
     by: Sequence[str] = ("curve_id",),
     ecpnu: float = 50.0,
     net_rate: float = 0.35,
-    fit: DataFrame | None = None,
     keep_row_order: bool = False,
 ) -> DataFrame:
     """Add ``predicted_rr, predicted_arpu, predicted_ltv, required_ltv`` to every curve row.
@@ -111,54 +137,27 @@ def project_ltv(
     identical rows apart, e.g. for :func:`ltv_milestones`).
 
     ``curves`` are typed daily rows (``num_day`` int, ``actual_rr`` and
-    ``actual_arpu`` doubles, unknown as NULL) keyed by ``by``. ``fit`` is the
-    retention fit per curve; it is computed when not given.
+    ``actual_arpu`` doubles, unknown as NULL) keyed by ``by``.
 
-    The rows are hash-partitioned by curve and sorted within partitions; the
-    ARPU recurrence then streams through each partition's Arrow batches in
-    curve order (linear time, constant memory per curve), and the last LTV of
-    each curve comes from a window over the same partitioning.
+    The rows are shuffled once, by curve, together with one row per curve that
+    holds its fit. Two scans follow in the same tasks: one in curve order for
+    the projection, one backwards for the share of the last LTV.
     """
     if net_rate == 0:
         raise ValueError("net_rate must not be 0")
     by = list(by)
-    if fit is None:
-        fit = fit_retention(curves, by)
-    cond = [curves[k].eqNullSafe(fit[k]) for k in by]
-    rows = curves.join(fit.select(*by, "a", "b", "fitted"), cond, "left").select(
-        curves["*"], fit["a"], fit["b"], fit["fitted"]
-    )
-    predicted_rr = (
-        F.when(F.coalesce(F.col("fitted"), F.lit(False)),
-               F.when(F.col("num_day") == 1, F.lit(1.0)).otherwise(F.col("a") * F.pow(F.col("num_day") - 1, F.col("b"))))
-        .otherwise(F.coalesce(F.col("actual_rr"), F.lit(0.0)))
-    )
-    rows = rows.withColumn("predicted_rr", predicted_rr.cast("double")).drop("a", "b", "fitted")
-    value_cols = [c for c in rows.columns if c not in by]
-    keyed = rows.select(*rows.columns, *_order_key())
-    ordered = (keyed.repartition(*by) if by else keyed.repartition(1)).sortWithinPartitions(*by, *_ORDER_COLUMNS)
-    schema = StructType(
-        keyed.schema.fields
-        + [
-            StructField("predicted_arpu", DoubleType()),
-            StructField("predicted_ltv", DoubleType()),
-            StructField("_seq", LongType()),
-        ]
-    )
-    scanned = ordered.mapInPandas(_arpu_scan(by), schema)
-    last_ltv = F.max_by("predicted_ltv", "_seq").over(Window.partitionBy(*by)) if by else F.max_by(
-        "predicted_ltv", "_seq"
-    ).over(Window.partitionBy(F.lit(0)))
-    target = F.lit(float(ecpnu) / float(net_rate))
-    out = scanned.withColumn("_last", last_ltv)
-    return out.select(
-        *by,
-        *value_cols,
-        "predicted_arpu",
-        "predicted_ltv",
-        F.when(F.col("_last") > 0, target * F.col("predicted_ltv") / F.col("_last")).alias("required_ltv"),
-        *([F.col("_seq").alias("row_in_curve")] if keep_row_order else []),
-    )
+    fits = fit_retention(curves, by).where("fitted").select(*by, F.col("a").alias("_a"), F.col("b").alias("_b"))
+    rows = curves.unionByName(fits, allowMissingColumns=True)
+    order = [F.col("_b").isNull(), "num_day", F.col("actual_rr").asc_nulls_last(), F.col("actual_arpu").asc_nulls_last()]
+    ordered = (rows.repartition(*by) if by else rows.repartition(1)).sortWithinPartitions(*by, *order)
+    added = [StructField(c, DoubleType()) for c in _SCANNED[:3]] + [StructField(_SCANNED[3], LongType())]
+    # Rows of fits have no values, so every column may be null on the way.
+    schema = StructType([StructField(f.name, f.dataType) for f in curves.schema] + added)
+    projected = ordered.mapInArrow(_project(by), schema).sortWithinPartitions(*by, F.desc("row_in_curve"))
+    schema = StructType([*schema.fields, StructField("required_ltv", DoubleType())])
+    out = projected.mapInArrow(_require(by, float(ecpnu) / float(net_rate)), schema)
+    others = [c for c in curves.columns if c not in by]
+    return out.select(*by, *others, *_SCANNED[:3], "required_ltv", *(["row_in_curve"] if keep_row_order else []))
 
 
 def ltv_milestones(projection: DataFrame, by: Sequence[str] = ("curve_id",), days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:

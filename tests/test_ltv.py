@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,44 @@ def test_degenerate_curves_fall_back(spark):
     assert proj[("dup", 1, 1.0)].required_ltv is None
 
 
+def test_fit_near_the_ends_of_the_range():
+    def fit(*points):
+        days, values = np.array(points, float).T
+        return retention_fit.fit_days(days, values, np.ones(len(days)))
+
+    # Two days fit exactly however steep the fall: 1 * 2^b = 0.00003.
+    assert fit((1, 1.0), (2, 0.00003)) == pytest.approx((1.0, math.log2(0.00003)), rel=1e-6)
+    # Beyond 2^-20 the best exponent is the end of the range.
+    assert fit((1, 1.0), (2, 2.0**-21)) == (None, None)
+    # One positive day before (or after) days at zero: the steeper, the better.
+    for later in (2, 3, 8, 90):
+        assert fit((1, 0.5), (later, 0.0)) == (None, None)
+        assert fit((7, 0.5), (7 * later, 0.0), (7 * later + 1, 0.0)) == (None, None)
+        assert fit((1, 0.0), (later, 0.5)) == (None, None)
+
+
+def test_projection_shuffles_rows_once(spark, tmp_path):
+    path = str(tmp_path / "curves")
+    _curve(spark, EXACT).write.parquet(path)
+    out = ltv.project_ltv(spark.read.parquet(path))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Two small exchanges for the fit, one for the rows, and no join.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Join" not in plan
+
+
+def test_cohort_curve_reads_only_events_that_can_count(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plans = [f(spark, tables)._jdf.queryExecution().executedPlan().toString() for f in (model_jobs.cohort_curve, model_jobs.activity_retention_curve)]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for plan in plans:
+        scans = [line for line in plan.splitlines() if "PushedFilters" in line]
+        assert scans and all("GreaterThanOrEqual(event_time," in s or "GreaterThanOrEqual(day," in s for s in scans)
+
+
 def test_missing_columns_are_named(spark):
     df = spark.createDataFrame([("c", "1")], "curve_id string, num_day string")
     with pytest.raises(cleaning.MissingColumnsError, match="actual_rr, actual_arpu"):
@@ -144,10 +183,10 @@ def test_fit_matches_brute_force(spark, data_root, which, missing):
 def test_projection_matches_brute_force(spark, data_root, which, missing):
     clean = model_jobs.clean_ltv_input if missing == "zero" else model_jobs.clean_ltv_input_missing
     curves = clean(spark, f"{data_root}/{which}")
-    got = _by_curve([r.asDict() for r in ltv.project_ltv(curves).collect()])
+    got = _by_curve([r.asDict() for r in ltv.project_ltv(curves, keep_row_order=True).collect()])
     for cid, rows in _by_curve([r.asDict() for r in curves.collect()]).items():
         exp = brute.project(rows)
-        g = sorted(got[cid], key=brute._sort_key)
+        g = sorted(got[cid], key=lambda r: r["row_in_curve"])
         assert len(g) == len(exp)
         for x, y in zip(g, exp):
             for col in ("num_day", "actual_rr", "actual_arpu", "predicted_rr", "predicted_arpu", "predicted_ltv", "required_ltv"):
