@@ -7,8 +7,8 @@ large ones. A Bloom filter holds each n-gram once per level up to its own, so
 probing one level after another until one is missing gives back the count, and
 a false hit can only raise it slightly.
 
-Pairs seen once carry no level; their share of all tokens is the weight of the
-single-word model in the interpolation with absolute discounting.
+What absolute discounting takes from the counts of all pairs, also those seen
+once, is the weight of the single-word model in the interpolation.
 
 The filter grows with the corpus. It is built in regions on the cluster, and
 sent to the tasks at most ``SHARD_BYTES`` at a time: each pass over the texts
@@ -118,7 +118,7 @@ def train(docs: DataFrame, *, text: str = "text") -> NgramModel:
 
     single = F.col("gram") % 2 == 0
     counts = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = staged(counts.where(single | (F.col("n") > 1)), "ngram_counts")
+    counts = staged(counts, "ngram_counts")
     level = 1 + 3 * F.log2("n")
     sums = counts.agg(
         F.sum(F.when(single, F.col("n"))).alias("tokens"), F.count_if(single).alias("vocabulary"),
