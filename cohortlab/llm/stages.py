@@ -25,11 +25,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once if its row repeats."""
+    """Keep the document with the smallest id of each group of near copies, once if its id and text repeat."""
     found = sketch_dedup.near_duplicates(docs, width=5, percent=80)
     marks = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
     marks = staged(marks, "near_copies")
-    repeated = docs.join(marks.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    repeated = docs.join(marks.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(marks.select("doc_id"), "doc_id", "left_anti").unionByName(repeated)
 
 

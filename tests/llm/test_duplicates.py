@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from cohortlab.llm import paragraph_dedup, sketch_dedup, vector_dedup, vector_search
+from cohortlab.llm import paragraph_dedup, sketch_dedup, stages, vector_dedup, vector_search
 
 
 def smallest_reachable(ids, linked):
@@ -41,6 +41,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == sorted((k, len(sets[k]), label[k], label[k] == k) for k, _ in rows)
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    rows = [(1, "one text about apples"), (1, "another text about pears"), (1, "one text about apples"), (2, "a third text of its own")]
+    kept = stages.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted(set(rows))
+
+
 def test_sketch_coordinates_agree_as_often_as_sets_do():
     draw = np.random.default_rng(2)
     shared = []
