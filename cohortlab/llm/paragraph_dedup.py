@@ -1,10 +1,11 @@
 """Passages that repeat across documents: paragraph banding, exact confirmation and removal.
 
-Lines are paragraphs; a longer one is cut after word pairs chosen by their
-hash, about every 16 words. The cuts follow the words alone, so a passage is
-cut alike wherever it stands, also in the middle of other text. Paragraphs of
-five words or more are sketched by the smallest hashes of their word runs;
-paragraphs that agree in one of two bands are candidates. Bands of one hash
+Lines are paragraphs; a longer one is cut after the word pairs that have the
+smallest hash of their surroundings, about every 12 words. The cuts follow the
+words alone, so a passage is cut alike wherever it stands, also in the middle of
+other text, and any 50 words hold a whole paragraph. One under five words goes
+on to the next cut. Paragraphs are sketched by the smallest hashes of their
+word runs; paragraphs that agree in one of two bands are candidates. Bands of one hash
 find 96 % of the pairs at similarity 0.8, and every exact copy. Candidates are
 confirmed on their full sets and grouped into components.
 
@@ -31,7 +32,9 @@ from cohortlab.llm.text import map_rows, mix, shingles, staged, word_hashes, wor
 WIDTH = 5
 PERCENT = 80
 BANDS = 2
-CUT_EVERY = 16
+# Word pairs in a row of which the one with the smallest hash ends a paragraph. Any 2 * WINDOW + 5
+# words hold two such pairs that are five words or more apart, whatever stands around them.
+WINDOW = 22
 # Words on either side of a paragraph by which a match can be extended.
 CONTEXT = 40
 
@@ -40,35 +43,58 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SEEDS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
+def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every run of ``width`` values."""
+    span = 1
+    while 2 * span <= width:
+        x = pick(x[:-span], x[span:])
+        span *= 2
+    rest = width - span
+    return pick(x[:-rest], x[rest:]) if rest else x
+
+
+def _cuts(hashes: np.ndarray) -> np.ndarray:
+    """Word numbers after the pairs that have the smallest hash of some ``WINDOW`` pairs in a row."""
+    pairs = mix(hashes[1:] + np.uint64(3) * hashes[:-1])
+    if len(pairs) < WINDOW:
+        return np.zeros(0, np.int64)
+    edge = np.zeros(WINDOW - 1, np.uint64)
+    return np.flatnonzero(_slid(np.r_[edge, _slid(pairs, WINDOW, np.minimum), edge], WINDOW, np.maximum) == pairs) + 2
+
+
 def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and the word numbers at which paragraphs begin (with the number of words at the end)."""
+    """Hashes of all words, and the first word and the end of each paragraph, as rows."""
     value = text or ""
     hashes = word_hashes(words(value))
-    if not len(hashes):
-        return hashes, np.zeros(1, np.int64)
-    pairs = mix(hashes[1:] + np.uint64(3) * hashes[:-1])
-    cuts = np.flatnonzero(pairs % np.uint64(CUT_EVERY) == 0) + 2
+    if len(hashes) < WIDTH:
+        return hashes, np.zeros((0, 2), np.int64)
+    cuts = _cuts(hashes)
     lines = np.cumsum([len(line.encode().split()) for line in value.split("\n")])
-    return hashes, np.unique(np.r_[0, cuts, lines, len(hashes)])
+    spans = []
+    # Cuts alone as well, so that a passage is also found where its lines break elsewhere.
+    for bounds in (cuts, np.unique(np.r_[0, cuts, lines])):
+        ends = np.searchsorted(bounds, bounds + WIDTH)
+        whole = ends < len(bounds)
+        spans.append(np.stack([bounds[whole], bounds[ends[whole]]], axis=1))
+    return hashes, np.unique(np.concatenate(spans), axis=0)
 
 
 def banded(text: str | None) -> tuple[list[int], list[int]]:
-    """Numbers of the paragraphs long enough to compare, and their bands, ``BANDS`` each."""
-    hashes, bounds = paragraphs(text)
-    numbers = np.flatnonzero(np.diff(bounds) >= WIDTH)
-    if not len(numbers):
+    """Numbers of the paragraphs, and their bands, ``BANDS`` each."""
+    hashes, spans = paragraphs(text)
+    if not len(spans):
         return [], []
     runs = hashes[: len(hashes) - WIDTH + 1].copy()
     for k in range(1, WIDTH):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[k : len(hashes) - WIDTH + 1 + k]
     runs = mix(runs)
     # Runs that reach into the next paragraph are left out by ending each slice early.
-    edges = np.stack([bounds[numbers], bounds[numbers + 1] - WIDTH + 1], axis=1).ravel()
+    edges = (spans - [0, WIDTH - 1]).ravel()
     bands = []
     for seed in _SEEDS:
         order = np.r_[runs * seed, np.uint64(0)]
         bands.append(mix(np.minimum.reduceat(order, edges)[::2] + seed))
-    return numbers.tolist(), np.stack(bands, axis=1).ravel().view(np.int64).tolist()
+    return list(range(len(spans))), np.stack(bands, axis=1).ravel().view(np.int64).tolist()
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -81,18 +107,18 @@ def _candidates(docs: DataFrame) -> DataFrame:
     chosen = named.join(groups, "id").groupBy("doc").agg(F.collect_list(F.struct("number", "id", "component")).alias("p"))
 
     def cut(doc: int, text: str, numbers: list[int], ids: list[int], groups: list[int]) -> tuple:
-        hashes, bounds = paragraphs(text)
+        hashes, spans = paragraphs(text)
         tokens, marks = words(text), hashes.astype("<u2")
-        first = [int(bounds[n]) for n in numbers]
-        last = [int(bounds[n + 1]) for n in numbers]
+        first, last = spans[numbers].T.tolist()
         return (
             doc, ids, groups, first, last, [b" ".join(tokens[a:b]).decode() for a, b in zip(first, last, strict=True)],
-            [marks[max(0, a - CONTEXT) : a][::-1].tobytes() for a in first], [marks[b : b + CONTEXT].tobytes() for b in last],
+            [marks[max(0, a - CONTEXT) : a][::-1].tobytes() for a in first], [marks[a:b].tobytes() for a, b in zip(first, last, strict=True)],
+            [marks[b : b + CONTEXT].tobytes() for b in last],
         )
 
-    kinds = "doc bigint, id array<bigint>, group array<bigint>, first array<int>, last array<int>, text array<string>, before array<binary>, after array<binary>"
+    kinds = "doc bigint, id array<bigint>, group array<bigint>, first array<int>, last array<int>, text array<string>, before array<binary>, own array<binary>, after array<binary>"
     texts = map_rows(docs.join(chosen, "doc").select("doc", "text", "p.number", "p.id", "p.component"), cut, kinds)
-    columns = ["id", "group", "first", "last", "text", "before", "after"]
+    columns = ["id", "group", "first", "last", "text", "before", "own", "after"]
     cuts = texts.select("doc", F.explode(F.arrays_zip(*columns)).alias("p")).select("doc", *[F.col(f"p.{c}").alias(c) for c in columns])
     return staged(cuts.withColumn("content", F.xxhash64("text")), "paragraphs")
 
@@ -104,6 +130,24 @@ def agreeing(one: bytes, other: bytes) -> int:
     return int(differ[0]) if len(differ) else length
 
 
+def reach(before: bytes, own: bytes, after: bytes, b: bytes, o: bytes, a: bytes) -> tuple[int, int]:
+    """How many words a match with another paragraph (``o`` between ``b`` and ``a``) goes on before and after ``own``.
+
+    Less than 0 where similar paragraphs differ at their ends. All words are
+    given by 16 bits of their hashes, those before a paragraph from its start on.
+    """
+    if own == o:
+        return agreeing(before, b), agreeing(after, a)
+    size = 2 * WIDTH
+    places = {o[k : k + size]: k for k in range(0, len(o) - size + 1, 2)}
+    common = [(k, places[own[k : k + size]]) for k in range(0, len(own) - size + 1, 2) if own[k : k + size] in places]
+    if not common:
+        return 0, -(len(own) // 2)
+    (i, k), (j, m) = common[0], common[-1]
+    back = lambda x: np.frombuffer(x, "<u2")[::-1].tobytes()
+    return agreeing(back(own[:i]) + before, back(o[:k]) + b) - i // 2, agreeing(own[j:] + after, o[m:] + a) - (len(own) - j) // 2
+
+
 def repeated_passages(docs: DataFrame, *, least: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``doc_id``, ``first_doc_ids``, ``starts``, ``ends``): passages of each document that an earlier one has.
 
@@ -120,17 +164,18 @@ def repeated_passages(docs: DataFrame, *, least: int = 50, key: str = "doc_id",
     compared = heads.join(several, "group")
     found = similar_components(compared.select("id", F.col("group").alias("component")), compared.select("id", "text"), WIDTH, PERCENT)
     classes = heads.join(found, "id", "left").select("group", "content", F.coalesce("component", "id").alias("component"))
-    around = pieces.select("id", "before", "after")
+    around = pieces.select("id", "before", "own", "after")
     slim = pieces.select("id", "doc", "first", "last", "group", "content").join(classes, ["group", "content"]).drop("group", "content")
     origin = slim.groupBy("component").agg(F.min(F.struct("doc", "first", "id")).alias("origin"))
     later = slim.join(origin, "component").where("doc > origin.doc").select("id", "doc", "first", "last", F.col("origin.doc").alias("source"), F.col("origin.id").alias("from"))
     later = staged(later, "repeated_paragraphs")
-    both = later.join(around, "id").join(around.select(F.col("id").alias("from"), F.col("before").alias("b"), F.col("after").alias("a")), "from")
+    both = later.join(around, "id").join(around.select(F.col("id").alias("from"), F.col("before").alias("b"), F.col("own").alias("o"), F.col("after").alias("a")), "from")
 
-    def extend(doc: int, first: int, last: int, source: int, before: bytes, after: bytes, b: bytes, a: bytes) -> tuple:
-        return doc, source, first - agreeing(before, b), last + agreeing(after, a)
+    def extend(doc: int, first: int, last: int, source: int, *around: bytes) -> tuple:
+        left, right = reach(*around)
+        return doc, source, first - left, last + right
 
-    matches = map_rows(both.select("doc", "first", "last", "source", "before", "after", "b", "a"), extend, "doc bigint, source bigint, first int, last int")
+    matches = map_rows(both.select("doc", "first", "last", "source", "before", "own", "after", "b", "o", "a"), extend, "doc bigint, source bigint, first int, last int")
     by_doc = matches.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "last", "source"))).alias("m"))
 
     def join(doc: int, firsts: list[int], lasts: list[int], sources: list[int]) -> tuple:

@@ -70,6 +70,18 @@ def test_passages_in_the_middle_of_other_text_are_found_and_cut(spark):
         assert left.split() == value.split()[:40] + value.split()[110:]
 
 
+def test_every_passage_of_50_words_in_mid_line_is_found(spark):
+    draw = random.Random(3)
+    text = lambda n: " ".join("".join(draw.choice("abcdefgh") for _ in range(12)) for _ in range(n))
+    rows, expected = [], {}
+    for k in range(0, 600, 2):
+        passage, start = text(50 + k % 31), draw.randrange(10, 60)
+        rows += [(k, f"{text(draw.randrange(10, 60))} {passage} {text(30)}"), (k + 1, f"{text(start)} {passage} {text(30)}")]
+        expected[k + 1] = ([k], [start], [start + 50 + k % 31])
+    got = paragraph_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.first_doc_ids, r.starts, r.ends) for r in got} == expected
+
+
 def vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((40, 16))
