@@ -7,8 +7,11 @@ large ones. A Bloom filter holds each n-gram once per level up to its own, so
 probing one level after another until one is missing gives back the count, and
 a false hit can only raise it slightly.
 
-What absolute discounting takes from the counts of all pairs, also those seen
-once, is the weight of the single-word model in the interpolation.
+What absolute discounting takes from the pairs that begin with a word is the
+weight of the single-word model after that word. It follows from the number of
+different words seen there, which the filter holds like a count, so that the
+probabilities of all next words add up to one. The most frequent words have
+their exact numbers in every task.
 
 The filter grows with the corpus. It is built in regions on the cluster, and
 sent to the tasks at most ``SHARD_BYTES`` at a time: each pass over the texts
@@ -35,6 +38,8 @@ END = np.uint64(0x5851F42D4C957F2C)
 DISCOUNT = 0.6
 # Bits of the filter for each bit that is set, so that about two in five are.
 ROOM = 2
+# Bits set for an n-gram at each level. A false hit, one in 250, raises the count by a level.
+PROBES = 6
 STRIDE = np.uint64(0xD6E8FEB86659FD93)
 REGION_ITEMS = 1 << 20
 SHARD_BYTES = 256 << 20
@@ -60,25 +65,30 @@ VALUES = np.r_[0.0, np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), float(LEVELS[-1])
 
 @dataclass
 class NgramModel:
-    """``counts``: (``gram``, ``n``), odd grams are pairs; ``regions``: (``region``, ``bits``) of the filter."""
+    """``counts``: (``gram``, ``n``, ``before``), odd grams are pairs, with the token they begin with.
+
+    ``followers``: (``gram``, ``n``, ``paired``), the number of different tokens
+    after a token, whose hash is one less, and the sum of its pairs' counts as
+    the filter gives them back; ``regions``: (``region``, ``bits``) of the filter.
+    """
 
     counts: DataFrame
+    followers: DataFrame
     regions: DataFrame
     region_count: int
     filter_bytes: int
     tokens: int
     vocabulary: int
-    backoff: float
 
 
-def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens (even hashes), pairs of each token with the one before (odd), and the number of tokens of each text."""
+def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens (even hashes), the token before each, pairs of the two (odd), and the number of tokens of each text."""
     each = [np.r_[word_hashes(words(t)), END] for t in texts]
     sizes = np.array([len(x) for x in each])
     tokens = np.concatenate(each) & ~np.uint64(1)
     # The token before a text's first word is the end of the text before it, which is the same for all texts.
     before = np.r_[END & ~np.uint64(1), tokens[:-1]]
-    return tokens, mix(before * np.uint64(3) + tokens) | np.uint64(1), sizes
+    return tokens, before, mix(before * np.uint64(3) + tokens) | np.uint64(1), sizes
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
@@ -99,16 +109,19 @@ def train(docs: DataFrame, *, text: str = "text") -> NgramModel:
     """Count all texts of ``docs`` and build the filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         size = 0
 
         def totals() -> pa.RecordBatch:
-            gram, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+            tokens, before, pairs = map(np.concatenate, zip(*held, strict=True))
+            word, times = np.unique(tokens, return_counts=True)
+            pair, place, n = np.unique(pairs, return_index=True, return_counts=True)
+            first = pa.concat_arrays([pa.nulls(len(word), pa.int64()), pa.array(before[place].view(np.int64))])
+            return pa.RecordBatch.from_arrays([pa.array(np.r_[word, pair].view(np.int64)), pa.array(np.r_[times, n]), first], ["gram", "n", "before"])
 
         for rows in _chunks(batches, CHUNK):
-            tokens, pairs, _ = grams([r[-1] for r in rows])
-            held += [tokens, pairs]
+            tokens, before, pairs, _ = grams([r[-1] for r in rows])
+            held.append((tokens, before, pairs))
             size += 2 * len(tokens)
             if size >= COUNT_CHUNK:
                 yield totals()
@@ -116,20 +129,24 @@ def train(docs: DataFrame, *, text: str = "text") -> NgramModel:
         if held:
             yield totals()
 
+    @F.arrow_udf("double")
+    def given_back(n: pa.Array) -> pa.Array:
+        return pa.array(VALUES[np.searchsorted(LEVELS, np.asarray(n), side="right")])
+
     single = F.col("gram") % 2 == 0
-    counts = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = docs.select(text).mapInArrow(count, "gram long, n long, before long").groupBy("gram").agg(F.sum("n").alias("n"), F.max("before").alias("before"))
     counts = staged(counts, "ngram_counts")
+    followers = counts.where(~single).groupBy((F.col("before") + 1).alias("gram")).agg(F.count("*").alias("n"), F.sum(given_back("n")).alias("paired"))
+    followers = staged(followers, "ngram_followers")
+    held = counts.select("gram", "n").union(followers.select("gram", "n"))
     level = 1 + 3 * F.log2("n")
-    sums = counts.agg(
-        F.sum(F.when(single, F.col("n"))).alias("tokens"), F.count_if(single).alias("vocabulary"),
-        F.sum(F.when(~single, F.col("n") - DISCOUNT)).alias("kept"), F.sum(level).alias("items"),
-    ).first()
-    region_count = max(1, math.ceil((sums.items or 0) / REGION_ITEMS))
-    regions = counts.groupBy(F.pmod("gram", F.lit(_odd(region_count))).cast("int").alias("region")).applyInArrow(_fill, "region int, bits binary")
+    sums = counts.agg(F.sum(F.when(single, F.col("n"))).alias("tokens"), F.count_if(single).alias("vocabulary")).first()
+    items = held.agg(F.sum(level)).first()[0] or 0
+    region_count = max(1, math.ceil(items / REGION_ITEMS))
+    regions = held.groupBy(F.pmod("gram", F.lit(_odd(region_count))).cast("int").alias("region")).applyInArrow(_fill, "region int, bits binary")
     regions = staged(regions, "ngram_filter")
     size = regions.agg(F.sum(F.octet_length("bits").cast("long"))).first()[0] or 0
-    tokens = sums.tokens or 0
-    return NgramModel(counts, regions, _odd(region_count), size, tokens, sums.vocabulary, 1 - (sums.kept or 0) / max(tokens, 1))
+    return NgramModel(counts, followers, regions, _odd(region_count), size, sums.tokens or 0, sums.vocabulary)
 
 
 def _odd(n: int) -> int:
@@ -141,7 +158,7 @@ def _fill(key: tuple, group: pa.Table) -> pa.Table:
     """One region of the filter: each gram at every level up to its own."""
     gram, n = np.asarray(group["gram"]).view(np.uint64), np.asarray(group["n"])
     level = np.searchsorted(LEVELS, n, side="right")
-    size = ROOM * (_probes(1) * len(level) + _probes(2) * int((level - 1).sum())) // 64 * 64 + 64
+    size = ROOM * PROBES * int(level.sum()) // 64 * 64 + 64
     bits = np.zeros(size, bool)
     for step in range(1, int(level.max()) + 1):
         for place in _places(gram[level >= step], step, np.uint64(size)):
@@ -149,11 +166,6 @@ def _fill(key: tuple, group: pa.Table) -> pa.Table:
     return pa.table({"region": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
-def _probes(step: int) -> int:
-    """Probes at a level: a false hit matters most where it makes up an n-gram."""
-    return 6 if step == 1 else 3
-
-
 def _hashed(gram: np.ndarray, step: int) -> np.ndarray:
     return mix(gram + np.uint64(step * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
 
@@ -162,7 +174,7 @@ def _places(gram: np.ndarray, step: int, size: np.uint64) -> Iterator[np.ndarray
     """Bits of each gram at a level, one probe after another."""
     hashed = _hashed(gram, step)
     stride = hashed * STRIDE | np.uint64(1)
-    for _ in range(_probes(step)):
+    for _ in range(PROBES):
         yield ((hashed >> np.uint64(32)) * size) >> np.uint64(32)
         hashed = hashed + stride
 
@@ -189,7 +201,7 @@ class Shard:
             step += 1
             there, hashed, begin, length = np.arange(len(active)), _hashed(gram, step), start, size
             stride = hashed * STRIDE | np.uint64(1)
-            for _ in range(_probes(step)):
+            for _ in range(PROBES):
                 place = begin + (((hashed >> np.uint64(32)) * length) >> np.uint64(32)).astype(np.int64)
                 hit = (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
                 there, hashed, begin, length, stride = there[hit], (hashed + stride)[hit], begin[hit], length[hit], stride[hit]
@@ -206,8 +218,7 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
     """
     spark = docs.sparkSession
     shards = 1 + model.filter_bytes // SHARD_BYTES
-    names, n = _frequent(model.counts)
-    shared = spark.sparkContext.broadcast((names, n, model.tokens, model.vocabulary, model.backoff))
+    shared = spark.sparkContext.broadcast((*_frequent(model), model.tokens, model.vocabulary))
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.lit(None).cast("binary").alias("levels"), F.col(text).alias("text"))
@@ -230,9 +241,9 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
     )
 
 
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) and counts of the most frequent tokens, ``FREQUENT`` at most."""
-    single = counts.where(F.col("gram") % 2 == 0)
+def _frequent(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes (sorted), counts, numbers of followers and sums of pairs of the most frequent tokens, ``FREQUENT`` at most."""
+    single = model.counts.where(F.col("gram") % 2 == 0).select("gram", "n")
     step = F.floor(F.log2("n") * 8)
     least, total = None, 0
     for row in single.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
@@ -240,10 +251,12 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if total > FREQUENT:
             break
         least = row.step
-    table = single.where(step >= least if least is not None else F.lit(False)).toArrow()
+    chosen = single.where(step >= least if least is not None else F.lit(False))
+    followers = model.followers.select((F.col("gram") - 1).alias("gram"), F.col("n").alias("followers"), "paired")
+    table = chosen.join(followers, "gram").toArrow()
     gram = np.asarray(table["gram"]).view(np.uint64)
     order = np.argsort(gram)
-    return gram[order], np.asarray(table["n"])[order]
+    return gram[order], *(np.asarray(table[c])[order] for c in ("n", "followers", "paired"))
 
 
 def _by_value(x: np.ndarray, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -257,19 +270,19 @@ def _by_value(x: np.ndarray, function: Callable[[np.ndarray], np.ndarray]) -> np
 
 
 def _count_of(tokens: np.ndarray, names: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Count of each distinct token among the frequent ones, 0 for others."""
+    """Number ``n`` of each distinct token among the frequent ones, 0 for others."""
     if not len(names):
-        return np.zeros(len(tokens), np.int64)
+        return np.zeros(len(tokens), n.dtype)
     place = np.minimum(np.searchsorted(names, tokens), len(names) - 1)
     return np.where(names[place] == tokens, n[place], 0)
 
 
 def _levels_of(rows: list[tuple], shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, sizes of the texts, and the levels of all tokens (first row) and pairs (second row)."""
-    tokens, pairs, sizes = grams([r[-1] for r in rows])
-    found = np.stack([_by_value(tokens, shard.look_up), _by_value(pairs, shard.look_up)])
+    """Tokens, sizes of the texts, and the levels of all tokens, of pairs and of the tokens' followers, a row each."""
+    tokens, _, pairs, sizes = grams([r[-1] for r in rows])
+    found = np.stack([_by_value(x, shard.look_up) for x in (tokens, pairs, tokens + np.uint64(1))])
     if rows[0][1] is not None:
-        earlier = [np.frombuffer(r[1], np.uint8).reshape(2, -1) for r in rows]
+        earlier = [np.frombuffer(r[1], np.uint8).reshape(3, -1) for r in rows]
         found = np.maximum(found, np.concatenate(earlier, axis=1))
     return tokens, sizes, found
 
@@ -288,24 +301,34 @@ def _looked_up(shard, keys: pa.DataType):
     return run
 
 
+def chances(sizes: np.ndarray, found: np.ndarray, count: np.ndarray, followers: np.ndarray, paired: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+    """Probability of each token after the one before it.
+
+    ``found`` are levels; the other arrays come from the table of frequent tokens and are 0 for others.
+    """
+    single, pair, after = VALUES[found]
+    before, after = np.where(count > 0, paired, single), np.where(count > 0, followers, after)
+    single = np.where(count > 0, count, single)
+    # A text's first word follows an end token, of which there is one a text.
+    place = np.arange(-1, len(single) - 1)
+    place[np.cumsum(sizes) - sizes] = np.cumsum(sizes) - 1
+    before, after = before[place], after[place]
+    alone = (single + 0.5) / (total + 0.5 * (vocabulary + 1))
+    return np.where(before > 0, (np.maximum(pair - DISCOUNT, 0) + DISCOUNT * after * alone) / np.maximum(before, 1), alone)
+
+
 def _scored(shard, shared, keys: pa.DataType):
     def run(batches):
         held = Shard(*shard.value)
-        names, n, total, vocabulary, backoff = shared.value
+        names, *exact, total, vocabulary = shared.value
         below = total + 0.5 * (vocabulary + 1)
         for rows in _chunks(batches, CHUNK):
             tokens, sizes, found = _levels_of(rows, held)
             owner = np.repeat(np.arange(len(rows)), sizes)
-            single, pair = VALUES[found[0]], VALUES[found[1]]
-            before = np.r_[0.0, single[:-1]]
-            # A text's first word follows an end token, of which there is one a text.
-            begins = np.cumsum(sizes) - sizes
-            before[begins] = single[np.cumsum(sizes) - 1]
-            alone = (single + 0.5) / below
-            chance = np.where(before > 0, np.maximum(pair - DISCOUNT, 0) / np.maximum(before, 1) + backoff * alone, alone)
+            count, after, paired = (_by_value(tokens, lambda x, v=v: _count_of(x, names, v)) for v in exact)
+            chance = chances(sizes, found, count, after, paired, total, vocabulary)
             score = np.bincount(owner, np.log10(np.minimum(chance, 1.0)), len(rows))
 
-            count = _by_value(tokens, lambda x: _count_of(x, names, n))
             known = count > 0
             base = np.bincount(owner[known], np.log10((count[known] + 0.5) / below), len(rows))
             rest = tokens[~known]
