@@ -5,8 +5,8 @@ smallest hash of their surroundings, about every 12 words. The cuts follow the
 words alone, so a passage is cut alike wherever it stands, also in the middle of
 other text, and any 50 words hold a whole paragraph. One under five words goes
 on to the next cut. Paragraphs are sketched by the smallest hashes of their
-word runs; paragraphs that agree in one of two bands are candidates. Bands of one hash
-find 96 % of the pairs at similarity 0.8, and every exact copy. Candidates are
+word runs; paragraphs that agree in one of three bands are candidates. Bands of one hash
+find 99 % of the pairs at similarity 0.8, and every exact copy. Candidates are
 confirmed on their full sets and grouped into components.
 
 The first document of a component (by id) keeps its text. In any other, the
@@ -31,16 +31,16 @@ from cohortlab.llm.text import map_rows, mix, shingles, staged, word_hashes, wor
 
 WIDTH = 5
 PERCENT = 80
-BANDS = 2
+BANDS = 3
 # Word pairs in a row of which the one with the smallest hash ends a paragraph. Any 2 * WINDOW + 5
 # words hold two such pairs that are five words or more apart, whatever stands around them.
 WINDOW = 22
 # Words on either side of a paragraph by which a match can be extended.
-CONTEXT = 40
+CONTEXT = 48
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Odd factors, each of which puts the word runs in another order.
-_SEEDS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+_SEEDS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
 def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:

@@ -82,6 +82,17 @@ def test_every_passage_of_50_words_in_mid_line_is_found(spark):
     assert {r.doc_id: (r.first_doc_ids, r.starts, r.ends) for r in got} == expected
 
 
+def test_bands_find_nearly_all_paragraphs_at_similarity_four_fifths():
+    found = 0
+    for k in range(3000):
+        # 16 of 20 runs of five words are common to both.
+        tokens = [f"{k}.{n}" for n in range(24)]
+        one, other = (paragraph_dedup.banded(" ".join(t))[1] for t in (tokens[:22], tokens[2:]))
+        assert len(one) == len(other) == paragraph_dedup.BANDS
+        found += any(a == b for a, b in zip(one, other, strict=True))
+    assert found >= 0.98 * 3000
+
+
 def vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((40, 16))
