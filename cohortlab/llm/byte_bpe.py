@@ -7,6 +7,7 @@ text while the encoder sees a bounded stretch at a time. One run without such
 a space (a very long word) is encoded as a whole.
 
 Null texts count as empty; an empty text has no ids and decodes to no bytes.
+Rows are encoded one by one, whether texts or ids repeat or not.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 STRETCH = 1 << 16
 _BOUNDARY = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+# White space as the split pattern knows it, many characters of it in a row.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+# Takes a text as one piece.
+_WHOLE = r"(?s:.+)"
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=4)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
@@ -46,6 +51,24 @@ def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
     yield text[start:]
 
 
+def encoded(text: str, split: tiktoken.Encoding, whole: tiktoken.Encoding) -> bytes:
+    """Ids of ``text``; ``whole`` encodes what is one piece already."""
+    parts, start = [], 0
+
+    def add(encoding: tiktoken.Encoding, part: str) -> None:
+        parts.append(encoding.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes())
+
+    for space in _LONG_SPACE.finditer(text):
+        for part in stretches(text[start : space.start()]):
+            add(split, part)
+        # The last character belongs to what follows.
+        start = space.end() if space.end() == len(text) else space.end() - 1
+        add(whole, text[space.start() : start])
+    for part in stretches(text[start:]):
+        add(split, part)
+    return b"".join(parts)
+
+
 def encode(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, ``token_ids``): each text's ids as little-endian unsigned 32-bit integers in one binary value.
 
@@ -55,13 +78,12 @@ def encode(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_P
     """
     ranks = _broadcast_ranks(docs, rank_file)
 
-    def ids(encoding: tiktoken.Encoding, row_key, value: str | None) -> tuple:
-        parts = [encoding.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes() for part in stretches(value or "")]
-        return row_key, b"".join(parts)
+    def ids(split: tiktoken.Encoding, whole: tiktoken.Encoding, row_key, value: str | None) -> tuple:
+        return row_key, encoded(value or "", split, whole)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    coded = map_rows(rows, ids, f"key {kind}, token_ids binary", lambda: (_encoding(ranks.value, pattern),))
+    coded = map_rows(rows, ids, f"key {kind}, token_ids binary", lambda: (_encoding(ranks.value, pattern), _encoding(ranks.value, _WHOLE)))
     return coded.withColumnRenamed("key", key)
 
 
