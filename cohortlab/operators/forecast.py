@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RATE_COLUMNS = ("nuu_retention_rate", "ouu_retention_rate", "ruu_retention_rate")
@@ -102,3 +102,55 @@ def forecast_mau(
         F.lit(True).alias("is_predicted"),
     )
     return history.unionByName(forecast)
+
+
+def rolling_forecasts(
+    monthly: DataFrame, by: Sequence[str] = ("series_id",), months: int = 12, growth: float = 1.0, baseline_months: int = 6, returning_ratio: float = 0.1
+) -> DataFrame:
+    """The forecast that :func:`forecast_mau` would have made at the end of each month of a series.
+
+    One row per ``by`` and ``origin`` (months since year 0) with the month's
+    last total as ``mau`` and ``forecasts``, the next ``months`` totals. One
+    window over each series' rows gives the baselines of all its months; a row
+    only ever sees rows before it.
+    """
+    rows = monthly.where(F.col("data_date").isNotNull()).select(
+        *by, "data_date", *[F.col(c).cast("double").alias(c) for c in (*COUNT_COLUMNS, *RATE_COLUMNS)]
+    )
+    place = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_last() for c in ("data_date", *COUNT_COLUMNS, *RATE_COLUMNS)])
+    recent = place.rowsBetween(1 - baseline_months, Window.currentRow)
+    month = (F.year("data_date") * 12 + F.month("data_date") - 1).alias("origin")
+    known = rows.select(
+        *by,
+        month,
+        (F.col("nuu") + F.col("ouu") + F.col("ruu")).alias("mau"),
+        (F.avg("nuu").over(recent) * F.lit(float(growth))).alias("new"),
+        F.coalesce(F.avg("ouu_retention_rate").over(recent), F.lit(0.0)).alias("kept"),
+        F.lead(month).over(place).alias("following"),
+    ).where("following is null or following != origin")
+    new = F.col("new") * (1 + float(returning_ratio))
+
+    def step(totals: Column, _: Column) -> Column:
+        last = F.coalesce(F.try_element_at(totals, F.lit(-1)), F.col("mau"))
+        return F.array_append(totals, new + last * F.col("kept"))
+
+    totals = F.aggregate(F.sequence(F.lit(1), F.lit(int(months))), F.array().cast("array<double>"), step)
+    return known.select(*by, "origin", "mau", totals.alias("forecasts"))
+
+
+def forecast_errors(monthly: DataFrame, by: Sequence[str] = ("series_id",), months: int = 12, growth: float = 1.0) -> DataFrame:
+    """How far forecasts made at every past month missed the months that followed.
+
+    One row per ``by`` and ``horizon`` (months ahead): the number of
+    ``forecasts`` compared, their mean absolute error relative to the actual
+    total (``mape``) and the mean of forecast / actual (``mean_ratio``). Months
+    without a row or without players are not compared.
+    """
+    made = rolling_forecasts(monthly, by, months, growth)
+    actual = made.where("mau > 0").select(*by, F.col("origin").alias("month"), F.col("mau").alias("actual"))
+    ahead = made.select(*by, "origin", F.posexplode("forecasts").alias("place", "forecast"))
+    ahead = ahead.select(*by, (F.col("place") + 1).alias("horizon"), (F.col("origin") + F.col("place") + 1).alias("month"), "forecast")
+    ratio = F.col("forecast") / F.col("actual")
+    return ahead.join(actual, [*by, "month"]).groupBy(*by, "horizon").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(F.col("forecast") - F.col("actual")) / F.col("actual")).alias("mape"), F.avg(ratio).alias("mean_ratio")
+    )

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cohortlab.operators.retention_fit import fit_retention
+from cohortlab.operators.retention_fit import fit_retention, fit_retention_prefixes
 
 # Milestone days of the LTV summary.
 MILESTONE_DAYS = (1, 3, 7, 14, 30, 60, 90)
@@ -129,6 +129,8 @@ def project_ltv(
     ecpnu: float = 50.0,
     net_rate: float = 0.35,
     keep_row_order: bool = False,
+    fits: DataFrame | None = None,
+    order: Sequence[str] = ("num_day", "actual_rr", "actual_arpu"),
 ) -> DataFrame:
     """Add ``predicted_rr, predicted_arpu, predicted_ltv, required_ltv`` to every curve row.
 
@@ -139,6 +141,9 @@ def project_ltv(
     ``curves`` are typed daily rows (``num_day`` int, ``actual_rr`` and
     ``actual_arpu`` doubles, unknown as NULL) keyed by ``by``.
 
+    ``fits`` replaces the fit of the curves' own retention, ``order`` the columns
+    by which the rows of a curve are ordered (unknown values last).
+
     The rows are shuffled once, by curve, together with one row per curve that
     holds its fit. Two scans follow in the same tasks: one in curve order for
     the projection, one backwards for the share of the last LTV.
@@ -146,10 +151,10 @@ def project_ltv(
     if net_rate == 0:
         raise ValueError("net_rate must not be 0")
     by = list(by)
-    fits = fit_retention(curves, by).where("fitted").select(*by, F.col("a").alias("_a"), F.col("b").alias("_b"))
+    fits = (fit_retention(curves, by) if fits is None else fits).where("fitted").select(*by, F.col("a").alias("_a"), F.col("b").alias("_b"))
     rows = curves.unionByName(fits, allowMissingColumns=True)
-    order = [F.col("_b").isNull(), "num_day", F.col("actual_rr").asc_nulls_last(), F.col("actual_arpu").asc_nulls_last()]
-    ordered = (rows.repartition(*by) if by else rows.repartition(1)).sortWithinPartitions(*by, *order)
+    places = [F.col("_b").isNull(), *(F.col(c).asc_nulls_last() for c in order)]
+    ordered = (rows.repartition(*by) if by else rows.repartition(1)).sortWithinPartitions(*by, *places)
     added = [StructField(c, DoubleType()) for c in _SCANNED[:3]] + [StructField(_SCANNED[3], LongType())]
     # Rows of fits have no values, so every column may be null on the way.
     schema = StructType([StructField(f.name, f.dataType) for f in curves.schema] + added)
@@ -179,3 +184,26 @@ def ltv_milestones(projection: DataFrame, by: Sequence[str] = ("curve_id",), day
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("m")
     )
     return best.select(*by, F.col("target_day").cast("int").alias("target_day"), *[F.col("m")[c].alias(c) for c in value_cols])
+
+
+def projection_errors(curves: DataFrame, known_days: Sequence[int] = (7, 14, 30), by: Sequence[str] = ("curve_id",)) -> DataFrame:
+    """Projections from the first ``known_days`` of each curve against the days that followed.
+
+    Rows after the known days keep their place, but their retention and ARPU are
+    hidden from the projection. Compared are those that had both. One row per
+    ``by`` and ``known_days`` with a compared row: the number of ``days``, the
+    revenue per registered player over them (``actual_value``,
+    ``predicted_value``) and the ``ratio`` of the two, null without revenue.
+    """
+    keys = [*by, "known_days"]
+    hidden = F.col("num_day") > F.col("known_days")
+    parts = curves.select(*by, "num_day", F.col("actual_rr").alias("rr"), F.col("actual_arpu").alias("arpu"), F.explode(F.array(*map(F.lit, known_days))).alias("known_days"))
+    known = parts.select(*keys, "num_day", "rr", "arpu", F.when(~hidden, F.col("rr")).alias("actual_rr"), F.when(~hidden, F.col("arpu")).alias("actual_arpu"))
+    fits = fit_retention_prefixes(curves, known_days, by)
+    projected = project_ltv(known, keys, fits=fits, order=("num_day", "rr", "arpu"))
+    compared = projected.where(hidden & F.col("rr").isNotNull() & F.col("arpu").isNotNull())
+    sums = compared.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("days"), F.sum(F.col("arpu") * F.col("rr")).alias("actual_value"),
+        F.sum(F.col("predicted_arpu") * F.col("predicted_rr")).alias("predicted_value"),
+    )
+    return sums.withColumn("ratio", F.when(F.col("actual_value") != 0, F.col("predicted_value") / F.col("actual_value")))

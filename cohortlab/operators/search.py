@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.csvtext import split_cells
@@ -128,6 +128,23 @@ def find_ids(exports: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
     )
 
 
+def find_ids_in_log(records: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Hits per identifier, event label and column over the records of one log, read once.
+
+    ``records`` come from :func:`cohortlab.sources.csv_ranges.read_log_records`.
+    ``records_scanned``, the same on every row, is their number; it is counted
+    while they are searched.
+    """
+    id_list = clean_ids(ids)
+    scanned = Observation("log search")
+    counted = records.observe(scanned, F.count(F.lit(1)).alias("records"))
+    if not any('"' in i for i in id_list):
+        counted = counted.where(_any_match(F.replace(F.col("record"), F.lit('"'), F.lit("")), id_list))
+    hits = materialize(count_hits(cell_hits_inline(export_cells(with_cells(counted), ()), id_list)))
+    found = add_not_found(hits, ids_frame(records.sparkSession, id_list))
+    return found.withColumn("records_scanned", F.lit(scanned.get["records"]).cast("long"))
+
+
 def find_ids_by_file(exports: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
     """Hits per file, identifier, event label and column (only combinations with hits)."""
     matches, _ = _export_matches(exports, ids, ("file_id",))

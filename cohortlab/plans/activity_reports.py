@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.operators import activity
+from cohortlab.operators import activity, movement
 from cohortlab.sources.tables import load_table
 
 MAIN_APP = 71002001
@@ -96,6 +96,11 @@ def recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def mau_decline_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players kept, new, returned and lost each month, per registration country."""
+    return movement.monthly_movement(load_table(spark, tables_dir, "user_active"), load_table(spark, tables_dir, "user_reg"))
+
+
 def final_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly headline KPIs: active players, new players and their next-day retention, payers and revenue."""
     return activity.monthly_kpi_report(
@@ -310,3 +315,23 @@ m AS (SELECT app_id, month, COUNT(DISTINCT lcm_id) AS mau FROM k GROUP BY 1, 2)
 SELECT m.app_id, m.month, m.mau, a.avg_dau, a.avg_dau / NULLIF(m.mau, 0) AS stickiness
 FROM m JOIN a USING (app_id, month)
 """
+
+# Players kept, new, returned and lost per month and registration country.
+MAU_DECLINE_ANALYSIS_SQL = """
+WITH months AS (
+  SELECT DISTINCT lcm_id, day // 10000 * 12 + day // 100 % 100 - 1 AS m FROM user_active WHERE lcm_id IS NOT NULL),
+country AS (
+  SELECT lcm_id, country_name FROM user_reg WHERE lcm_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) = 1),
+firsts AS (SELECT lcm_id, MIN(m) AS first FROM months GROUP BY 1),
+pairs AS (
+  SELECT COALESCE(a.lcm_id, b.lcm_id) AS lcm_id, COALESCE(a.m, b.m + 1) AS m, a.m IS NOT NULL AS now, b.m IS NOT NULL AS before
+  FROM months a FULL JOIN months b ON a.lcm_id = b.lcm_id AND a.m = b.m + 1)
+SELECT printf('%04d%02d', p.m // 12, p.m % 12 + 1) AS month, c.country_name,
+       COUNT(*) FILTER (now) AS active, COUNT(*) FILTER (now AND before) AS kept,
+       COUNT(*) FILTER (now AND p.m = first) AS new_players, COUNT(*) FILTER (now AND NOT before AND p.m > first) AS returned,
+       COUNT(*) FILTER (NOT now) AS lost, COUNT(*) FILTER (now) - COUNT(*) FILTER (before) AS change
+FROM pairs p JOIN firsts USING (lcm_id) LEFT JOIN country c USING (lcm_id)
+WHERE p.m <= (SELECT MAX(m) FROM months)
+GROUP BY p.m, c.country_name
+"""

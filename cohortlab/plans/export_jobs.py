@@ -157,11 +157,13 @@ def run_fetch_tasks(spark: SparkSession, tables_dir: str, sql_dir: str | None =
     for task in sorted(tasks, key=lambda t: (t["name"], t["sql"] or "", t["file"] or "")):
         formats = normalize_formats(task["formats"] or [])
         try:
-            result = run_query(spark, resolve_task_sql(task["sql"], task["file"], sql_dir)).persist()
-            try:
-                n_rows = result.count() if formats else 0
-                records = export_result(result, out_dir, task["name"], formats, raise_on_failure=False)
-            finally:
+            result = run_query(spark, resolve_task_sql(task["sql"], task["file"], sql_dir))
+            records = export_result(result, out_dir, task["name"], formats, raise_on_failure=False)
+            # A result that no format could be written of is still run, to tell whether and with how many rows.
+            n_rows = next((r.rows for r in records if r.rows is not None), None)
+            if formats and n_rows is None:
+                # Persisted, since counting alone would leave columns out.
+                n_rows = result.persist().count()
                 result.unpersist()
         except Exception as exc:  # one failing task must not stop the rest
             rows += [(task["name"], f, TASK_STATUS_FAILED, None, str(exc)) for f in formats]
@@ -188,8 +190,10 @@ def flatten_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     envelopes = load_table(spark, tables_dir, "result_envelopes")
     quarantine = f"{new_output_dir(spark, 'flatten_envelopes')}/quarantine"
-    env.quarantined_envelopes(envelopes, keep_payload=True).write.parquet(quarantine)
-    return env.flatten_envelopes(envelopes)
+    parsed = env.parse_envelopes(envelopes).withColumn("payload", F.when(~F.col("valid_json"), F.col("payload")))
+    parsed = materialize(parsed)
+    parsed.where(~F.col("valid_json")).select("envelope_id", "task_name", "payload").write.parquet(quarantine)
+    return env.parsed_cells(parsed)
 
 
 def envelope_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import search
-from cohortlab.session import new_output_dir
+from cohortlab.session import materialize, new_output_dir
 from cohortlab.sinks.files import export_result
+from cohortlab.sources.csv_ranges import read_log_records
 from cohortlab.sources.tables import load_table
 
 SEARCH_IDS = ("qa_bot_7f3e", "50000000011", "500000001", "99999999999")
@@ -57,6 +58,18 @@ def log_seek(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits
 
 
+def search_log(spark: SparkSession, log: str) -> DataFrame:
+    """Hits of the search identifiers in one CSV log of any size, with the number of records scanned.
+
+    The log's name and that number are also written as a one-row CSV report,
+    ``log_search``, under the shared folder.
+    """
+    hits = materialize(search.find_ids_in_log(read_log_records(spark, log), SEARCH_IDS))
+    scan = hits.select(F.lit(log.rstrip("/").rpartition("/")[2]).alias("log_name"), "records_scanned").limit(1)
+    export_result(scan, new_output_dir(spark, "search_log"), "log_search", ["csv"])
+    return hits
+
+
 def latest_log_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest CSV export."""
     return search.latest_csv_file(_exports(spark, tables_dir))

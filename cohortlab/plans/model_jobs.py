@@ -116,6 +116,11 @@ def ltv_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.ltv_milestones(projection, ["curve_id"])
 
 
+def ltv_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projections from the first 7, 14 and 30 days of every hand-made curve against what followed."""
+    return ltv.projection_errors(clean_ltv_input_missing(spark, tables_dir), (7, 14, 30), ["curve_id"])
+
+
 def ltv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole LTV job at the documented cost per user; writes the report and milestones.
 
@@ -173,6 +178,11 @@ def forecast_mau(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_mau(series, ["series_id"], FORECAST_MONTHS, 1.0)
 
 
+def mau_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the forecasts that every past month of every series would have given."""
+    return forecast.forecast_errors(clean_mau_input(spark, tables_dir), ["series_id"], FORECAST_MONTHS, 1.0)
+
+
 def mau_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole MAU job at the documented growth factor; writes the report.
 

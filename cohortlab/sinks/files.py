@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.functions.csvtext import BYTE_ORDER_MARK
@@ -129,14 +130,15 @@ def export_result(
 ) -> list[ExportRecord]:
     """Write one result in several formats under ``<out_dir>/<prefix>_<stamp>.<format>``.
 
-    The result is computed once (persisted) for all formats. Unknown formats
+    The result is computed once: persisted if it is written in several formats,
+    with its rows counted while the first one is written. Unknown formats
     are skipped; every format is tried, and if any failed an error is raised
     afterwards (unless ``raise_on_failure`` is false).
     """
     stamp = stamp or run_stamp()
     wanted = normalize_formats(formats)
     records: list[ExportRecord] = []
-    owned = not df.is_cached
+    owned = not df.is_cached and sum(fmt in TEXT_FORMATS for fmt in wanted) > 1
     cached = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
     try:
         rows = None
@@ -146,12 +148,13 @@ def export_result(
                 continue
             path = f"{out_dir.rstrip('/')}/{prefix}_{stamp}.{fmt}"
             try:
-                if rows is None:
-                    rows = cached.count()
+                counted = Observation()
+                out = cached.observe(counted, F.count(F.lit(1)).alias("rows")) if rows is None else cached
                 if fmt == "json":
-                    write_json(cached, path)
+                    write_json(out, path)
                 else:
-                    write_csv(cached, path, sep=DELIMITED_FORMATS[fmt])
+                    write_csv(out, path, sep=DELIMITED_FORMATS[fmt])
+                rows = counted.get["rows"] if rows is None else rows
                 records.append(ExportRecord(fmt, "written", rows, path, columns=len(cached.columns)))
             except Exception as exc:  # every format is tried before failing
                 records.append(ExportRecord(fmt, "failed", None, path, str(exc)))

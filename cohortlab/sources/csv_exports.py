@@ -54,7 +54,7 @@ def is_csv_path(path: str | Column) -> Column:
     return F.lower(p).endswith(".csv")
 
 
-def _event_indexes(header: Column) -> Column:
+def event_indexes(header: Column) -> Column:
     """Zero-based positions of the event columns of a header (or [1])."""
     names = F.array(*[F.lit(n) for n in EVENT_COLUMN_NAMES])
     positions = F.when(F.size(header) > 0, F.sequence(F.lit(0), F.size(header) - 1)).otherwise(
@@ -76,7 +76,7 @@ def export_files(exports: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> Da
         *keep,
         F.coalesce(header, F.array().cast("array<string>")).alias("header"),
         F.slice("_recs", 2, 2147483647).alias("records"),
-    ).withColumn("event_idx", _event_indexes(F.col("header")))
+    ).withColumn("event_idx", event_indexes(F.col("header")))
 
 
 def export_records(exports: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:

@@ -9,7 +9,8 @@ spellings occur; the first non-empty one wins:
 
 Cells are kept as text: strings unchanged, numbers as written in the payload,
 JSON null as NULL. Payloads that are not valid JSON, also those with text after
-the object, are quarantined with their id. Of a repeated key the last value
+the object, and those nested more deeply than the reader can follow (some
+thousand levels) are quarantined with their id. Of a repeated key the last value
 counts. Payloads are read by Python's JSON reader, since Spark's own rewrites
 numbers and refuses repeated keys and very large values.
 """
@@ -40,26 +41,41 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def _cell_text(value, inside: bool = False) -> str | None:
-    """Text of a cell; lists and objects as JSON, with the numbers ``inside`` them as written."""
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str) and not inside:
+def _json_text(value) -> str:
+    """``value`` as JSON with numbers as written, however deeply it is nested."""
+    done: list[str] = []
+    # What is still to be written, last first: values, and finished text in tuples.
+    todo = [value]
+    while todo:
+        item = todo.pop()
+        if isinstance(item, tuple):
+            done.append(item[0])
+        elif isinstance(item, _Number):
+            done.append(str(item))
+        elif isinstance(item, (list, dict)):
+            named = isinstance(item, dict)
+            parts: list = [("{" if named else "[",)]
+            for number, inner in enumerate(item):
+                parts.append((f"{', ' if number else ''}{json.dumps(inner) + ': ' if named else ''}",))
+                parts.append(item[inner] if named else inner)
+            todo.extend(reversed([*parts, ("}" if named else "]",)]))
+        else:
+            done.append(json.dumps(item))
+    return "".join(done)
+
+
+def _cell_text(value) -> str | None:
+    """Text of a cell; lists and objects as JSON."""
+    if isinstance(value, str):
         return value.encode("utf-8", "replace").decode()
-    if value is None and not inside:
-        return None
-    if isinstance(value, list):
-        return "[" + ", ".join(_cell_text(v, True) for v in value) + "]"
-    if isinstance(value, dict):
-        return "{" + ", ".join(f"{json.dumps(k)}: {_cell_text(v, True)}" for k, v in value.items()) + "}"
-    return json.dumps(value)
+    return None if value is None else _json_text(value)
 
 
 def read_envelope(payload: str | None) -> dict:
     """Whether a payload is valid JSON, and its header and rows where it has them."""
     try:
         found = json.loads(payload or "", parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    except ValueError:
+    except (ValueError, RecursionError):
         return {"valid_json": False}
     if not isinstance(found, dict):
         return {"valid_json": True}
@@ -95,7 +111,12 @@ def flatten_envelopes(envelopes: DataFrame, keys: tuple[str, ...] = ("envelope_i
     and ``value``. Short rows give NULL cells; cells beyond the header are
     dropped.
     """
-    parsed = parse_envelopes(envelopes).where(F.col("header").isNotNull() & F.col("rows").isNotNull())
+    return parsed_cells(parse_envelopes(envelopes), keys)
+
+
+def parsed_cells(parsed: DataFrame, keys: tuple[str, ...] = ("envelope_id", "task_name")) -> DataFrame:
+    """:func:`flatten_envelopes` of envelopes that are parsed already."""
+    parsed = parsed.where(F.col("header").isNotNull() & F.col("rows").isNotNull())
     by_row = parsed.select(*keys, "header", F.posexplode("rows").alias("row_no", "row"))
     cells = by_row.select(
         *keys, "row_no", "row", F.posexplode("header").alias("col_no", "column_name")

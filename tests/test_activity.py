@@ -143,18 +143,16 @@ PLAN_JOBS = [
 ]
 
 
-# The ARPU recurrence is the one step that runs in Python: a streaming scan
-# over sorted partitions (MapInPandas); everything else stays in the JVM.
-PYTHON_STEPS = {model_jobs.project_ltv: {"MapInPandas"}}
+# The retention fit, once, and the two scans of the projection run in Python; everything else stays in the JVM.
+PYTHON_STEPS = {model_jobs.project_ltv: {"ArrowEvalPython": 1, "MapInArrow": 2}}
 
 
 @pytest.mark.parametrize("job", PLAN_JOBS, ids=[j.__name__ for j in PLAN_JOBS])
 def test_plans_stay_in_the_jvm_and_partitioned(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    allowed = PYTHON_STEPS.get(job, set())
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct"):
-        if node not in allowed:
-            assert node not in plan
+    allowed = PYTHON_STEPS.get(job, {})
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "CartesianProduct"):
+        assert plan.count(node) == allowed.get(node, 0), node
     assert "Exchange SinglePartition" not in plan
 
 

@@ -14,6 +14,7 @@ from cohortlab.functions.csvtext import csv_line
 from cohortlab.functions.numbers import half_up_percent
 from cohortlab.plans import activity_reports, export_jobs
 from cohortlab.sinks.files import export_result, read_csv_report, read_json_report, write_csv, write_json
+from cohortlab.sources import envelopes as env
 from cohortlab.sources.tables import WAREHOUSE_TABLES
 from compare import assert_same_rows, spark_rows
 
@@ -168,3 +169,15 @@ def test_csv_type_inference(spark, tmp_path):
     write_csv(df, str(tmp_path / "t"))
     back = read_csv_report(spark, str(tmp_path / "t"), infer_types=True)
     assert dict(back.dtypes) == {"i": "int", "d": "double", "s": "string"}
+
+
+def test_deeply_nested_cells_and_payloads(spark):
+    nested = "[" * 2000 + "1e1" + "]" * 2000
+    payloads = [
+        '{"header": ["a"], "rows": [[%s], [{"k": [1.50, null]}]]}' % nested,
+        '{"header": ["a"], "rows": [[%s]]}' % ("[" * 100_000 + "]" * 100_000),
+        '{"header": ["a"], "rows": [["x"]]}',
+    ]
+    frame = spark.createDataFrame([(k, "t", p) for k, p in enumerate(payloads)], "envelope_id long, task_name string, payload string")
+    assert sorted((r.envelope_id, r.row_no, r.value) for r in env.flatten_envelopes(frame).collect()) == [(0, 0, nested), (0, 1, '{"k": [1.50, null]}'), (2, 0, "x")]
+    assert [r.envelope_id for r in env.quarantined_envelopes(frame).collect()] == [1]

@@ -22,6 +22,7 @@ CASES = [
     (ar.daily_active_users, ar.DAILY_ACTIVE_USERS_SQL),
     (ar.user_month_status, ar.USER_MONTH_STATUS_SQL),
     (ar.mau_crosscheck, ar.MAU_CROSSCHECK_SQL),
+    (ar.mau_decline_analysis, ar.MAU_DECLINE_ANALYSIS_SQL),
     (ar.final_kpi_report, ar.FINAL_KPI_REPORT_SQL),
     (ar.cohort_retention_matrix, ar.COHORT_RETENTION_MATRIX_SQL),
     (ar.app_stickiness, ar.APP_STICKINESS_SQL),
