@@ -6,11 +6,11 @@ in it. Hits are counted by identifier, record event label and column name
 (columns with the same name share a count); an identifier without hits is
 reported as one ``('NOT FOUND', '-', 0)`` row.
 
-Matching stays in the JVM and reads its input once. A list of identifiers
-becomes one ``instr`` test per identifier inside the scan stage, after a cheap
-per-record pre-filter; it suits lists as people type them. Identifiers in a
-DataFrame, of any number, are joined with the cells' substrings of the same
-lengths, which carry labels but no cell text.
+The input is read once. A list of identifiers becomes one ``instr`` test per
+identifier inside the scan stage, after a cheap per-record pre-filter; it suits
+lists as people type them. Identifiers in a DataFrame, of any number, are put
+into a filter of bounded size; only parts of cells that pass it are joined with
+the identifiers.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.csvtext import split_cells
+from cohortlab.functions.idfilter import candidate_finder
 from cohortlab.session import materialize
 from cohortlab.sources.csv_exports import (
     export_cells,
@@ -84,17 +85,11 @@ def cell_hits_inline(cells: DataFrame, ids: Sequence[str]) -> DataFrame:
 def cell_hits_join(cells: DataFrame, ids: DataFrame) -> DataFrame:
     """Cells x identifiers for an identifier table: one row per (cell, contained identifier), without the cell's text.
 
-    Each cell is taken apart into its distinct substrings of the lengths that
-    identifiers have; those equal to an identifier are hits.
+    A filter over the identifiers picks the parts of each cell that may be one;
+    only these are joined with the identifiers.
     """
-    lengths = sorted(r[0] for r in ids.select(F.length("target_id")).distinct().collect())
-
-    def substrings(n: int) -> Column:
-        starts = F.when(F.length("cell") >= n, F.sequence(F.lit(1), F.length("cell") - n + 1))
-        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda p: F.substring(F.col("cell"), p, n))
-
-    parts = F.array_distinct(F.concat(F.array().cast("array<string>"), *[substrings(n) for n in lengths]))
-    return cells.withColumn("target_id", F.explode(parts)).drop("cell").join(ids, "target_id")
+    candidates = candidate_finder(ids)
+    return cells.withColumn("target_id", F.explode(candidates("cell"))).drop("cell").join(ids, "target_id")
 
 
 def count_hits(matches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

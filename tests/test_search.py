@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import duckdb
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 import brute
 from cohortlab.functions.csvtext import without_mark, split_cells, split_records
+from cohortlab.functions.idfilter import candidate_finder
 from cohortlab.operators import search
 from cohortlab.plans import log_jobs
 from cohortlab.sources import envelopes
@@ -261,3 +263,17 @@ def test_empty_identifier_table_gives_no_rows(spark):
     out = search.find_ids(_exports(spark, [SMALL_EXPORT]), frame)
     assert out.columns == ["target_id", "event_name", "column_name", "hits"]
     assert out.count() == 0
+
+
+def test_only_parts_that_may_be_identifiers_are_joined(spark):
+    draw = random.Random(9)
+    ids = [str(draw.randrange(10**11, 10**12)) for _ in range(500)] + ["漢字1", "x", "é"]
+    texts = ["".join(draw.choice(["é", "漢字", "1", "23", "x", ids[k % 500]]) for _ in range(12)) for k in range(400)] + [None, ""]
+    find = candidate_finder(spark.createDataFrame([(i,) for i in ids], "id string"))
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", find("t").alias("parts")).collect()
+    false = 0
+    for r in got:
+        true = {i for i in ids if i in (r.t or "")}
+        assert true <= set(r.parts) and len(r.parts) == len(set(r.parts))
+        false += len(set(r.parts) - true)
+    assert false < 0.02 * sum(len(t or "") for t in texts) * 4
