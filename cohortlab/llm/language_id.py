@@ -3,8 +3,8 @@
 Texts are lower-cased and everything but letters becomes a space. Runs of one
 to three characters are hashed into a fixed number of buckets. Training counts
 buckets per language; the log-probability matrix (languages x buckets, at most
-``MAX_LANGUAGES`` x 2^16 values) is sent to the tasks, which score whole
-texts with numpy.
+``MATRIX_VALUES``) is sent to the tasks, which score whole texts with numpy. No
+language is left out: the more there are, the fewer buckets each has.
 
 A text without letters, an empty or a null text is ``und`` with score 0. Rows
 without a language are not learned from. Equal scores go to the language that
@@ -27,7 +27,7 @@ from cohortlab.llm.text import bounded_sample, map_rows
 
 BUCKET_BITS = 16
 ORDERS = 3
-MAX_LANGUAGES = 500
+MATRIX_VALUES = 1 << 25
 UNDETERMINED = "und"
 # Characters looked at together; a longer text is scored in stretches that overlap by an n-gram.
 STRETCH = 1 << 18
@@ -84,15 +84,15 @@ def train(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str
                 [pa.array([name] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(total[seen])], ["lang", "bucket", "n"]
             )
 
-    counts = rows.select("text", "lang").mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    languages = sorted(r.lang for r in frequent.collect())
-    table = np.full((1 << BUCKET_BITS, len(languages)), 0.5)
-    column = {name: i for i, name in enumerate(languages)}
-    learned = counts.where(F.col("lang").isin(languages)).toArrow()
-    for name in languages:
-        part = learned.filter(pa.compute.equal(learned["lang"], name))
-        table[part["bucket"].to_numpy(), column[name]] += part["n"].to_numpy()
+    # As many languages as the sample has rows, at most.
+    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    bits = min(BUCKET_BITS, (MATRIX_VALUES // max(len(languages), 1)).bit_length() - 1)
+    bucket = F.call_function("shiftright", "bucket", F.lit(BUCKET_BITS - bits)).alias("bucket")
+    counts = rows.select("text", "lang").mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", bucket).agg(F.sum("n").alias("n"))
+    table = np.full((1 << bits, len(languages)), 0.5)
+    learned = counts.toArrow()
+    column = np.searchsorted(np.array(languages, object), learned["lang"].to_numpy(zero_copy_only=False)) if languages else []
+    table[learned["bucket"].to_numpy(), column] += learned["n"].to_numpy()
     return LanguageModel(languages, np.log(table / table.sum(axis=0, keepdims=True)).astype(np.float32))
 
 
@@ -105,6 +105,7 @@ def predict(docs: DataFrame, model: LanguageModel, *, key: str = "doc_id", text:
         found = False
         for part in buckets(value):
             found = True
+            part = part >> np.uint64(BUCKET_BITS + 1 - len(matrix).bit_length())
             total += np.bincount(part.astype(np.int64), minlength=len(matrix)) @ matrix if len(part) > len(matrix) else matrix[part].sum(axis=0, dtype=np.float64)
         if not found or not languages:
             return row_key, UNDETERMINED, 0.0

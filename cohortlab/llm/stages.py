@@ -36,7 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop documents of which nothing is left."""
     found = paragraph_dedup.repeated_passages(docs, least=50)
-    found = staged(found, "repeated_passages").select(F.col("doc_id").alias("__key"), "starts", "ends")
+    found = staged(found, "repeated_passages").select(F.col("doc_id").alias("__key"), F.col("starts").alias("__starts"), F.col("ends").alias("__ends"))
 
     @F.arrow_udf("string")
     def cut(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -45,7 +45,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
     joined = docs.join(found, docs["doc_id"] == F.col("__key"), "left")
     columns = [docs[c] for c in docs.columns]
-    shortened = joined.select(*columns, F.col("__key").isNotNull().alias("__cut"), cut(docs["text"], "starts", "ends").alias("__text"))
+    shortened = joined.select(*columns, F.col("__key").isNotNull().alias("__cut"), cut(docs["text"], "__starts", "__ends").alias("__text"))
     shortened = shortened.where("not __cut or trim(__text) != ''")
     shortened = shortened.withColumn("text", F.col("__text"))
     if "n_chars" in docs.columns:
@@ -55,7 +55,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in training order, as often as the mix of sources uses them."""
-    mixed = source_mix.mix_sources(source_mix.document_sizes(docs))
+    mixed = source_mix.mix_sources(staged(source_mix.document_sizes(docs), "document_sizes"))
     return source_mix.training_order(docs, staged(mixed.select("doc_id", "positions"), "mix"))
 
 

@@ -80,24 +80,29 @@ def segments(found: list[tuple[int, float]], background: float) -> list[tuple[in
     ``found`` has the (position, score) of the tokens that score above the
     background. Each segment on the stack keeps the running total before and
     after it; a new token merges back over segments that started lower and
-    ended lower, so each token is put on and taken off the stack once.
+    ended lower. Each also knows the last one before it that started lower, so
+    segments that can no longer be extended are passed over only once, and the
+    scan takes time in proportion to the number of tokens.
     """
     stack: list[tuple[int, int, float, float]] = []
+    lower: list[int] = []
     gained = 0.0
     for count, (place, score) in enumerate(found):
         before = gained + background * (place - count)
         gained += score
         start, after = place, before + score
-        while stack:
-            # Segments that begin no lower can never be extended to the new one.
-            k = len(stack) - 1
+        k = len(stack) - 1
+        while True:
             while k >= 0 and stack[k][2] >= before:
-                k -= 1
+                k = lower[k]
             if k < 0 or stack[k][3] >= after:
                 break
             start, before = stack[k][0], stack[k][2]
-            del stack[k:]
+            earlier = lower[k]
+            del stack[k:], lower[k:]
+            k = earlier
         stack.append((start, place, before, after))
+        lower.append(k)
     return [(a, b, high - low) for a, b, low, high in stack]
 
 
