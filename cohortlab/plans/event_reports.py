@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.operators import daily_reports
 from cohortlab.operators import events as ev
+from cohortlab.session import materialize, new_output_dir
+from cohortlab.sinks.files import export_result
 from cohortlab.sources.tables import load_table
 
 
@@ -25,6 +28,18 @@ def event_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFram
     return ev.event_monthly_active_users(load_table(spark, tables_dir, "event_log"))
 
 
+def daily_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue by registration country, also written as a CSV report under the shared folder."""
+    report = materialize(daily_reports.daily_revenue(load_table(spark, tables_dir, "event_log"), load_table(spark, tables_dir, "user_reg")))
+    export_result(report, new_output_dir(spark, "daily_revenue_report"), "daily_revenue", ["csv"])
+    return report
+
+
+def activity_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players per day and combination of the three sources that record activity."""
+    return daily_reports.reconcile_activity(*(load_table(spark, tables_dir, t) for t in ("event_log", "user_active", "daily_user_info")))
+
+
 def event_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct accounts, event rows and pay total per date of event time."""
     return ev.event_daily_active_users(load_table(spark, tables_dir, "event_log"))
@@ -75,3 +90,33 @@ SELECT CAST(event_time AS DATE) AS event_date, COUNT(DISTINCT account_id) AS dau
        SUM(pay_amount) AS pay_total
 FROM event_log GROUP BY 1
 """
+
+# Revenue, payers and active accounts per date and registration country.
+DAILY_REVENUE_REPORT_SQL = """
+WITH e AS (
+  SELECT account_id, CAST(event_time AS DATE) AS event_date, CASE WHEN NOT isnan(pay_amount) THEN pay_amount END AS amount
+  FROM (SELECT DISTINCT * FROM event_log)),
+firsts AS (SELECT account_id, MIN(event_date) AS first_paid FROM e WHERE amount > 0 AND account_id IS NOT NULL GROUP BY 1),
+country AS (
+  SELECT lcm_id, country_name FROM user_reg WHERE lcm_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) = 1),
+report AS (
+  SELECT event_date, country_name, COUNT(DISTINCT e.account_id) AS active,
+         ROUND(COALESCE(SUM(amount), 0), 2) AS revenue, ROUND(COALESCE(SUM(amount) FILTER (amount < 0), 0), 2) AS refunds,
+         COUNT(DISTINCT e.account_id) FILTER (amount > 0) AS payers,
+         COUNT(DISTINCT e.account_id) FILTER (amount > 0 AND event_date = first_paid) AS first_payers
+  FROM e LEFT JOIN country ON lcm_id = e.account_id LEFT JOIN firsts ON firsts.account_id = e.account_id
+  GROUP BY 1, 2)
+SELECT *, CASE WHEN active > 0 THEN revenue / active END AS arpu FROM report
+"""
+
+# Players per day and combination of sources.
+ACTIVITY_RECONCILIATION_SQL = """
+WITH e AS (SELECT DISTINCT account_id AS player, CAST(strftime(event_time, '%Y%m%d') AS INTEGER) AS day FROM event_log WHERE account_id IS NOT NULL),
+a AS (SELECT DISTINCT lcm_id AS player, day FROM user_active WHERE lcm_id IS NOT NULL),
+d AS (SELECT DISTINCT lcm_id AS player, day FROM daily_user_info WHERE lcm_id IS NOT NULL),
+every AS (SELECT * FROM e UNION SELECT * FROM a UNION SELECT * FROM d)
+SELECT every.day, e.player IS NOT NULL AS in_event_log, a.player IS NOT NULL AS in_user_active, d.player IS NOT NULL AS in_daily_user_info, COUNT(*) AS players
+FROM every LEFT JOIN e USING (player, day) LEFT JOIN a USING (player, day) LEFT JOIN d USING (player, day)
+GROUP BY 1, 2, 3, 4
+"""

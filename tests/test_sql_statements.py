@@ -29,6 +29,8 @@ CASES = [
     (er.event_registrations, er.EVENT_REGISTRATIONS_SQL),
     (er.event_next_day_retention, er.EVENT_NEXT_DAY_RETENTION_SQL),
     (er.event_monthly_active_users, er.EVENT_MONTHLY_ACTIVE_USERS_SQL),
+    (er.daily_revenue_report, er.DAILY_REVENUE_REPORT_SQL),
+    (er.activity_reconciliation, er.ACTIVITY_RECONCILIATION_SQL),
     (er.event_daily_active_users, er.EVENT_DAILY_ACTIVE_USERS_SQL),
     (mj.clean_ltv_input, mj.CLEAN_LTV_INPUT_SQL),
     (mj.clean_ltv_input_missing, mj.CLEAN_LTV_INPUT_MISSING_SQL),
