@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.csvtext import split_cells
 from cohortlab.functions.idfilter import candidate_finder
-from cohortlab.session import materialize
+from cohortlab.session import materialize, observed_rows
 from cohortlab.sources.csv_exports import (
     export_cells,
     export_files,
@@ -123,21 +123,25 @@ def find_ids(exports: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
     )
 
 
+def _search_records(records: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, int]:
+    """Hits in the records of one log, with NOT FOUND rows, and the number of records, counted while they are searched."""
+    id_list = clean_ids(ids)
+    scanned = Observation()
+    counted = records.observe(scanned, F.count(F.lit(1)).alias("rows"))
+    if not any('"' in i for i in id_list):
+        counted = counted.where(_any_match(F.replace(F.col("record"), F.lit('"'), F.lit("")), id_list))
+    hits = materialize(count_hits(cell_hits_inline(export_cells(with_cells(counted), ()), id_list)))
+    return add_not_found(hits, ids_frame(records.sparkSession, id_list)), observed_rows(scanned, records)
+
+
 def find_ids_in_log(records: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Hits per identifier, event label and column over the records of one log, read once.
 
     ``records`` come from :func:`cohortlab.sources.csv_ranges.read_log_records`.
-    ``records_scanned``, the same on every row, is their number; it is counted
-    while they are searched.
+    ``records_scanned``, the same on every row, is their number.
     """
-    id_list = clean_ids(ids)
-    scanned = Observation("log search")
-    counted = records.observe(scanned, F.count(F.lit(1)).alias("records"))
-    if not any('"' in i for i in id_list):
-        counted = counted.where(_any_match(F.replace(F.col("record"), F.lit('"'), F.lit("")), id_list))
-    hits = materialize(count_hits(cell_hits_inline(export_cells(with_cells(counted), ()), id_list)))
-    found = add_not_found(hits, ids_frame(records.sparkSession, id_list))
-    return found.withColumn("records_scanned", F.lit(scanned.get["records"]).cast("long"))
+    found, scanned = _search_records(records, ids)
+    return found.withColumn("records_scanned", F.lit(scanned).cast("long"))
 
 
 def find_ids_by_file(exports: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
@@ -197,15 +201,10 @@ def log_seek(exports: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, DataFra
     latest = latest_csv_file(exports).first()
     # Only the chosen file's text is read, and once.
     chosen = exports.where(F.col("path") == (latest.path if latest else None)).where(F.col("modified_at") == (latest.modified_at if latest else None))
-    chosen = materialize(chosen.limit(1))
-    files = export_files(chosen, ("file_id", "path"))
-    scan = files.select(
-        "file_id",
-        "path",
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.size("records").cast("long").alias("records"),
-    )
-    return scan, find_ids(chosen, ids)
+    hits, records = _search_records(export_records(chosen.limit(1)), ids)
+    found = [(latest.file_id, latest.path, latest.path.rpartition("/")[2], records)] if latest else []
+    scan = exports.sparkSession.createDataFrame(found, "file_id long, path string, file_name string, records long")
+    return scan, hits.orderBy("target_id", F.col("hits").desc(), "event_name", "column_name")
 
 
 def log_scan_summary(exports: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ import tempfile
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,3 +51,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def observed_rows(observation: Observation, df: DataFrame) -> int:
+    """Rows of ``df``, counted under the name ``rows`` by ``observation`` while it was computed.
+
+    Spark drops the observation from a plan that it knows to be empty; then the
+    rows are counted by themselves.
+    """
+    try:
+        return observation.get["rows"]
+    except Py4JJavaError:
+        return df.count()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.functions.csvtext import BYTE_ORDER_MARK
-from cohortlab.session import run_stamp
+from cohortlab.session import observed_rows, run_stamp
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Formats the exporter writes, and the separator of each delimited one.
@@ -154,7 +154,7 @@ def export_result(
                     write_json(out, path)
                 else:
                     write_csv(out, path, sep=DELIMITED_FORMATS[fmt])
-                rows = counted.get["rows"] if rows is None else rows
+                rows = observed_rows(counted, cached) if rows is None else rows
                 records.append(ExportRecord(fmt, "written", rows, path, columns=len(cached.columns)))
             except Exception as exc:  # every format is tried before failing
                 records.append(ExportRecord(fmt, "failed", None, path, str(exc)))

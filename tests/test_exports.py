@@ -181,3 +181,11 @@ def test_deeply_nested_cells_and_payloads(spark):
     frame = spark.createDataFrame([(k, "t", p) for k, p in enumerate(payloads)], "envelope_id long, task_name string, payload string")
     assert sorted((r.envelope_id, r.row_no, r.value) for r in env.flatten_envelopes(frame).collect()) == [(0, 0, nested), (0, 1, '{"k": [1.50, null]}'), (2, 0, "x")]
     assert [r.envelope_id for r in env.quarantined_envelopes(frame).collect()] == [1]
+
+
+def test_results_known_to_be_empty_are_written(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for k, result in enumerate((spark.sql("SELECT 1 AS x WHERE false"), spark.range(5).where("id > 9"), spark.createDataFrame([], "x int"))):
+        records = export_result(result, f"{folder}/{k}", "empty", ["csv", "json"])
+        assert [(r.status, r.rows) for r in records] == [("written", 0), ("written", 0)]
+        assert export_result(result, f"{folder}/{k}", "one", ["tsv"])[0].rows == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import random
 import tempfile
@@ -61,3 +62,12 @@ def test_part_files_each_have_a_header(spark):
     spark.range(100).selectExpr("cast(id as string) uid", "'login' event_name").repartition(4).write.option("header", True).csv(f"{folder}/log")
     found = search.find_ids_in_log(read_log_records(spark, f"{folder}/log"), ["99", "login"])
     assert sorted(map(tuple, found.collect())) == [("99", "login", "uid", 1, 100), ("login", "login", "event_name", 100, 100)]
+
+
+def test_the_newest_log_may_be_empty_or_missing(spark):
+    schema = "file_id long, path string, modified_at timestamp_ntz, body string"
+    for body, records in ((None, None), ("", 0), ("uid,event_name\n", 0), ("uid,event_name\n8,login\n\n9,x\n", 2)):
+        rows = [] if body is None else [(1, "a/x.CSV", dt.datetime(2024, 1, 1), body)]
+        scan, hits = search.log_seek(spark.createDataFrame(rows, schema), ["7"])
+        assert [tuple(r) for r in scan.collect()] == ([] if records is None else [(1, "a/x.CSV", "x.CSV", records)])
+        assert [tuple(r) for r in hits.collect()] == [("7", "NOT FOUND", "-", 0)]
