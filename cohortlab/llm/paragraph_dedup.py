@@ -1,20 +1,23 @@
 """Passages that repeat across documents: paragraph banding, exact confirmation and removal.
 
-Lines are paragraphs; a longer one is cut after the word pairs that have the
-smallest hash of their surroundings, about every 12 words. The cuts follow the
-words alone, so a passage is cut alike wherever it stands, also in the middle of
-other text, and any 50 words hold a whole paragraph. One under five words goes
-on to the next cut. Paragraphs are sketched by the smallest hashes of their
-word runs; paragraphs that agree in one of three bands are candidates. Bands of one hash
-find 99 % of the pairs at similarity 0.8, and every exact copy. Candidates are
-confirmed on their full sets and grouped into components.
-
-The first document of a component (by id) keeps its text. In any other, the
-match is extended word by word as far as it agrees with the first, matches that
-touch are joined, and what reaches ``least`` words is a repeated passage.
-Repeats within one document are left alone.
+Three kinds of repeats are found, each of ``least`` words or more:
+
+* Whole texts. All but the first (by document id) with the same words are one passage.
+* Paragraphs, that is lines. Each is sketched by the smallest hashes of its word
+  runs; paragraphs that agree in a band are candidates, confirmed on their full
+  sets and grouped into components. The first document of a component keeps its
+  paragraph. The bands find 99 % of the pairs at similarity 0.8.
+* Equal words anywhere, also in the middle of lines. Short pieces are chosen by
+  the words alone, so that any ``least`` words hold one. Where another document
+  has the same piece, all stretches of ``least`` words around it are compared by
+  64-bit hashes, and the first document with a stretch keeps it.
+
+Stretches that touch are joined if the same document keeps them, so a passage
+is never put together from parts of several documents. Passages kept by
+different documents may overlap. Repeats within one document are left alone.
 
 Null and blank texts have no passages. Rows without an id take no part.
+Repeated rows count once; different texts with one id are told apart by ``text_id``.
 """
 
 from __future__ import annotations
@@ -22,25 +25,24 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import candidate_groups
 from cohortlab.llm.sketch_dedup import similar_components
-from cohortlab.llm.text import map_rows, mix, shingles, staged, word_hashes, words
+from cohortlab.llm.text import map_rows, mix, staged, word_hashes, words
 
 WIDTH = 5
 PERCENT = 80
-BANDS = 3
-# Word pairs in a row of which the one with the smallest hash ends a paragraph. Any 2 * WINDOW + 5
-# words hold two such pairs that are five words or more apart, whatever stands around them.
-WINDOW = 22
-# Words on either side of a paragraph by which a match can be extended.
-CONTEXT = 48
+BANDS = 5
+BAND_SIZE = 2
+# Words of a piece that is looked for in other documents.
+PIECE = 14
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Odd factors, each of which puts the word runs in another order.
-_SEEDS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
+_SEEDS = mix(np.arange(1, BANDS * BAND_SIZE + 1, dtype=np.uint64)) | np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -53,153 +55,163 @@ def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[:-rest], x[rest:]) if rest else x
 
 
-def _cuts(hashes: np.ndarray) -> np.ndarray:
-    """Word numbers after the pairs that have the smallest hash of some ``WINDOW`` pairs in a row."""
-    pairs = mix(hashes[1:] + np.uint64(3) * hashes[:-1])
-    if len(pairs) < WINDOW:
-        return np.zeros(0, np.int64)
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    return np.flatnonzero(_slid(np.r_[edge, _slid(pairs, WINDOW, np.minimum), edge], WINDOW, np.maximum) == pairs) + 2
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` words, put together from runs of 1, 2, 4, ... words."""
+    count = len(hashes) - width + 1
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    out, done, span = np.zeros(count, np.uint64), 0, 1
+    while True:
+        factor = np.uint64(pow(_BASE, span, 1 << 64))
+        if width & span:
+            out = out * factor + hashes[done : done + count]
+            done += span
+        if done == width:
+            return mix(out)
+        hashes = hashes[:-span] * factor + hashes[span:]
+        span *= 2
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and the first word and the end of each paragraph, as rows."""
+def pieces(hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the pieces: those with the smallest hash of all that some ``least`` words hold."""
+    size = min(PIECE, least)
+    runs = run_hashes(hashes, size)
+    width = least - size + 1
+    if len(runs) < width:
+        return np.zeros(0, np.int64), runs[:0]
+    edge = np.zeros(width - 1, np.uint64)
+    starts = np.flatnonzero(_slid(np.r_[edge, _slid(runs, width, np.minimum), edge], width, np.maximum) == runs)
+    return starts, runs[starts]
+
+
+def stretches(hashes: np.ndarray, least: int, shared: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of all stretches of ``least`` words that hold a piece whose hash is in ``shared``."""
+    starts, found = pieces(hashes, least)
+    starts = starts[np.isin(found.view(np.int64), shared)]
+    count = len(hashes) - least + 1
+    edges = np.zeros(count + 1, np.int64)
+    np.add.at(edges, np.maximum(starts + min(PIECE, least) - least, 0), 1)
+    np.add.at(edges, np.minimum(starts + 1, count), -1)
+    chosen = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+    return chosen, run_hashes(hashes, least)[chosen]
+
+
+def banded(text: str | None, least: int = WIDTH, hashes: np.ndarray | None = None) -> tuple[np.ndarray, list[int]]:
+    """First word and end of each paragraph of ``least`` words or more, and their bands, ``BANDS`` each."""
     value = text or ""
-    hashes = word_hashes(words(value))
-    if len(hashes) < WIDTH:
-        return hashes, np.zeros((0, 2), np.int64)
-    cuts = _cuts(hashes)
-    lines = np.cumsum([len(line.encode().split()) for line in value.split("\n")])
-    spans = []
-    # Cuts alone as well, so that a passage is also found where its lines break elsewhere.
-    for bounds in (cuts, np.unique(np.r_[0, cuts, lines])):
-        ends = np.searchsorted(bounds, bounds + WIDTH)
-        whole = ends < len(bounds)
-        spans.append(np.stack([bounds[whole], bounds[ends[whole]]], axis=1))
-    return hashes, np.unique(np.concatenate(spans), axis=0)
-
-
-def banded(text: str | None) -> tuple[list[int], list[int]]:
-    """Numbers of the paragraphs, and their bands, ``BANDS`` each."""
-    hashes, spans = paragraphs(text)
+    hashes = word_hashes(words(value)) if hashes is None else hashes
+    ends = np.cumsum([len(line.encode().split()) for line in value.split("\n")])
+    spans = np.stack([np.r_[0, ends[:-1]], ends], axis=1)
+    spans = spans[spans[:, 1] - spans[:, 0] >= max(least, WIDTH)]
     if not len(spans):
-        return [], []
-    runs = hashes[: len(hashes) - WIDTH + 1].copy()
-    for k in range(1, WIDTH):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[k : len(hashes) - WIDTH + 1 + k]
-    runs = mix(runs)
+        return spans, []
+    runs = run_hashes(hashes, WIDTH)
     # Runs that reach into the next paragraph are left out by ending each slice early.
     edges = (spans - [0, WIDTH - 1]).ravel()
-    bands = []
-    for seed in _SEEDS:
-        order = np.r_[runs * seed, np.uint64(0)]
-        bands.append(mix(np.minimum.reduceat(order, edges)[::2] + seed))
-    return list(range(len(spans))), np.stack(bands, axis=1).ravel().view(np.int64).tolist()
-
-
-def _candidates(docs: DataFrame) -> DataFrame:
-    """Paragraphs that share a band with another one, with their text and the words around them."""
-    bands = staged(map_rows(docs, lambda doc, text: (doc, *banded(text)), "doc bigint, numbers array<int>, bands array<bigint>"), "paragraph_bands")
-    each = bands.select("doc", F.posexplode("bands").alias("place", "bucket"), "numbers")
-    number = F.element_at("numbers", F.floor(F.col("place") / BANDS).cast("int") + 1)
-    groups = candidate_groups(each.select("bucket", F.xxhash64("doc", number).alias("id")))
-    named = bands.select("doc", F.explode("numbers").alias("number")).withColumn("id", F.xxhash64("doc", "number"))
-    chosen = named.join(groups, "id").groupBy("doc").agg(F.collect_list(F.struct("number", "id", "component")).alias("p"))
-
-    def cut(doc: int, text: str, numbers: list[int], ids: list[int], groups: list[int]) -> tuple:
-        hashes, spans = paragraphs(text)
-        tokens, marks = words(text), hashes.astype("<u2")
-        first, last = spans[numbers].T.tolist()
-        return (
-            doc, ids, groups, first, last, [b" ".join(tokens[a:b]).decode() for a, b in zip(first, last, strict=True)],
-            [marks[max(0, a - CONTEXT) : a][::-1].tobytes() for a in first], [marks[a:b].tobytes() for a, b in zip(first, last, strict=True)],
-            [marks[b : b + CONTEXT].tobytes() for b in last],
-        )
-
-    kinds = "doc bigint, id array<bigint>, group array<bigint>, first array<int>, last array<int>, text array<string>, before array<binary>, own array<binary>, after array<binary>"
-    texts = map_rows(docs.join(chosen, "doc").select("doc", "text", "p.number", "p.id", "p.component"), cut, kinds)
-    columns = ["id", "group", "first", "last", "text", "before", "own", "after"]
-    cuts = texts.select("doc", F.explode(F.arrays_zip(*columns)).alias("p")).select("doc", *[F.col(f"p.{c}").alias(c) for c in columns])
-    return staged(cuts.withColumn("content", F.xxhash64("text")), "paragraphs")
-
-
-def agreeing(one: bytes, other: bytes) -> int:
-    """How many words agree from the start on, given by 16 bits of their hashes each."""
-    length = min(len(one), len(other)) // 2
-    differ = np.flatnonzero(np.frombuffer(one, "<u2", length) != np.frombuffer(other, "<u2", length))
-    return int(differ[0]) if len(differ) else length
-
-
-def reach(before: bytes, own: bytes, after: bytes, b: bytes, o: bytes, a: bytes) -> tuple[int, int]:
-    """How many words a match with another paragraph (``o`` between ``b`` and ``a``) goes on before and after ``own``.
-
-    Less than 0 where similar paragraphs differ at their ends. All words are
-    given by 16 bits of their hashes, those before a paragraph from its start on.
-    """
-    if own == o:
-        return agreeing(before, b), agreeing(after, a)
-    size = 2 * WIDTH
-    places = {o[k : k + size]: k for k in range(0, len(o) - size + 1, 2)}
-    common = [(k, places[own[k : k + size]]) for k in range(0, len(own) - size + 1, 2) if own[k : k + size] in places]
-    if not common:
-        return 0, -(len(own) // 2)
-    (i, k), (j, m) = common[0], common[-1]
-    back = lambda x: np.frombuffer(x, "<u2")[::-1].tobytes()
-    return agreeing(back(own[:i]) + before, back(o[:k]) + b) - i // 2, agreeing(own[j:] + after, o[m:] + a) - (len(own) - j) // 2
+    smallest = np.stack([np.minimum.reduceat(np.r_[runs * seed, np.uint64(0)], edges)[::2] for seed in _SEEDS], axis=1)
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(spans), axis=0)
+    for k in range(BAND_SIZE):
+        bands = mix(bands + smallest[:, k::BAND_SIZE])
+    return spans, bands.ravel().view(np.int64).tolist()
+
+
+def _marks(rows: DataFrame, least: int) -> DataFrame:
+    """Per text its number of words, a hash of them all, its pieces, and its paragraphs with their bands."""
+
+    def mark(row: int, doc: int, text: str) -> tuple:
+        hashes = word_hashes(words(text))
+        if len(hashes) < least:
+            return row, doc, 0, 0, [], [], [], [], []
+        spans, bands = banded(text, least, hashes)
+        own = [int(run_hashes(hashes[a:b], b - a).view(np.int64)[0]) for a, b in spans.tolist()]
+        whole = int(run_hashes(hashes, len(hashes)).view(np.int64)[0])
+        found = np.unique(pieces(hashes, least)[1]).view(np.int64)
+        return row, doc, len(hashes), whole, found, own, spans[:, 0].tolist(), spans[:, 1].tolist(), bands
+
+    kinds = "row bigint, doc bigint, size int, whole bigint, pieces array<bigint>, own array<bigint>, first array<int>, last array<int>, bands array<bigint>"
+    return staged(map_rows(rows.select("row", "doc", "text"), mark, kinds).where("size > 0"), "passage_marks")
+
+
+def _paragraphs(marks: DataFrame) -> DataFrame:
+    """(``own``, ``row``, ``doc``, ``first``, ``last``, ``bands``) per paragraph."""
+    each = marks.select("row", "doc", "bands", F.posexplode(F.arrays_zip("own", "first", "last")).alias("place", "p"))
+    return each.select("p.own", "row", "doc", "p.first", "p.last", F.slice("bands", F.col("place") * BANDS + 1, F.lit(BANDS)).alias("bands"))
 
 
 def repeated_passages(docs: DataFrame, *, least: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``doc_id``, ``first_doc_ids``, ``starts``, ``ends``): passages of each document that an earlier one has.
+    """(``doc_id``, ``first_doc_ids``, ``starts``, ``ends``, ``text_id``): passages of each document that an earlier one has.
 
     ``starts`` and ``ends`` are word numbers (end exclusive); ``first_doc_ids``
-    are the documents that keep the passages. Documents without repeated
-    passages have no row.
+    are the documents that keep the passages; ``text_id`` is ``text_id(key, text)``.
+    Documents without repeated passages have no row.
     """
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
-    pieces = _candidates(rows)
-    # Copies stand behind one of them; only different paragraphs need comparing.
-    heads = pieces.groupBy("group", "content").agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
-    heads = staged(heads, "distinct_paragraphs")
-    several = heads.groupBy("group").count().where(F.col("count") > 1).select("group")
-    compared = heads.join(several, "group")
-    found = similar_components(compared.select("id", F.col("group").alias("component")), compared.select("id", "text"), WIDTH, PERCENT)
-    classes = heads.join(found, "id", "left").select("group", "content", F.coalesce("component", "id").alias("component"))
-    around = pieces.select("id", "before", "own", "after")
-    slim = pieces.select("id", "doc", "first", "last", "group", "content").join(classes, ["group", "content"]).drop("group", "content")
-    origin = slim.groupBy("component").agg(F.min(F.struct("doc", "first", "id")).alias("origin"))
-    later = slim.join(origin, "component").where("doc > origin.doc").select("id", "doc", "first", "last", F.col("origin.doc").alias("source"), F.col("origin.id").alias("from"))
-    later = staged(later, "repeated_paragraphs")
-    both = later.join(around, "id").join(around.select(F.col("id").alias("from"), F.col("before").alias("b"), F.col("own").alias("o"), F.col("after").alias("a")), "from")
-
-    def extend(doc: int, first: int, last: int, source: int, *around: bytes) -> tuple:
-        left, right = reach(*around)
-        return doc, source, first - left, last + right
-
-    matches = map_rows(both.select("doc", "first", "last", "source", "before", "own", "after", "b", "o", "a"), extend, "doc bigint, source bigint, first int, last int")
-    by_doc = matches.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "last", "source"))).alias("m"))
-
-    def join(doc: int, firsts: list[int], lasts: list[int], sources: list[int]) -> tuple:
-        joined: list[list] = []
-        for first, last, source in zip(firsts, lasts, sources, strict=True):
-            if joined and first <= joined[-1][1]:
-                joined[-1][1] = max(joined[-1][1], last)
-                joined[-1][2] = min(joined[-1][2], source)
-            else:
-                joined.append([first, last, source])
-        kept = [x for x in joined if x[1] - x[0] >= least]
-        return doc, [x[2] for x in kept], [x[0] for x in kept], [x[1] for x in kept]
-
-    merged = map_rows(by_doc.select("doc", "m.first", "m.last", "m.source"), join, "doc_id bigint, first_doc_ids array<bigint>, starts array<int>, ends array<int>")
-    return merged.where(F.size("starts") > 0)
+    rows = docs.select(text_id(key, text).alias("row"), F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
+    marks = _marks(rows, least)
+
+    # Whole texts: only the first of each is looked at further.
+    first = staged(marks.groupBy("whole").agg(F.min(F.struct("doc", "row")).alias("origin")), "distinct_texts")
+    copies = marks.select("row", "doc", "size", "whole").join(first, "whole").where("doc > origin.doc")
+    copies = copies.select("row", "doc", F.lit(0).alias("first"), F.col("size").alias("last"), F.col("origin.doc").alias("source"))
+    marks = marks.join(first.select(F.col("origin.row").alias("row")), "row", "left_semi")
+
+    # Similar paragraphs: equal ones stand behind the first of them.
+    paragraphs = _paragraphs(marks)
+    heads = staged(paragraphs.groupBy("own", "bands").agg(F.min(F.struct("doc", "row", "first", "last")).alias("at")), "distinct_paragraphs")
+    groups = staged(candidate_groups(heads.select(F.explode("bands").alias("bucket"), F.col("own").alias("id"))), "paragraph_groups")
+    compared = heads.join(groups, F.col("own") == F.col("id")).groupBy("at.row").agg(F.collect_list(F.struct("id", "at.first", "at.last")).alias("p"))
+
+    # Pieces that several documents have.
+    found = marks.select("row", "doc", F.explode("pieces").alias("piece"))
+    several = found.groupBy("piece").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("piece")
+    shared = found.join(several, "piece").groupBy("row").agg(F.collect_set("piece").alias("shared"))
+
+    def look(row: int, doc: int, text: str, shared: list[int] | None, ids: list[int] | None, first: list[int] | None, last: list[int] | None) -> tuple:
+        tokens = words(text)
+        starts, hashes = stretches(word_hashes(tokens), least, shared or [])
+        return row, doc, starts, hashes.view(np.int64), ids or [], [b" ".join(tokens[a:b]).decode() for a, b in zip(first or [], last or [], strict=True)]
+
+    wanted = rows.join(shared.join(compared, "row", "full"), "row").select("row", "doc", "text", "shared", "p.id", "p.first", "p.last")
+    looked = staged(map_rows(wanted, look, "row bigint, doc bigint, starts array<int>, hashes array<bigint>, ids array<bigint>, texts array<string>"), "passage_candidates")
+
+    texts = looked.select(F.explode(F.arrays_zip("ids", "texts")).alias("p")).select(F.col("p.ids").alias("id"), F.col("p.texts").alias("text")).dropDuplicates(["id"])
+    similar = similar_components(groups, texts, WIDTH, PERCENT).withColumnRenamed("id", "own")
+    members = paragraphs.drop("bands").join(similar, "own")
+    kept = members.groupBy("component").agg(F.min("doc").alias("source"))
+    alike = members.join(kept, "component").where("doc > source").select("row", "doc", "first", "last", "source")
+
+    each = looked.select("row", "doc", F.explode(F.arrays_zip("starts", "hashes")).alias("s")).select("row", "doc", F.col("s.starts").alias("first"), F.col("s.hashes").alias("hash"))
+    sources = each.groupBy("hash").agg(F.min("doc").alias("source"), F.max("doc").alias("b")).where("source < b").drop("b")
+    equal = each.join(sources, "hash").where("doc > source").select("row", "doc", "first", (F.col("first") + least).alias("last"), "source")
+
+    spans = copies.union(alike).union(equal).groupBy("row", "doc").agg(F.collect_set(F.struct("source", "first", "last")).alias("m"))
+    merged = map_rows(spans.select("row", "doc", "m.source", "m.first", "m.last"), _joined, "text_id bigint, doc_id bigint, first_doc_ids array<bigint>, starts array<int>, ends array<int>")
+    return merged.select("doc_id", "first_doc_ids", "starts", "ends", "text_id")
+
+
+def text_id(key: str, text: str) -> Column:
+    """Number that tells texts with the same document id apart."""
+    return F.xxhash64(F.col(key).cast("long"), F.col(text))
+
+
+def _joined(row: int, doc: int, sources: list[int], firsts: list[int], lasts: list[int]) -> tuple:
+    """Passages in order of their starts; those of one source that touch become one."""
+    joined: list[list[int]] = []
+    for source, first, last in sorted(zip(sources, firsts, lasts, strict=True)):
+        if joined and joined[-1][2] == source and first <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last, source])
+    joined.sort()
+    return row, doc, [x[2] for x in joined], [x[0] for x in joined], [x[1] for x in joined]
 
 
 def without_passages(text: str | None, starts: list[int] | None, ends: list[int] | None) -> str | None:
-    """``text`` without the words from each start to before each end; the rest stays as it is."""
+    """``text`` without the words from each start to before each end, given in order of the starts; the rest stays as it is."""
     if not text or starts is None:
         return text
     spans = [m.span() for m in _WORD.finditer(text)]
     kept, place = [], 0
     for start, end in zip(starts, ends, strict=True):
-        kept.append(text[place : spans[start][0]])
-        place = spans[end][0] if end < len(spans) else len(text)
+        kept.append(text[place : max(place, spans[start][0])])
+        place = max(place, spans[end][0] if end < len(spans) else len(text))
     return "".join([*kept, text[place:]])

@@ -36,14 +36,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop documents of which nothing is left."""
     found = paragraph_dedup.repeated_passages(docs, least=50)
-    found = staged(found, "repeated_passages").select(F.col("doc_id").alias("__key"), F.col("starts").alias("__starts"), F.col("ends").alias("__ends"))
+    found = staged(found, "repeated_passages").select(F.col("text_id").alias("__key"), F.col("starts").alias("__starts"), F.col("ends").alias("__ends"))
 
     @F.arrow_udf("string")
     def cut(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in parts:
             yield pa.array((paragraph_dedup.without_passages(*row) for row in zip(*map(values, columns), strict=True)), pa.string())
 
-    joined = docs.join(found, docs["doc_id"] == F.col("__key"), "left")
+    joined = docs.join(found, paragraph_dedup.text_id("doc_id", "text") == F.col("__key"), "left")
     columns = [docs[c] for c in docs.columns]
     shortened = joined.select(*columns, F.col("__key").isNotNull().alias("__cut"), cut(docs["text"], "__starts", "__ends").alias("__text"))
     shortened = shortened.where("not __cut or trim(__text) != ''")

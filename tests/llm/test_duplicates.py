@@ -82,6 +82,51 @@ def test_every_passage_of_50_words_in_mid_line_is_found(spark):
     assert {r.doc_id: (r.first_doc_ids, r.starts, r.ends) for r in got} == expected
 
 
+def brute_repeats(texts, least):
+    """Words of each document that lie in ``least`` words which an earlier one has."""
+    seen, out = {}, {}
+    for doc, text in sorted(texts):
+        tokens = text.split()
+        runs = [tuple(tokens[k : k + least]) for k in range(len(tokens) - least + 1)]
+        out[doc] = {w for k, r in enumerate(runs) if seen.get(r, doc) < doc for w in range(k, k + least)}
+        for r in runs:
+            seen.setdefault(r, doc)
+    return out
+
+
+def test_passages_spread_over_earlier_documents_match_brute_force(spark):
+    draw = random.Random(5)
+    text = lambda n: " ".join("".join(draw.choice("abcdefgh") for _ in range(9)) for _ in range(n))
+    texts = []
+    for k in range(0, 400, 4):
+        passage = text(draw.randrange(60, 90)).split()
+        half, part = len(passage) // 2, draw.randrange(10, 60)
+        # Two documents hold a half each, one holds some of it, and the last all of it.
+        for n, words in enumerate((passage[:half], passage[half:] if k % 8 else passage, passage[:part], passage)):
+            texts.append((k + n, f"{text(draw.randrange(40))} {' '.join(words)} {text(draw.randrange(40))}".strip()))
+    got = paragraph_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    by_doc = dict(texts)
+    for r in got:
+        for source, a, b in zip(r.first_doc_ids, r.starts, r.ends, strict=True):
+            assert source < r.doc_id and " ".join(by_doc[r.doc_id].split()[a:b]) in by_doc[source]
+    found = {r.doc_id: {w for a, b in zip(r.starts, r.ends, strict=True) for w in range(a, b)} for r in got}
+    assert found == {k: v for k, v in brute_repeats(texts, 50).items() if v}
+
+
+def test_similar_paragraphs_and_repeated_ids(spark):
+    draw = random.Random(6)
+    text = lambda n: " ".join("".join(draw.choice("abcdefgh") for _ in range(9)) for _ in range(n))
+    line, tail = text(80), text(9)
+    changed = " ".join("new" if k == 40 else w for k, w in enumerate(line.split()))
+    rows = [(1, line), (2, f"{tail}\n{changed}"), (2, tail), (2, f"{tail}\n{changed}"), (3, line), (4, text(80)), (None, line), (5, None), (6, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.first_doc_ids, r.starts, r.ends) for r in paragraph_dedup.repeated_passages(docs).collect()]
+    assert sorted(got) == [(2, [1], [9], [89]), (3, [1], [0], [80])]
+    left = stages.without_repeated_passages(spark, docs, "").collect()
+    assert sorted(r.text.strip() for r in left if r.doc_id == 2) == [tail] * 3
+    assert paragraph_dedup.repeated_passages(docs.limit(0)).collect() == []
+
+
 def test_bands_find_nearly_all_paragraphs_at_similarity_four_fifths():
     found = 0
     for k in range(3000):
