@@ -18,6 +18,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Rows handed back to Spark at once, by the bytes of the texts behind them.
 BATCH_BYTES = 8 << 20
 
+# Size of the table that is sent to every task to tell likely keys, 8 MB.
+MOST_BITS = 1 << 26
+
 
 def words(text: str | None) -> list[bytes]:
     """Words of ``text`` with A-Z lower-cased; none for null or blank text."""
@@ -72,6 +75,30 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_in(keys: DataFrame) -> Callable[[str | Column], Column]:
+    """A function from a column of 64-bit hashes to whether ``keys``, one column of them, may hold the value.
+
+    It tells what a join can drop before its shuffle. The table behind it has 16
+    bits a key, ``MOST_BITS`` at most: with more keys it lets more others through,
+    and never drops one of its own.
+    """
+    spark, key = keys.sparkSession, F.col(keys.columns[0])
+    bits = 1 << max(6, (min(16 * keys.count(), MOST_BITS) - 1).bit_length())
+    place = F.pmod(key, F.lit(bits))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    filled = keys.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(bits // 64, np.int64)
+    table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    shared = spark.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def likely(column: pa.Array) -> pa.Array:
+        place = np.asarray(column.fill_null(0)) % bits
+        return pa.array(shared.value[place >> 6] >> (place & 63) & 1 == 1)
+
+    return likely
+
+
 def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str, setup: Callable[[], tuple] = tuple) -> DataFrame:
     """Apply ``function`` to every row's values and return its tuples as rows of ``schema``.
 

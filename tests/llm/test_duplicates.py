@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from cohortlab.llm import paragraph_dedup, sketch_dedup, stages, vector_dedup, vector_search
+from cohortlab.llm.text import likely_in
 
 
 def smallest_reachable(ids, linked):
@@ -82,6 +83,14 @@ def test_every_passage_of_50_words_in_mid_line_is_found(spark):
     assert {r.doc_id: (r.first_doc_ids, r.starts, r.ends) for r in got} == expected
 
 
+def test_likely_keys_include_all_keys(spark):
+    keys = spark.range(-500, 500).selectExpr("xxhash64(id) as k")
+    others = spark.range(1000, 11000).selectExpr("xxhash64(id) as k")
+    likely = likely_in(keys)
+    assert keys.where(likely("k")).count() == 1000 and others.where(likely("k")).count() < 1000
+    assert others.where(likely_in(keys.limit(0))("k")).count() == 0
+
+
 def brute_repeats(texts, least):
     """Words of each document that lie in ``least`` words which an earlier one has."""
     seen, out = {}, {}
