@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.operators import daily_reports
+from cohortlab.operators import daily_reports, players
 from cohortlab.operators import events as ev
 from cohortlab.session import materialize, new_output_dir
 from cohortlab.sinks.files import export_result
@@ -45,6 +45,21 @@ def event_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.event_daily_active_users(load_table(spark, tables_dir, "event_log"))
 
 
+def id_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player behind each pair of tracking id and game account."""
+    return players.map_identities(load_table(spark, tables_dir, "event_log"))
+
+
+def playtime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players, sessions and seconds played per date and registration country."""
+    return players.playtime(load_table(spark, tables_dir, "event_log"), load_table(spark, tables_dir, "user_reg"))
+
+
+def new_player_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new players finish the tutorial, gain a level and pay in their first week."""
+    return players.new_player_funnel(load_table(spark, tables_dir, "event_log"), load_table(spark, tables_dir, "user_reg"))
+
+
 # --- DuckDB statements of what the jobs return (tables as views under their names) ---
 
 # Each account's first event date, event count and earliest registration.
@@ -120,3 +135,45 @@ SELECT every.day, e.player IS NOT NULL AS in_event_log, a.player IS NOT NULL AS
 FROM every LEFT JOIN e USING (player, day) LEFT JOIN a USING (player, day) LEFT JOIN d USING (player, day)
 GROUP BY 1, 2, 3, 4
 """
+
+# Sessions end where an account's next event comes more than half an hour later.
+PLAYTIME_REPORT_SQL = """
+WITH times AS (SELECT DISTINCT account_id, event_time FROM event_log WHERE account_id IS NOT NULL),
+marked AS (
+  SELECT account_id, event_time,
+         event_time - LAG(event_time) OVER w <= INTERVAL 30 MINUTE AS goes_on
+  FROM times
+  WINDOW w AS (PARTITION BY account_id ORDER BY event_time)),
+numbered AS (
+  SELECT account_id, event_time,
+         SUM(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY account_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS n
+  FROM marked),
+sessions AS (
+  SELECT account_id, MIN(event_time) AS began, date_diff('microsecond', MIN(event_time), MAX(event_time)) / 1e6 AS seconds
+  FROM numbered GROUP BY account_id, n),
+r AS (
+  SELECT lcm_id, country_name, ROW_NUMBER() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) AS rn
+  FROM user_reg)
+SELECT CAST(began AS DATE) AS session_date, country_name, COUNT(DISTINCT account_id) AS players,
+       COUNT(*) AS sessions, SUM(seconds) AS play_seconds, MAX(seconds) AS longest_seconds
+FROM sessions LEFT JOIN r ON r.lcm_id = account_id AND rn = 1
+GROUP BY 1, 2
+"""
+
+# Each step counts only players who took the one before, in their first seven days.
+NEW_PLAYER_FUNNEL_SQL = """
+WITH r AS (
+  SELECT lcm_id, day, country_name, ROW_NUMBER() OVER (PARTITION BY lcm_id ORDER BY day, country_name NULLS LAST) AS rn
+  FROM user_reg WHERE lcm_id IS NOT NULL),
+p AS (SELECT lcm_id, strptime(CAST(day AS VARCHAR), '%Y%m%d') AS joined, country_name FROM r WHERE rn = 1 AND day >= 20240701),
+e AS (
+  SELECT lcm_id, lower(trim(event_name)) AS step, event_time
+  FROM p JOIN event_log ON account_id = lcm_id AND event_time >= joined AND event_time < joined + INTERVAL 7 DAY),
+t AS (SELECT lcm_id, MIN(event_time) AS at FROM e WHERE step = 'tutorial_step' GROUP BY 1),
+l AS (SELECT lcm_id, MIN(event_time) AS at FROM e JOIN t USING (lcm_id) WHERE step = 'level_up' AND event_time >= t.at GROUP BY 1),
+b AS (SELECT DISTINCT lcm_id FROM e JOIN l USING (lcm_id) WHERE step = 'pay' AND event_time >= l.at)
+SELECT strftime(joined, '%Y%m') AS reg_month, country_name, COUNT(*) AS players,
+       COUNT(t.lcm_id) AS tutorial, COUNT(l.lcm_id) AS levelled, COUNT(b.lcm_id) AS paid
+FROM p LEFT JOIN t USING (lcm_id) LEFT JOIN l USING (lcm_id) LEFT JOIN b USING (lcm_id)
+GROUP BY 1, 2
+"""

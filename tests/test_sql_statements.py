@@ -32,6 +32,8 @@ CASES = [
     (er.daily_revenue_report, er.DAILY_REVENUE_REPORT_SQL),
     (er.activity_reconciliation, er.ACTIVITY_RECONCILIATION_SQL),
     (er.event_daily_active_users, er.EVENT_DAILY_ACTIVE_USERS_SQL),
+    (er.playtime_report, er.PLAYTIME_REPORT_SQL),
+    (er.new_player_funnel, er.NEW_PLAYER_FUNNEL_SQL),
     (mj.clean_ltv_input, mj.CLEAN_LTV_INPUT_SQL),
     (mj.clean_ltv_input_missing, mj.CLEAN_LTV_INPUT_MISSING_SQL),
     (mj.clean_mau_input, mj.CLEAN_MAU_INPUT_SQL),
