@@ -141,6 +141,21 @@ def test_mix_meets_targets_and_repeats_no_text_more_than_twice(spark):
     assert source_mix.mix_sources(sizes.limit(0)).count() == 0
 
 
+def test_mix_follows_the_schedule_in_training_order(spark):
+    sizes = spark.createDataFrame([(k, "abcd"[k % 4], 10) for k in range(8000)] + [(9000, "a", 0)], "doc_id long, source string, size long")
+    # "a" and "c" are used up to the middle only, "b" and "d" mostly after it.
+    schedule = [(0.0, (4.0, 0.0)), (0.5, (0.0, 1.0)), (1.0, (0.0, 3.0))]
+    got = source_mix.mix_sources(sizes, schedule=schedule, total=0.5).collect()
+    first = [r.positions[0] for r in got if r.positions]
+    assert first == sorted(first) and [bool(r.positions) for r in got] == sorted((bool(r.positions) for r in got), reverse=True)
+    # Weights add up to 1 for "a" and 1.25 for "b" over all of training.
+    assert {r.source: r.target for r in got} == pytest.approx({s: 40_000 * w / 4.5 for s, w in zip("abcd", (1, 1.25, 1, 1.25), strict=True)})
+    for source, reached in (("a", [0.75, 1, 1]), ("b", [0.05, 0.2, 0.5])):
+        taken = [(r.positions[0], r.taken) for r in got if r.source == source and r.positions]
+        for time, share in zip((0.25, 0.5, 0.75), reached, strict=True):
+            assert sum(n for p, n in taken if p <= time) / sum(n for _, n in taken) == pytest.approx(share, abs=0.01)
+
+
 def test_licence_notices_are_named_and_other_mentions_are_not(spark):
     texts = [
         (1, "some text\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."),
