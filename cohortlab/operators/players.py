@@ -9,7 +9,8 @@ from cohortlab.functions.dates import day_key_to_date, month_text
 from cohortlab.operators.components import connected_components
 from cohortlab.operators.events import earliest_registration
 
-SESSION_GAP_MINUTES = 30
+# Longest time between two events of a session, in microseconds.
+SESSION_GAP = 30 * 60_000_000
 
 
 def map_identities(events: DataFrame) -> DataFrame:
@@ -39,26 +40,29 @@ def _micros(time: str) -> Column:
     return seconds * F.lit(1_000_000) + (F.extract(F.lit("SECOND"), F.col(time)) * 1_000_000).cast("long")
 
 
-def _runs(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Join stretches (``start``, ``end``) of the same ``keys`` that are at most a session's gap apart."""
-    order = Window.partitionBy(*keys).orderBy("start", "end")
-    apart = F.col("start") - F.lag("end").over(order) > SESSION_GAP_MINUTES * 60_000_000
-    numbered = rows.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(order))
-    return numbered.groupBy(*keys, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+def _sessions(stretches: DataFrame) -> DataFrame:
+    """``stretches`` (``start``, ``end``) of an account with the end of the one before, ``last``, and the ``begin`` of their session."""
+    order = Window.partitionBy("account_id").orderBy("start")
+    after = stretches.withColumn("last", F.lag("end").over(order))
+    first = F.when(F.col("last").isNull() | (F.col("start") - F.col("last") > SESSION_GAP), F.col("start"))
+    return after.withColumn("begin", F.last(first, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def playtime(events: DataFrame, registrations: DataFrame) -> DataFrame:
     """Players, sessions and seconds played per date of the session's start and registration country.
 
     A session goes on while the account's next event comes within half an hour;
-    it may pass midnight. Events are joined to sessions per account and day
-    first, so that only these, and not all events of a busy account, meet in one task.
+    it may pass midnight. An account's events in the same half hour of the clock
+    always belong together, so these are merged before any row is shuffled: an
+    account has 48 rows a day at most, however busy it is.
     """
-    times = events.where("account_id is not null and event_time is not null").select("account_id", _micros("event_time").alias("start")).distinct()
-    times = times.select("account_id", F.floor(F.col("start") / 86_400_000_000).alias("day"), "start", F.col("start").alias("end"))
-    sessions = _runs(_runs(times, ["account_id", "day"]).drop("day"), ["account_id"])
-    daily = sessions.groupBy("account_id", F.date_from_unix_date(F.floor(F.col("start") / 86_400_000_000).cast("int")).alias("session_date")).agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum(F.col("end") - F.col("start")).alias("played"), F.max(F.col("end") - F.col("start")).alias("longest")
+    times = events.where("account_id is not null and event_time is not null").select("account_id", _micros("event_time").alias("time"))
+    slot = F.col("time") - F.pmod("time", F.lit(SESSION_GAP))
+    stretches = _sessions(times.groupBy("account_id", slot.alias("slot")).agg(F.min("time").alias("start"), F.max("time").alias("end")))
+    new = F.col("start") == F.col("begin")
+    daily = stretches.groupBy("account_id", F.date_from_unix_date(F.floor(F.col("begin") / 86_400_000_000).cast("int")).alias("session_date")).agg(
+        F.count_if(new).alias("sessions"), F.sum(F.col("end") - F.when(new, F.col("start")).otherwise(F.col("last"))).alias("played"),
+        F.max(F.col("end") - F.col("begin")).alias("longest"),
     )
     countries = earliest_registration(registrations.where("day is not null")).select(F.col("lcm_id").alias("account_id"), "country_name")
     return daily.join(countries, "account_id", "left").groupBy("session_date", "country_name").agg(

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from cohortlab.operators import players
 
 START = datetime(2025, 1, 1)
@@ -50,3 +53,15 @@ def test_sessions_pass_midnight_and_end_after_half_an_hour(spark):
         ("2025-01-01", "X", 1, 1, 45 * 60.0, 45 * 60.0),
         ("2025-01-02", "X", 1, 1, 0.0, 0.0),
     ]
+
+
+def test_busy_accounts_are_shuffled_as_a_few_rows_a_day(spark, monkeypatch):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr(
+        "1L user_id", "'a' account_id", "'login' event_name", "timestamp_ntz'2025-01-01' + make_dt_interval(0, 0, 0, id * 0.8) event_time"
+    )
+    registered = spark.createDataFrame([], "lcm_id string, day int, country_name string")
+    seen, sessions = Observation(), players._sessions
+    monkeypatch.setattr(players, "_sessions", lambda stretches: sessions(stretches.observe(seen, F.count(F.lit(1)).alias("rows"))))
+    got = players.playtime(rows, registered).collect()
+    assert [(str(r.session_date), r.sessions, r.play_seconds) for r in got] == [("2025-01-01", 1, 199_999 * 0.8)]
+    assert seen.get["rows"] <= 2 * 48
