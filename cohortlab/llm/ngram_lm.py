@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +42,14 @@ ROOM = 2
 # Bits set for an n-gram at each level. A false hit, one in 250, raises the count by a level.
 PROBES = 6
 STRIDE = np.uint64(0xD6E8FEB86659FD93)
+# Tokens of the texts for each region of the filter, about.
 REGION_ITEMS = 1 << 20
 SHARD_BYTES = 256 << 20
 # Words whose counts every task holds, at most; the counts of all others are joined.
 FREQUENT = 200_000
-# Tokens that a task counts or looks up together.
+# Tokens that a task looks up together, and that it counts together.
 CHUNK = 1 << 18
-COUNT_CHUNK = 1 << 22
+COUNT_CHUNK = 1 << 20
 
 
 def _levels() -> np.ndarray:
@@ -65,11 +67,12 @@ VALUES = np.r_[0.0, np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), float(LEVELS[-1])
 
 @dataclass
 class NgramModel:
-    """``counts``: (``gram``, ``n``, ``before``), odd grams are pairs, with the token they begin with.
+    """``counts``: (``gram``, ``n``) of all tokens.
 
     ``followers``: (``gram``, ``n``, ``paired``), the number of different tokens
     after a token, whose hash is one less, and the sum of its pairs' counts as
-    the filter gives them back; ``regions``: (``region``, ``bits``) of the filter.
+    the filter gives them back; ``regions``: (``region``, ``bits``) of the filter,
+    twice ``region_count``, as followers have regions of their own.
     """
 
     counts: DataFrame
@@ -81,14 +84,22 @@ class NgramModel:
     vocabulary: int
 
 
-def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens (even hashes), the token before each, pairs of the two (odd), and the number of tokens of each text."""
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, whose lowest two bits are 0, and the number of tokens of each text."""
     each = [np.r_[word_hashes(words(t)), END] for t in texts]
-    sizes = np.array([len(x) for x in each])
-    tokens = np.concatenate(each) & ~np.uint64(1)
+    return np.concatenate(each) & ~np.uint64(3), np.array([len(x) for x in each])
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of two neighbours, from the first and the upper half of the second; its second lowest bit is 1."""
+    return mix(first * np.uint64(3) + second) | np.uint64(2)
+
+
+def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, pairs of each with the one before it, and the number of tokens of each text."""
+    tokens, sizes = _tokens(texts)
     # The token before a text's first word is the end of the text before it, which is the same for all texts.
-    before = np.r_[END & ~np.uint64(1), tokens[:-1]]
-    return tokens, before, mix(before * np.uint64(3) + tokens) | np.uint64(1), sizes
+    return tokens, _pair(np.roll(tokens, 1), tokens >> np.uint64(32)), sizes
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
@@ -106,64 +117,121 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple
 
 
 def train(docs: DataFrame, *, text: str = "text") -> NgramModel:
-    """Count all texts of ``docs`` and build the filter."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        size = 0
+    """Count all texts of ``docs`` and build the filter.
 
-        def totals() -> pa.RecordBatch:
-            tokens, before, pairs = map(np.concatenate, zip(*held, strict=True))
-            word, times = np.unique(tokens, return_counts=True)
-            pair, place, n = np.unique(pairs, return_index=True, return_counts=True)
-            first = pa.concat_arrays([pa.nulls(len(word), pa.int64()), pa.array(before[place].view(np.int64))])
-            return pa.RecordBatch.from_arrays([pa.array(np.r_[word, pair].view(np.int64)), pa.array(np.r_[times, n]), first], ["gram", "n", "before"])
+    Each task counts its texts and sends what it found to the regions of the
+    filter, packed by region. There the counts are added up and the region is
+    filled, so that pairs are shuffled once and stored nowhere else.
+    """
+    length = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    region_count = 1 + length // (6 * REGION_ITEMS)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for rows in _chunks(batches, CHUNK):
-            tokens, before, pairs, _ = grams([r[-1] for r in rows])
-            held.append((tokens, before, pairs))
-            size += 2 * len(tokens)
+            held.append(_tokens([r[-1] for r in rows])[0])
+            size += len(held[-1])
             if size >= COUNT_CHUNK:
-                yield totals()
+                yield _packed(np.concatenate(held), region_count)
                 held, size = [], 0
         if held:
-            yield totals()
-
-    @F.arrow_udf("double")
-    def given_back(n: pa.Array) -> pa.Array:
-        return pa.array(VALUES[np.searchsorted(LEVELS, np.asarray(n), side="right")])
+            yield _packed(np.concatenate(held), region_count)
 
-    single = F.col("gram") % 2 == 0
-    counts = docs.select(text).mapInArrow(count, "gram long, n long, before long").groupBy("gram").agg(F.sum("n").alias("n"), F.max("before").alias("before"))
-    counts = staged(counts, "ngram_counts")
-    followers = counts.where(~single).groupBy((F.col("before") + 1).alias("gram")).agg(F.count("*").alias("n"), F.sum(given_back("n")).alias("paired"))
+    parts = docs.select(text).mapInArrow(count, "region int, first binary, n binary, second binary, times binary")
+    filled = staged(parts.groupBy("region").applyInArrow(_counted, "region int, bits binary, gram long, n long, paired double"), "ngram_counts")
+    counts = filled.where(F.col("gram").bitwiseAND(3) == 0).select("gram", "n")
+    followers = filled.where(F.col("gram").bitwiseAND(3) == 1).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("paired").alias("paired"))
     followers = staged(followers, "ngram_followers")
-    held = counts.select("gram", "n").union(followers.select("gram", "n"))
-    level = 1 + 3 * F.log2("n")
-    sums = counts.agg(F.sum(F.when(single, F.col("n"))).alias("tokens"), F.count_if(single).alias("vocabulary")).first()
-    items = held.agg(F.sum(level)).first()[0] or 0
-    region_count = max(1, math.ceil(items / REGION_ITEMS))
-    regions = held.groupBy(F.pmod("gram", F.lit(_odd(region_count))).cast("int").alias("region")).applyInArrow(_fill, "region int, bits binary")
-    regions = staged(regions, "ngram_filter")
+    place = (F.pmod(F.shiftrightunsigned("gram", 2), F.lit(region_count)) + region_count).cast("int")
+    more = staged(followers.select("gram", "n", place.alias("region")).groupBy("region").applyInArrow(_followed, "region int, bits binary"), "ngram_filter")
+    regions = filled.where("bits is not null").select("region", "bits").union(more)
     size = regions.agg(F.sum(F.octet_length("bits").cast("long"))).first()[0] or 0
-    return NgramModel(counts, followers, regions, _odd(region_count), size, sums.tokens or 0, sums.vocabulary)
+    sums = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("vocabulary")).first()
+    return NgramModel(counts, followers, regions, region_count, size, sums.tokens or 0, sums.vocabulary)
 
 
-def _odd(n: int) -> int:
-    """An odd number of regions, so that tokens and pairs spread over all."""
-    return n | 1
+def _region(gram: np.ndarray, region_count: int) -> np.ndarray:
+    """Region of the filter that holds each gram; the second half of them is for followers."""
+    return ((gram >> np.uint64(2)) % np.uint64(region_count)).astype(np.int64) + region_count * (gram & np.uint64(3) == 1)
 
 
-def _fill(key: tuple, group: pa.Table) -> pa.Table:
-    """One region of the filter: each gram at every level up to its own."""
-    gram, n = np.asarray(group["gram"]).view(np.uint64), np.asarray(group["n"])
+def _packed(tokens: np.ndarray, region_count: int) -> pa.RecordBatch:
+    """Counts of tokens and pairs, two rows for each region.
+
+    ``tokens`` are whole texts. A row of tokens has their hashes and counts in
+    ``first`` and ``n``. A row of pairs has each first token once, the number of
+    its pairs, and for each pair the upper half of the second token and a count.
+    """
+    word, place, n = np.unique(tokens, return_inverse=True, return_counts=True)
+    pair, times = np.unique(np.roll(place, 1) * len(word) + place, return_counts=True)
+    first, second = word[pair // len(word)], word[pair % len(word)] >> np.uint64(32)
+    rows = []
+
+    region = _region(word, region_count)
+    order = np.argsort(region, kind="stable")
+    region, word, n = region[order], word[order], n[order].astype(np.uint32)
+    bounds = np.r_[np.flatnonzero(np.diff(region, prepend=-1)), len(region)]
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        rows.append((region[a], word[a:b].tobytes(), n[a:b].tobytes(), None, None))
+
+    region = _region(_pair(first, second), region_count)
+    order = np.argsort(region, kind="stable")
+    region, first, second, times = region[order], first[order], second[order].astype(np.uint32), times[order].astype(np.uint32)
+    new = np.flatnonzero(np.r_[True, (region[1:] != region[:-1]) | (first[1:] != first[:-1])])
+    first, n = first[new], np.diff(new, append=len(region)).astype(np.uint32)
+    bounds = np.r_[np.flatnonzero(np.diff(region, prepend=-1)), len(region)]
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        c, d = np.searchsorted(new, (a, b))
+        rows.append((region[a], first[c:d].tobytes(), n[c:d].tobytes(), second[a:b].tobytes(), times[a:b].tobytes()))
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["region", "first", "n", "second", "times"])
+
+
+def _counted(key: tuple, group: pa.Table) -> pa.Table:
+    """One region of the filter, then the counts of its tokens, and what its pairs say about the followers of tokens."""
+    single = group["second"].is_null()
+
+    def joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(v.as_py() for v in rows[column]), kind)
+
+    def added(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        gram, at, place = np.unique(gram, return_index=True, return_inverse=True)
+        return gram, np.bincount(place, n, len(gram)).astype(np.int64), at
+
+    rows = group.filter(single)
+    word, n, _ = added(joined(rows, "first", np.uint64), joined(rows, "n", np.uint32))
+    rows = group.filter(pc.invert(single))
+    first = np.repeat(joined(rows, "first", np.uint64), joined(rows, "n", np.uint32))
+    pair, times, at = added(_pair(first, joined(rows, "second", np.uint32).astype(np.uint64)), joined(rows, "times", np.uint32))
+    first, place, followers = np.unique(first[at], return_inverse=True, return_counts=True)
+    paired = np.bincount(place, VALUES[np.searchsorted(LEVELS, times, side="right")], len(first))
+
+    bits = _fill(np.r_[word, pair], np.r_[n, times])
+    size = len(word) + len(first)
+    return pa.table({
+        "region": pa.array(np.full(1 + size, key[0].as_py()), pa.int32()),
+        "bits": pa.array([bits] + [None] * size, pa.binary()),
+        "gram": pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(np.r_[word, first + np.uint64(1)].view(np.int64))]),
+        "n": pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(np.r_[n, followers])]),
+        "paired": pa.concat_arrays([pa.nulls(1 + len(word), pa.float64()), pa.array(paired, pa.float64())]),
+    })
+
+
+def _followed(key: tuple, group: pa.Table) -> pa.Table:
+    """One region of the filter that holds how many followers tokens have."""
+    bits = _fill(np.asarray(group["gram"]).view(np.uint64), np.asarray(group["n"]))
+    return pa.table({"region": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([bits], pa.binary())})
+
+
+def _fill(gram: np.ndarray, n: np.ndarray) -> bytes:
+    """Bits that hold each gram at every level up to its own."""
     level = np.searchsorted(LEVELS, n, side="right")
     size = ROOM * PROBES * int(level.sum()) // 64 * 64 + 64
     bits = np.zeros(size, bool)
     for step in range(1, int(level.max()) + 1):
         for place in _places(gram[level >= step], step, np.uint64(size)):
             bits[place] = True
-    return pa.table({"region": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 def _hashed(gram: np.ndarray, step: int) -> np.ndarray:
@@ -183,8 +251,9 @@ class Shard:
     """Some regions of the filter, laid end to end."""
 
     def __init__(self, regions: list[int], bits: list[bytes], region_count: int):
-        self.start = np.full(region_count, -1, np.int64)
-        self.size = np.zeros(region_count, np.uint64)
+        self.region_count = region_count
+        self.start = np.full(2 * region_count, -1, np.int64)
+        self.size = np.zeros(2 * region_count, np.uint64)
         lengths = np.array([len(b) for b in bits], np.int64)
         self.start[regions] = 8 * (np.cumsum(lengths) - lengths)
         self.size[regions] = 8 * lengths
@@ -193,7 +262,7 @@ class Shard:
     def look_up(self, gram: np.ndarray) -> np.ndarray:
         """Level of each gram in the filter; 0 for those that it, or this shard of it, does not hold."""
         level = np.zeros(len(gram), np.uint8)
-        region = gram.view(np.int64) % len(self.start)
+        region = _region(gram, self.region_count)
         active = np.flatnonzero(self.start[region] >= 0)
         gram, start, size = gram[active], self.start[region[active]], self.size[region[active]]
         step = 0
@@ -224,7 +293,7 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
     rows = docs.select(F.col(key).alias("key"), F.lit(None).cast("binary").alias("levels"), F.col(text).alias("text"))
     for number in range(shards):
         held = model.regions.where(F.col("region") % shards == number).toArrow()
-        shard = spark.sparkContext.broadcast((held["region"].to_pylist(), held["bits"].to_pylist(), model.region_count))
+        shard = spark.sparkContext.broadcast(Shard(held["region"].to_pylist(), held["bits"].to_pylist(), model.region_count))
         if number < shards - 1:
             rows = staged(rows.mapInArrow(_looked_up(shard, pa_type(kind)), f"key {kind}, levels binary, text string"), "ngram_levels")
     schema = f"key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"
@@ -232,7 +301,7 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
 
     # Rare words: join their counts, whatever their number.
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("gram"), F.col("r.times").alias("times"))
-    counted = rare.join(model.counts.where(F.col("gram") % 2 == 0), "gram", "left")
+    counted = rare.join(model.counts, "gram", "left")
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
     sums = counted.groupBy("row").agg(F.sum(F.col("times") * log).alias("rest"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"))
     return scored.join(sums, "row", "left").select(
@@ -243,7 +312,7 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
 
 def _frequent(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes (sorted), counts, numbers of followers and sums of pairs of the most frequent tokens, ``FREQUENT`` at most."""
-    single = model.counts.where(F.col("gram") % 2 == 0).select("gram", "n")
+    single = model.counts
     step = F.floor(F.log2("n") * 8)
     least, total = None, 0
     for row in single.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
@@ -279,7 +348,7 @@ def _count_of(tokens: np.ndarray, names: np.ndarray, n: np.ndarray) -> np.ndarra
 
 def _levels_of(rows: list[tuple], shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, sizes of the texts, and the levels of all tokens, of pairs and of the tokens' followers, a row each."""
-    tokens, _, pairs, sizes = grams([r[-1] for r in rows])
+    tokens, pairs, sizes = grams([r[-1] for r in rows])
     found = np.stack([_by_value(x, shard.look_up) for x in (tokens, pairs, tokens + np.uint64(1))])
     if rows[0][1] is not None:
         earlier = [np.frombuffer(r[1], np.uint8).reshape(3, -1) for r in rows]
@@ -289,7 +358,7 @@ def _levels_of(rows: list[tuple], shard: Shard) -> tuple[np.ndarray, np.ndarray,
 
 def _looked_up(shard, keys: pa.DataType):
     def run(batches):
-        held = Shard(*shard.value)
+        held = shard.value
         for rows in _chunks(batches, CHUNK):
             _, sizes, found = _levels_of(rows, held)
             parts = np.split(found, np.cumsum(sizes)[:-1], axis=1)
@@ -305,6 +374,8 @@ def chances(sizes: np.ndarray, found: np.ndarray, count: np.ndarray, followers:
     """Probability of each token after the one before it.
 
     ``found`` are levels; the other arrays come from the table of frequent tokens and are 0 for others.
+    Every token that was counted has followers. One without any is unseen, even
+    if the filter seems to hold it, and says nothing about the next.
     """
     single, pair, after = VALUES[found]
     before, after = np.where(count > 0, paired, single), np.where(count > 0, followers, after)
@@ -314,12 +385,12 @@ def chances(sizes: np.ndarray, found: np.ndarray, count: np.ndarray, followers:
     place[np.cumsum(sizes) - sizes] = np.cumsum(sizes) - 1
     before, after = before[place], after[place]
     alone = (single + 0.5) / (total + 0.5 * (vocabulary + 1))
-    return np.where(before > 0, (np.maximum(pair - DISCOUNT, 0) + DISCOUNT * after * alone) / np.maximum(before, 1), alone)
+    return np.where((before > 0) & (after > 0), (np.maximum(pair - DISCOUNT, 0) + DISCOUNT * after * alone) / np.maximum(before, 1), alone)
 
 
 def _scored(shard, shared, keys: pa.DataType):
     def run(batches):
-        held = Shard(*shard.value)
+        held = shard.value
         names, *exact, total, vocabulary = shared.value
         below = total + 0.5 * (vocabulary + 1)
         for rows in _chunks(batches, CHUNK):

@@ -102,6 +102,15 @@ def test_pairs_seen_once_score_higher_than_unseen_ones(spark):
     assert got[1] > got[2] + 1
 
 
+def test_unseen_words_have_a_probability(spark):
+    learned = [(k, made_up(k, ["lum", "kor", "vit", "san"])) for k in range(50)]
+    # Made-up words, so many that the filter seems to hold some of them.
+    asked = [(100 + k, " ".join(f"{k}x{n}" for n in range(2000))) for k in range(5)]
+    scored = ngram_lm.score(frame(spark, asked), ngram_lm.train(frame(spark, learned))).collect()
+    assert len(scored) == 5
+    assert all(math.isfinite(r.score) and r.score > 1.1 * r.base_score for r in scored)
+
+
 @pytest.mark.parametrize("frequent", [0, 1000])
 def test_probabilities_of_all_next_words_add_up_to_one(spark, monkeypatch, frequent):
     monkeypatch.setattr(ngram_lm, "FREQUENT", frequent)
