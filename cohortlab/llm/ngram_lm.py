@@ -24,7 +24,7 @@ id are scored like others.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -250,14 +250,18 @@ def _places(gram: np.ndarray, step: int, size: np.uint64) -> Iterator[np.ndarray
 class Shard:
     """Some regions of the filter, laid end to end."""
 
-    def __init__(self, regions: list[int], bits: list[bytes], region_count: int):
+    def __init__(self, regions: list[int], bits: Iterable[bytes], region_count: int):
+        held, sizes = bytearray(), []
+        for part in bits:
+            held += part
+            sizes.append(len(part))
+        lengths = np.array(sizes, np.int64)
         self.region_count = region_count
         self.start = np.full(2 * region_count, -1, np.int64)
         self.size = np.zeros(2 * region_count, np.uint64)
-        lengths = np.array([len(b) for b in bits], np.int64)
         self.start[regions] = 8 * (np.cumsum(lengths) - lengths)
         self.size[regions] = 8 * lengths
-        self.bits = np.frombuffer(b"".join(bits), np.uint8)
+        self.bits = np.frombuffer(held, np.uint8)
 
     def look_up(self, gram: np.ndarray) -> np.ndarray:
         """Level of each gram in the filter; 0 for those that it, or this shard of it, does not hold."""
@@ -292,8 +296,7 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.lit(None).cast("binary").alias("levels"), F.col(text).alias("text"))
     for number in range(shards):
-        held = model.regions.where(F.col("region") % shards == number).toArrow()
-        shard = spark.sparkContext.broadcast(Shard(held["region"].to_pylist(), held["bits"].to_pylist(), model.region_count))
+        shard = spark.sparkContext.broadcast(_fetched(model.regions.where(F.col("region") % shards == number), model.region_count))
         if number < shards - 1:
             rows = staged(rows.mapInArrow(_looked_up(shard, pa_type(kind)), f"key {kind}, levels binary, text string"), "ngram_levels")
     schema = f"key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"
@@ -310,6 +313,18 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
     )
 
 
+def _fetched(regions: DataFrame, region_count: int) -> Shard:
+    """A shard of these regions, fetched a few at a time, so that the driver never holds it twice."""
+    found: list[int] = []
+
+    def bits() -> Iterator[bytes]:
+        for row in regions.coalesce(8).toLocalIterator():
+            found.append(row.region)
+            yield row.bits
+
+    return Shard(found, bits(), region_count)
+
+
 def _frequent(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes (sorted), counts, numbers of followers and sums of pairs of the most frequent tokens, ``FREQUENT`` at most."""
     single = model.counts
