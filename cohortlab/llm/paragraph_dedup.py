@@ -170,9 +170,9 @@ def repeated_passages(docs: DataFrame, *, least: int = 50, key: str = "doc_id",
         starts, hashes = stretches(word_hashes(tokens), least, shared or [])
         return row, doc, starts, hashes.view(np.int64), ids or [], [b" ".join(tokens[a:b]).decode() for a, b in zip(first or [], last or [], strict=True)]
 
-    # Texts without a candidate stay where they are.
+    # Texts without a candidate stay where they are. The others are always moved, so that no task runs both functions at once.
     chosen = staged(shared.join(compared, "row", "full"), "shared_pieces")
-    wanted = rows.where(likely_in(chosen.select("row"))("row")).join(chosen, "row").select("row", "doc", "text", "shared", "p.id", "p.first", "p.last")
+    wanted = rows.where(likely_in(chosen.select("row"))("row")).join(chosen.hint("merge"), "row").select("row", "doc", "text", "shared", "p.id", "p.first", "p.last")
     looked = staged(map_rows(wanted, look, "row bigint, doc bigint, starts array<int>, hashes array<bigint>, ids array<bigint>, texts array<string>"), "passage_candidates")
 
     texts = looked.select(F.explode(F.arrays_zip("ids", "texts")).alias("p")).select(F.col("p.ids").alias("id"), F.col("p.texts").alias("text")).dropDuplicates(["id"])

@@ -36,6 +36,8 @@ BAND_SIZE = 4
 PART = 1024
 # Elements in no more sets than this are counted pair by pair.
 FEW = 6
+# Texts whose similarities to all others are looked at together.
+ROWS = 128
 
 
 def sketch(elements: np.ndarray, bins: int) -> np.ndarray:
@@ -97,8 +99,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
                 np.add.at(common, rows[:, one] * size + rows[:, other], 1)
     common = common.reshape(size, size)
     often = np.flatnonzero(counts > FEW)
-    for start in range(0, len(often), 4096):
-        chosen = often[start : start + 4096]
+    for start in range(0, len(often), 1024):
+        chosen = often[start : start + 1024]
         present = np.zeros((size, len(chosen)), np.float32)
         for column, element in enumerate(chosen):
             present[owner[starts[element] : starts[element] + counts[element]], column] = 1
@@ -106,6 +108,30 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def first_linked(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the first one it can reach over sets that share ``percent`` per cent of their union.
+
+    With ``side``, only sets of different sides are linked. Links are found for
+    a few sets at a time, and of each time only those that join something are
+    kept, so a group in which all are alike takes no more memory than others.
+    """
+    common, sizes = overlaps(sets), np.array([len(s) for s in sets])
+    one, other = [], []
+    for start in range(0, len(sets), ROWS):
+        shared = common[start : start + ROWS]
+        union = sizes[start : start + ROWS, None] + sizes - shared
+        i, j = np.nonzero(np.triu(100 * shared >= percent * union, start + 1))
+        i += start
+        if side is not None:
+            apart = side[i] != side[j]
+            i, j = i[apart], j[apart]
+        label = smallest_linked(len(sets), i, j)
+        linked = np.flatnonzero(label != np.arange(len(sets)))
+        one.append(label[linked])
+        other.append(linked)
+    return smallest_linked(len(sets), np.concatenate(one), np.concatenate(other))
+
+
 def confirm(width: int, percent: int):
     """Function for one group of texts: for each text that is similar to another, a link that keeps its component together."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -114,12 +140,7 @@ def confirm(width: int, percent: int):
         group = group.sort_by("id")
         ids, side = np.asarray(group["id"]), np.asarray(group["own"])
         sets = [shingles(word_hashes(words(text.as_py())), width) for text in group["text"]]
-        common, sizes = overlaps(sets), np.array([len(s) for s in sets])
-        i, j = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes - common), 1))
-        if group["low"][0] != group["high"][0]:
-            apart = side[i] != side[j]
-            i, j = i[apart], j[apart]
-        label = smallest_linked(len(ids), i, j)
+        label = first_linked(sets, percent, side if group["low"][0] != group["high"][0] else None)
         linked = np.flatnonzero(label != np.arange(len(ids)))
         return pa.Table.from_arrays([pa.array(ids[label[linked]]), pa.array(ids[linked])], schema=schema)
 

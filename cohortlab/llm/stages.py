@@ -43,6 +43,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
         for columns in parts:
             yield pa.array((paragraph_dedup.without_passages(*row) for row in zip(*map(values, columns), strict=True)), pa.string())
 
+    # Else the filter below and the result would each have every text cut.
+    cut = cut.asNondeterministic()
     joined = docs.join(found, paragraph_dedup.text_id("doc_id", "text") == F.col("__key"), "left")
     columns = [docs[c] for c in docs.columns]
     shortened = joined.select(*columns, F.col("__key").isNotNull().alias("__cut"), cut(docs["text"], "__starts", "__ends").alias("__text"))
@@ -61,6 +63,6 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """(``doc_id``, ``n_tokens``, ``token_ids``, ``text``): the ids of each text, and the text they decode to."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs))
+    decoded = byte_bpe.decode(staged(byte_bpe.encode(docs), "token_ids"))
     n_tokens = (F.octet_length("token_ids") / 4).cast("long")
     return decoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", F.decode("decoded", "UTF-8").alias("text"))

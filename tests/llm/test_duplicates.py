@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from cohortlab.llm import paragraph_dedup, sketch_dedup, stages, vector_dedup, vector_search
 from cohortlab.llm.text import likely_in
@@ -42,6 +44,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == sorted((k, len(sets[k]), label[k], label[k] == k) for k, _ in rows)
 
 
+def test_large_groups_of_near_copies_take_bounded_memory():
+    tokens = [str(k) for k in range(100)]
+    texts = [" ".join([*tokens[: k % 100], f"new{k}", *tokens[k % 100 + 1 :]]) for k in range(2047)]
+    same = [0] * len(texts)
+    group = pa.table({"id": range(len(texts)), "text": texts, "own": same, "low": same, "high": same})
+    tracemalloc.start()
+    links = sketch_dedup.confirm(2, 80)(group)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links["b"].to_pylist() == list(range(1, len(texts))) and set(links["a"].to_pylist()) == {0}
+    assert most < 70e6
+
+
+def test_links_between_parts_match_brute_force():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(np.r_[np.arange(20) + 100 * draw.integers(60), draw.integers(10_000, 20_000, size=draw.integers(4))]).astype(np.uint64) for _ in range(300)]
+    side = draw.integers(2, size=len(sets))
+    near = lambda a, b: 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+    linked = [(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if near(a, b)]
+    for sides, pairs in ((None, linked), (side, [(a, b) for a, b in linked if side[a] != side[b]])):
+        label = smallest_reachable(range(len(sets)), pairs)
+        assert sketch_dedup.first_linked(sets, 80, sides).tolist() == [label[k] for k in range(len(sets))]
+
+
 def test_different_texts_under_one_id_are_all_kept(spark):
     rows = [(1, "one text about apples"), (1, "another text about pears"), (1, "one text about apples"), (2, "a third text of its own")]
     kept = stages.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import tempfile
 
 import corpus_pipeline
@@ -42,6 +43,15 @@ def test_tokens_decode_to_the_texts(spark):
     assert sorted((r.doc_id, r.text, r.n_tokens > 0) for r in got) == [(1, texts[0][1], True), (2, "", False), (2, "", False)]
 
 
+def test_no_task_holds_two_python_processes(spark, capsys):
+    docs = spark.createDataFrame(documents([(k, made_up(k, 60)) for k in range(4)]), SCHEMA)
+    for stage in (stages.without_repeated_passages, stages.tokenized):
+        got = stage(spark, docs, "")
+        capsys.readouterr()
+        got.explain()
+        assert len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out)) == 1
+
+
 def test_all_stages_in_a_row(spark):
     bad = " grumbax florknid grumbax vextor"
     passage = made_up(7, 60)
