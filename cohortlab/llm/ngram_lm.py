@@ -3,9 +3,10 @@
 Every training text is counted: words, an end token per text, and pairs of
 neighbours (the end token also stands before a text's first word). Counts are
 quantised into levels, exact for small counts and about a quarter apart for
-large ones. A Bloom filter holds each n-gram once per level up to its own, so
-probing one level after another until one is missing gives back the count, and
-a false hit can only raise it slightly.
+large ones. A Bloom filter holds each n-gram once per level up to its own. The
+bits of successive levels lie side by side, so that one look at each of an
+n-gram's places gives back its count, however large. A false hit can only raise
+it slightly.
 
 What absolute discounting takes from the pairs that begin with a word is the
 weight of the single-word model after that word. It follows from the number of
@@ -39,7 +40,7 @@ END = np.uint64(0x5851F42D4C957F2C)
 DISCOUNT = 0.6
 # Bits of the filter for each bit that is set, so that about two in five are.
 ROOM = 2
-# Bits set for an n-gram at each level. A false hit, one in 250, raises the count by a level.
+# Bits set for an n-gram at each level. A false hit, one in 250, raises the count.
 PROBES = 6
 STRIDE = np.uint64(0xD6E8FEB86659FD93)
 # Tokens of the texts for each region of the filter, about.
@@ -63,6 +64,8 @@ def _levels() -> np.ndarray:
 LEVELS = _levels()
 # What a level stands for; level 0 for an absent n-gram.
 VALUES = np.r_[0.0, np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), float(LEVELS[-1])]
+# Bits after the last place of a region.
+TAIL = len(LEVELS) // 64 * 64 + 128
 
 
 @dataclass
@@ -224,23 +227,25 @@ def _followed(key: tuple, group: pa.Table) -> pa.Table:
 
 
 def _fill(gram: np.ndarray, n: np.ndarray) -> bytes:
-    """Bits that hold each gram at every level up to its own."""
+    """Bits that hold each gram at every level up to its own.
+
+    They end with room for the levels of grams placed last, and for the word read after those.
+    """
     level = np.searchsorted(LEVELS, n, side="right")
     size = ROOM * PROBES * int(level.sum()) // 64 * 64 + 64
-    bits = np.zeros(size, bool)
-    for step in range(1, int(level.max()) + 1):
-        for place in _places(gram[level >= step], step, np.uint64(size)):
-            bits[place] = True
+    bits = np.zeros(size + TAIL, bool)
+    order = np.argsort(-level)
+    # Number of grams at each level or above, which come first.
+    held = np.cumsum(np.bincount(level)[::-1])[::-1]
+    for place in _places(gram[order], np.uint64(size)):
+        for step in range(1, len(held)):
+            bits[place[: held[step]] + np.uint64(step - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def _hashed(gram: np.ndarray, step: int) -> np.ndarray:
-    return mix(gram + np.uint64(step * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-
-
-def _places(gram: np.ndarray, step: int, size: np.uint64) -> Iterator[np.ndarray]:
-    """Bits of each gram at a level, one probe after another."""
-    hashed = _hashed(gram, step)
+def _places(gram: np.ndarray, size: np.uint64 | np.ndarray) -> Iterator[np.ndarray]:
+    """Bits of each gram at level 1, one probe after another; those of the next levels follow them."""
+    hashed = mix(gram + np.uint64(0x9E3779B97F4A7C15))
     stride = hashed * STRIDE | np.uint64(1)
     for _ in range(PROBES):
         yield ((hashed >> np.uint64(32)) * size) >> np.uint64(32)
@@ -260,27 +265,29 @@ class Shard:
         self.start = np.full(2 * region_count, -1, np.int64)
         self.size = np.zeros(2 * region_count, np.uint64)
         self.start[regions] = 8 * (np.cumsum(lengths) - lengths)
-        self.size[regions] = 8 * lengths
-        self.bits = np.frombuffer(held, np.uint8)
+        self.size[regions] = 8 * lengths - TAIL
+        self.bits = np.frombuffer(held, np.uint64)
 
     def look_up(self, gram: np.ndarray) -> np.ndarray:
         """Level of each gram in the filter; 0 for those that it, or this shard of it, does not hold."""
         level = np.zeros(len(gram), np.uint8)
         region = _region(gram, self.region_count)
         active = np.flatnonzero(self.start[region] >= 0)
-        gram, start, size = gram[active], self.start[region[active]], self.size[region[active]]
-        step = 0
-        while len(active):
-            step += 1
-            there, hashed, begin, length = np.arange(len(active)), _hashed(gram, step), start, size
-            stride = hashed * STRIDE | np.uint64(1)
-            for _ in range(PROBES):
-                place = begin + (((hashed >> np.uint64(32)) * length) >> np.uint64(32)).astype(np.int64)
-                hit = (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                there, hashed, begin, length, stride = there[hit], (hashed + stride)[hit], begin[hit], length[hit], stride[hit]
-            active, gram, start, size = active[there], gram[there], start[there], size[there]
-            level[active] = step
-        return level
+        gram, start, size = gram[active], self.start[region[active]].astype(np.uint64), self.size[region[active]]
+        for _ in range(0, len(LEVELS), 64):
+            held = np.full(len(active), ~np.uint64(0))
+            for place in _places(gram, size):
+                held &= self._read(start + place)
+            level[active] += np.bitwise_count(held & ~(held + np.uint64(1)))
+            # The few whose levels fill a word have more in the next one.
+            more = held == ~np.uint64(0)
+            active, gram, start, size = active[more], gram[more], start[more] + np.uint64(64), size[more]
+        return np.minimum(level, len(LEVELS)).astype(np.uint8)
+
+    def _read(self, place: np.ndarray) -> np.ndarray:
+        """The 64 bits from each place on."""
+        word, skipped = (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
+        return self.bits[word] >> skipped | self.bits[word + 1] << np.uint64(1) << (np.uint64(63) - skipped)
 
 
 def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:

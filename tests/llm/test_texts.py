@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from cohortlab.llm import byte_bpe, language_id, license_scan, ngram_lm, source_mix, toxicity
+from cohortlab.llm.text import mix
 
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "x" * 50_000), (904, "ab " * 60_000)]
 
@@ -111,6 +112,19 @@ def test_unseen_words_have_a_probability(spark):
     assert all(math.isfinite(r.score) and r.score > 1.1 * r.base_score for r in scored)
 
 
+def test_looking_up_frequent_grams_takes_no_more_steps(monkeypatch):
+    gram = np.arange(1, 2001, dtype=np.uint64) << np.uint64(2)
+    n = np.where(np.arange(2000) % 100 == 0, 10**9, np.arange(2000) % 7 + 1)
+    shard = ngram_lm.Shard([0], [ngram_lm._fill(gram, n)], 1)
+    level, exact = shard.look_up(gram), np.searchsorted(ngram_lm.LEVELS, n, side="right")
+    assert (level >= exact).all() and (level == exact).mean() > 0.97
+    hashed = []
+    monkeypatch.setattr(ngram_lm, "mix", lambda x: hashed.append(len(x)) or mix(x))
+    shard.look_up(gram)
+    # Once each, and again for the few whose levels fill more than one word of the filter.
+    assert sum(hashed) < 1.1 * len(gram)
+
+
 @pytest.mark.parametrize("frequent", [0, 1000])
 def test_probabilities_of_all_next_words_add_up_to_one(spark, monkeypatch, frequent):
     monkeypatch.setattr(ngram_lm, "FREQUENT", frequent)
