@@ -25,7 +25,7 @@ id are scored like others.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,7 +145,7 @@ def train(docs: DataFrame, *, text: str = "text") -> NgramModel:
     counts = filled.where(F.col("gram").bitwiseAND(3) == 0).select("gram", "n")
     followers = filled.where(F.col("gram").bitwiseAND(3) == 1).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("paired").alias("paired"))
     followers = staged(followers, "ngram_followers")
-    place = (F.pmod(F.shiftrightunsigned("gram", 2), F.lit(region_count)) + region_count).cast("int")
+    place = (F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * region_count, 32) + region_count).cast("int")
     more = staged(followers.select("gram", "n", place.alias("region")).groupBy("region").applyInArrow(_followed, "region int, bits binary"), "ngram_filter")
     regions = filled.where("bits is not null").select("region", "bits").union(more)
     size = regions.agg(F.sum(F.octet_length("bits").cast("long"))).first()[0] or 0
@@ -154,8 +154,11 @@ def train(docs: DataFrame, *, text: str = "text") -> NgramModel:
 
 
 def _region(gram: np.ndarray, region_count: int) -> np.ndarray:
-    """Region of the filter that holds each gram; the second half of them is for followers."""
-    return ((gram >> np.uint64(2)) % np.uint64(region_count)).astype(np.int64) + region_count * (gram & np.uint64(3) == 1)
+    """Region of the filter that holds each gram; the second half of them is for followers.
+
+    Regions follow the order of the grams, so that looking up sorted grams reads one region after another.
+    """
+    return (((gram >> np.uint64(32)) * np.uint64(region_count)) >> np.uint64(32)).astype(np.int64) + region_count * (gram & np.uint64(3) == 1)
 
 
 def _packed(tokens: np.ndarray, region_count: int) -> pa.RecordBatch:
@@ -306,8 +309,12 @@ def score(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text: str
         shard = spark.sparkContext.broadcast(_fetched(model.regions.where(F.col("region") % shards == number), model.region_count))
         if number < shards - 1:
             rows = staged(rows.mapInArrow(_looked_up(shard, pa_type(kind)), f"key {kind}, levels binary, text string"), "ngram_levels")
+            shard.destroy()
     schema = f"key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"
     scored = staged(rows.mapInArrow(_scored(shard, shared, pa_type(kind)), schema).withColumn("row", F.monotonically_increasing_id()), "ngram_scores")
+    # The scores are written, so that executors need not keep the filter any longer.
+    shard.destroy()
+    shared.destroy()
 
     # Rare words: join their counts, whatever their number.
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("gram"), F.col("r.times").alias("times"))
@@ -350,14 +357,14 @@ def _frequent(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return gram[order], *(np.asarray(table[c])[order] for c in ("n", "followers", "paired"))
 
 
-def _by_value(x: np.ndarray, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """``function`` of ``x``, called with its distinct values."""
+def _distinct(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of ``x``, sorted, and the place of each value among them."""
     order = np.argsort(x)
-    new = np.r_[True, np.diff(x[order]) != 0]
-    out = function(x[order][new])
-    result = np.empty(len(x), out.dtype)
-    result[order] = out[np.cumsum(new) - 1]
-    return result
+    ordered = x[order]
+    new = np.r_[True, ordered[1:] != ordered[:-1]]
+    place = np.empty(len(x), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
 
 
 def _count_of(tokens: np.ndarray, names: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -371,7 +378,8 @@ def _count_of(tokens: np.ndarray, names: np.ndarray, n: np.ndarray) -> np.ndarra
 def _levels_of(rows: list[tuple], shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, sizes of the texts, and the levels of all tokens, of pairs and of the tokens' followers, a row each."""
     tokens, pairs, sizes = grams([r[-1] for r in rows])
-    found = np.stack([_by_value(x, shard.look_up) for x in (tokens, pairs, tokens + np.uint64(1))])
+    (token, at), (pair, pair_at) = _distinct(tokens), _distinct(pairs)
+    found = np.stack([shard.look_up(token)[at], shard.look_up(pair)[pair_at], shard.look_up(token + np.uint64(1))[at]])
     if rows[0][1] is not None:
         earlier = [np.frombuffer(r[1], np.uint8).reshape(3, -1) for r in rows]
         found = np.maximum(found, np.concatenate(earlier, axis=1))
@@ -380,6 +388,8 @@ def _levels_of(rows: list[tuple], shard: Shard) -> tuple[np.ndarray, np.ndarray,
 
 def _looked_up(shard, keys: pa.DataType):
     def run(batches):
+        # This process may have counted before, which leaves much free memory with Arrow.
+        pa.default_memory_pool().release_unused()
         held = shard.value
         for rows in _chunks(batches, CHUNK):
             _, sizes, found = _levels_of(rows, held)
@@ -412,13 +422,16 @@ def chances(sizes: np.ndarray, found: np.ndarray, count: np.ndarray, followers:
 
 def _scored(shard, shared, keys: pa.DataType):
     def run(batches):
+        # This process may have counted before, which leaves much free memory with Arrow.
+        pa.default_memory_pool().release_unused()
         held = shard.value
         names, *exact, total, vocabulary = shared.value
         below = total + 0.5 * (vocabulary + 1)
         for rows in _chunks(batches, CHUNK):
             tokens, sizes, found = _levels_of(rows, held)
             owner = np.repeat(np.arange(len(rows)), sizes)
-            count, after, paired = (_by_value(tokens, lambda x, v=v: _count_of(x, names, v)) for v in exact)
+            token, at = _distinct(tokens)
+            count, after, paired = (_count_of(token, names, n)[at] for n in exact)
             chance = chances(sizes, found, count, after, paired, total, vocabulary)
             score = np.bincount(owner, np.log10(np.minimum(chance, 1.0)), len(rows))
 
